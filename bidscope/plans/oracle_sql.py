@@ -50,3 +50,34 @@ def funnel_by(keys: str, source: str = "bid_log", where: str = "") -> str:
     """``SELECT keys, <eleven metrics> FROM source [WHERE ...] GROUP BY keys``."""
     cond = f"WHERE {where}" if where else ""
     return f"SELECT {keys},{FUNNEL_METRICS_SQL}FROM {source} {cond} GROUP BY {keys}"
+
+
+_INT_RE = "[+-]?[0-9]+"
+_DOUBLE_RE = "[\\x00-\\x20]*[+-]?(NaN|Infinity|([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?[fFdD]?)[\\x00-\\x20]*"
+
+
+def _lenient(field: str, kind: str) -> str:
+    if kind == "int":
+        return (f"CASE WHEN regexp_full_match({field}, '{_INT_RE}') "
+                f"THEN coalesce(TRY_CAST({field} AS INTEGER), 0) ELSE 0 END")
+    if kind == "double":
+        bare = f"regexp_replace({field}, '^[\\x00-\\x20]+|[fFdD]?[\\x00-\\x20]*$', '', 'g')"
+        return (f"CASE WHEN regexp_full_match({field}, '{_DOUBLE_RE}') "
+                f"THEN coalesce(TRY_CAST({bare} AS DOUBLE), 0) ELSE 0 END")
+    return field
+
+
+def text_log_sql(columns: list[str], extra: str = "") -> str:
+    """A subquery typing the named log columns from accepted raw lines (lenient numbers)."""
+    from bidscope.schema import LOG_COLUMNS
+
+    kinds = {n: (i, k) for i, (n, k) in enumerate(LOG_COLUMNS)}
+    sel = []
+    for c in columns:
+        pos, kind = kinds[c]
+        sel.append(f"{_lenient(f'f[{pos + 1}]', kind)} AS {c}")
+    extra_sel = f", {extra}" if extra else ""
+    return (
+        f"(SELECT {', '.join(sel)}{extra_sel} FROM (SELECT *, string_split(line, ',') AS f FROM bid_log_text) "
+        f"WHERE len(f) >= 85)"
+    )
