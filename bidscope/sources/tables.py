@@ -37,9 +37,20 @@ def read_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return log_parquet_scan(spark, table_path(tables_dir, BID_LOG))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least one partition per core.
+
+    Parsing raw lines is CPU-bound; a table stored as one unsplittable file
+    would otherwise be parsed by a single task.  Scans that already have enough
+    splits (any large input) are returned unchanged, so no shuffle is added.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def read_log_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw log lines of a table folder: line_id, src_file, arrived_at, line."""
-    return read_table(spark, tables_dir, BID_LOG_TEXT)
+    return spread(read_table(spark, tables_dir, BID_LOG_TEXT))
 
 
 def read_dict_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
