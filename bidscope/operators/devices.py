@@ -20,8 +20,6 @@ from bidscope.functions.devices import (
 )
 from bidscope.functions.parsing import event_day
 
-TAG_ENTRY = "struct<tag:string,n:bigint>"
-
 
 def device_id_resolve(log: DataFrame, keep: tuple[str, ...] = ("sessionid",)) -> DataFrame:
     """Each event with a device id, the id and the column it came from; others dropped."""
@@ -188,11 +186,14 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 6
     Only the change count of each round reaches the driver.
     """
     current = _normalized(edges).checkpoint(eager=True)
+    size = current.count()
     for _ in range(max_rounds):
         nxt = _normalized(_small_star(_large_star(current))).checkpoint(eager=True)
-        changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
-        current = nxt
-        if changed == 0:
+        # Both are sets; equal sizes and nothing new means the edge set is unchanged.
+        nxt_size = nxt.count()
+        unchanged = nxt_size == size and nxt.exceptAll(current).limit(1).count() == 0
+        current, size = nxt, nxt_size
+        if unchanged:
             break
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
