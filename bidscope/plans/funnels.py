@@ -51,6 +51,35 @@ def funnel_flags_per_event_vector(spark: SparkSession, tables_dir: str) -> DataF
     return ops.funnel_flags(read_log(spark, tables_dir), "vector")
 
 
+def _flag_group(spark: SparkSession, tables_dir: str, names: tuple[str, ...]) -> DataFrame:
+    return ops.funnel_flags(read_log(spark, tables_dir), "sql").select("sessionid", *names)
+
+
+def request_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each event marked as a raw, valid and ad request."""
+    return _flag_group(spark, tables_dir, ("raw_request", "valid_request", "ad_request"))
+
+
+def bid_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each event marked as a bid entered and a bid won."""
+    return _flag_group(spark, tables_dir, ("bid", "win"))
+
+
+def delivery_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each event marked as an effective impression and click."""
+    return _flag_group(spark, tables_dir, ("impression", "click"))
+
+
+def billed_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each event marked as a billed impression and click."""
+    return _flag_group(spark, tables_dir, ("billed_impression", "billed_click"))
+
+
+def spend_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each event's own spend and cost (0 unless an effective, billed win)."""
+    return _flag_group(spark, tables_dir, ("spend", "cost"))
+
+
 def media_funnel_by_province(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.funnel(read_log(spark, tables_dir), ["provincename", "appid"])
 
@@ -175,3 +204,8 @@ FROM (SELECT *, coalesce(requestmode, 0) AS m, coalesce(processnode, 0) AS p, co
              coalesce(isbilling, 0) AS b, coalesce(isbid, 0) AS bd, coalesce(iswin, 0) AS w,
              coalesce(adorderid, 0) AS o FROM bid_log)
 """
+REQUEST_FLAGS_SQL = f"SELECT sessionid, raw_request, valid_request, ad_request FROM ({_FLAGS_SQL})"
+BID_FLAGS_SQL = f"SELECT sessionid, bid, win FROM ({_FLAGS_SQL})"
+DELIVERY_FLAGS_SQL = f"SELECT sessionid, impression, click FROM ({_FLAGS_SQL})"
+BILLED_FLAGS_SQL = f"SELECT sessionid, billed_impression, billed_click FROM ({_FLAGS_SQL})"
+SPEND_COST_SQL = f"SELECT sessionid, spend, cost FROM ({_FLAGS_SQL})"

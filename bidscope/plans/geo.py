@@ -61,6 +61,15 @@ def geo_count_json_export(spark: SparkSession, tables_dir: str, out_dir: str | N
     return report
 
 
+def geo_count_overwrite(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the counts twice to one folder; the rerun replaces the first output entirely."""
+    out_dir = out_dir or fresh_dir(spark, "geo_count_parquet")
+    report = ops.geo_count(read_log(spark, tables_dir))
+    files.sink_overwrite(report.where(F.col("n") > 1), out_dir)
+    files.sink_overwrite(report, out_dir)
+    return spark.read.parquet(out_dir)
+
+
 def geo_count_jdbc_export(spark: SparkSession, tables_dir: str, table: str = "geo_count") -> DataFrame:
     """Counts per province and city, replacing a database table when a connection is configured."""
     report = ops.geo_count(read_log(spark, tables_dir))

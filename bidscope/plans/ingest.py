@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidscope.functions.parsing import double_or_null, event_day, int_or_null, utc_date
-from bidscope.schema import LOG_WIDTH, numeric_columns
+from bidscope.plans.oracle_sql import text_log_sql
+from bidscope.schema import LOG_COLUMNS, LOG_WIDTH, numeric_columns
 from bidscope.session import fresh_dir
 from bidscope.sources.log_text import FIELDS, log_width_filter, parse_log_lines, rejected_lines, with_fields
-from bidscope.sources.tables import read_log_text
+from bidscope.sources.tables import read_log, read_log_text
 
 QUARANTINE_KEEP = ("line_id", "src_file")
 
@@ -45,6 +46,27 @@ def log_ingest_quarantine(spark: SparkSession, tables_dir: str, out_dir: str | N
     return spark.read.parquet(f"{out_dir}/quarantine")
 
 
+def raw_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every raw line split at each comma, trailing empty fields kept: ``(line_id, fields)``."""
+    return with_fields(read_log_text(spark, tables_dir)).select("line_id", FIELDS)
+
+
+def accepted_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines with at least 85 fields, with their field count: ``(line_id, n_fields)``."""
+    records = log_width_filter(with_fields(read_log_text(spark, tables_dir)))
+    return records.select("line_id", F.size(FIELDS).cast("int").alias("n_fields"))
+
+
+def typed_log_from_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The typed log parsed from the raw lines, each row with its ``line_id``."""
+    return parse_log_lines(read_log_text(spark, tables_dir), keep=("line_id",))
+
+
+def typed_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ingested typed log as stored."""
+    return read_log(spark, tables_dir)
+
+
 def parse_audit(lines: DataFrame) -> DataFrame:
     """Per numeric log column, accepted lines whose field is empty or does not parse.
 
@@ -145,3 +167,12 @@ def _audit_sql() -> str:
 
 
 LOG_PARSE_AUDIT_SQL = _audit_sql()
+
+RAW_FIELDS_SQL = "SELECT line_id, string_split(line, ',') AS fields FROM bid_log_text"
+ACCEPTED_LINES_SQL = f"""
+SELECT line_id, CAST(len(string_split(line, ',')) AS INTEGER) AS n_fields FROM bid_log_text
+WHERE len(string_split(line, ',')) >= {LOG_WIDTH}
+"""
+TYPED_LOG_FROM_TEXT_SQL = "SELECT * FROM " + text_log_sql([n for n, _ in LOG_COLUMNS], lead="line_id")
+TYPED_LOG_SQL = "SELECT * FROM bid_log"
+TYPED_LOG_FROM_TEXT_NO_ID_SQL = "SELECT * FROM " + text_log_sql([n for n, _ in LOG_COLUMNS])

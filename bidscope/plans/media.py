@@ -33,6 +33,21 @@ def _initial_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return app_dict_latest(_initial_dictionary(spark, tables_dir))
 
 
+def identified_app_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events whose app id or app name is neither '' nor NULL."""
+    return ops.filter_identified_app(read_log(spark, tables_dir).select("sessionid", "appid", "appname"))
+
+
+def app_name_log_first(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every raw log event's app name, logged name first (one row per matching dictionary line)."""
+    return ops.app_name_log_first(_text_log(spark, tables_dir), _initial_dictionary(spark, tables_dir))
+
+
+def app_name_dict_first(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every raw log event's app name, dictionary name first (one row per matching dictionary line)."""
+    return ops.app_name_dict_first(_text_log(spark, tables_dir), _initial_dictionary(spark, tables_dir))
+
+
 def app_name_fill_per_event(spark: SparkSession, tables_dir: str) -> DataFrame:
     log = ops.filter_identified_app(read_log(spark, tables_dir).select("sessionid", "appid", "appname"))
     return ops.app_name_broadcast_fill(log, _initial_latest(spark, tables_dir)).select(
@@ -202,3 +217,6 @@ LEFT JOIN (SELECT DISTINCT string_split(line, ':')[1] AS appid FROM app_dict_lin
 LEFT JOIN (SELECT DISTINCT appid FROM app_name_store) s ON l.appid = s.appid
 GROUP BY l.appid
 """
+IDENTIFIED_APP_EVENTS_SQL = """
+SELECT sessionid, appid, appname FROM bid_log WHERE coalesce(appid, '') <> '' OR coalesce(appname, '') <> ''
+"""

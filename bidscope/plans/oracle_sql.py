@@ -67,7 +67,7 @@ def _lenient(field: str, kind: str) -> str:
     return field
 
 
-def text_log_sql(columns: list[str], extra: str = "") -> str:
+def text_log_sql(columns: list[str], extra: str = "", lead: str = "") -> str:
     """A subquery typing the named log columns from accepted raw lines (lenient numbers)."""
     from bidscope.schema import LOG_COLUMNS
 
@@ -77,7 +77,8 @@ def text_log_sql(columns: list[str], extra: str = "") -> str:
         pos, kind = kinds[c]
         sel.append(f"{_lenient(f'f[{pos + 1}]', kind)} AS {c}")
     extra_sel = f", {extra}" if extra else ""
+    lead_sel = f"{lead}, " if lead else ""
     return (
-        f"(SELECT {', '.join(sel)}{extra_sel} FROM (SELECT *, string_split(line, ',') AS f FROM bid_log_text) "
+        f"(SELECT {lead_sel}{', '.join(sel)}{extra_sel} FROM (SELECT *, string_split(line, ',') AS f FROM bid_log_text) "
         f"WHERE len(f) >= 85)"
     )

@@ -76,6 +76,19 @@ CASES = {
     "log_duplicate_report": (quality.log_duplicate_report, quality.LOG_DUPLICATE_REPORT_SQL),
     "top_apps_per_province": (quality.top_apps_per_province, quality.TOP_APPS_PER_PROVINCE_SQL),
     "sql_over_views": (quality.media_funnel_over_views, quality.SQL_OVER_VIEWS_SQL),
+    "raw_fields": (ingest.raw_fields, ingest.RAW_FIELDS_SQL),
+    "accepted_lines": (ingest.accepted_lines, ingest.ACCEPTED_LINES_SQL),
+    "typed_log_from_text": (ingest.typed_log_from_text, ingest.TYPED_LOG_FROM_TEXT_SQL),
+    "log_to_parquet": (ingest.log_to_parquet, ingest.TYPED_LOG_FROM_TEXT_NO_ID_SQL),
+    "geo_count_overwrite": (geo.geo_count_overwrite, geo.GEO_COUNT_SQL),
+    "identified_app_events": (media.identified_app_events, media.IDENTIFIED_APP_EVENTS_SQL),
+    "request_flags": (funnels.request_flags, funnels.REQUEST_FLAGS_SQL),
+    "bid_flags": (funnels.bid_flags, funnels.BID_FLAGS_SQL),
+    "delivery_flags": (funnels.delivery_flags, funnels.DELIVERY_FLAGS_SQL),
+    "billed_flags": (funnels.billed_flags, funnels.BILLED_FLAGS_SQL),
+    "spend_cost": (funnels.spend_cost, funnels.SPEND_COST_SQL),
+    "app_name_log_first": (media.app_name_log_first, media.APP_NAME_LOG_FIRST_EXPORT_SQL),
+    "app_name_dict_first": (media.app_name_dict_first, media.APP_NAME_DICT_FIRST_EXPORT_SQL),
 }
 
 
