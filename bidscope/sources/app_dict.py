@@ -34,12 +34,20 @@ def dict_appname(line: Column) -> Column:
 
 
 def app_dict_scan(spark: SparkSession, path: str, on_malformed: str = "fail") -> DataFrame:
-    """Read dictionary text files as ``(seq, batch, appid, appname)``.
+    """Read dictionary text files as ``(seq, batch, appid, appname)``, all in batch 0.
 
-    ``seq`` follows file and line order within one load; all lines get batch 0.
+    ``seq`` is a struct ordering lines by file name, position of the split in
+    the file and line within the split, so "the last line wins" holds across
+    files and splits without numbering lines on one task.
     """
     lines = spark.read.text(path).select(
-        F.monotonically_increasing_id().alias("seq"), F.lit(0).alias("batch"), F.col("value").alias("line")
+        F.struct(
+            F.col("_metadata.file_name").alias("file"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("line"),
+        ).alias("seq"),
+        F.lit(0).alias("batch"),
+        F.col("value").alias("line"),
     )
     return app_dict_parse(lines, on_malformed)
 
@@ -64,7 +72,7 @@ def app_dict_parse(lines: DataFrame, on_malformed: str = "fail") -> DataFrame:
         ).otherwise(F.raise_error(F.concat(F.lit("malformed app dictionary line (no colon) at seq "),
                                            F.col("seq").cast("string"))).cast("string"))
     return kept.select(
-        F.col("seq").cast("bigint").alias("seq"),
+        F.col("seq"),
         F.col("batch").cast("int").alias("batch"),
         appid.alias("appid"),
         dict_appname(line).alias("appname"),
