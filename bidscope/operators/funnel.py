@@ -122,3 +122,45 @@ def advertiser_daily_spend(log: DataFrame) -> DataFrame:
             F.sum(F.coalesce(F.col("adpayment"), F.lit(0.0)) / 1000).alias("cost"),
         )
     )
+
+
+def session_conversion(log: DataFrame) -> DataFrame:
+    """Per province of a session's request rows: sessions, and those that went on to an
+    impression and to a click (any row of the session).
+
+    One shuffle by session id (each session's few rows meet in one task), then a
+    small aggregate per province; no join between two event-sized sides.
+    """
+    per_session = log.groupBy("sessionid").agg(
+        F.collect_set(F.when(F.col("requestmode") == 1, F.struct("provincename"))).alias("_req"),
+        F.bool_or(F.coalesce(F.col("requestmode") == 2, F.lit(False))).alias("_imp"),
+        F.bool_or(F.coalesce(F.col("requestmode") == 3, F.lit(False))).alias("_clk"),
+    )
+    return (
+        per_session.select(F.explode("_req").alias("_p"), "_imp", "_clk")
+        .groupBy(F.col("_p.provincename").alias("provincename"))
+        .agg(
+            F.count(F.lit(1)).alias("sessions"),
+            F.count_if("_imp").alias("sessions_with_impression"),
+            F.count_if("_clk").alias("sessions_with_click"),
+        )
+    )
+
+
+def bid_pricing_by_slot(log: DataFrame) -> DataFrame:
+    """Per ad-slot type: bids, wins, average bid price and floor, bids under the floor and
+    the average winning price (NaN prices left out of the averages)."""
+    bids = log.where((F.col("requestmode") == 1) & (F.col("isbid") == 1))
+
+    def clean(c: str):
+        return F.when(~F.isnan(c), F.col(c))
+
+    won = F.col("iswin") == 1
+    return bids.groupBy("adspacetype").agg(
+        F.count(F.lit(1)).alias("bids"),
+        F.count_if(won).alias("wins"),
+        F.avg(clean("bidprice")).alias("avg_bid_price"),
+        F.avg(clean("bidfloor")).alias("avg_bid_floor"),
+        F.count_if(F.col("bidprice") < F.col("bidfloor")).alias("bids_under_floor"),
+        F.avg(F.when(won, clean("winprice"))).alias("avg_win_price"),
+    )

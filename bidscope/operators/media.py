@@ -131,3 +131,23 @@ def app_dictionary_coverage(log: DataFrame, dict_ids: DataFrame, store: DataFram
             F.coalesce(F.col("_in_store"), F.lit(False)).alias("in_store"),
         )
     )
+
+
+def app_name_drift(log: DataFrame, latest: DataFrame) -> DataFrame:
+    """Logged app names that differ from the dictionary's current name for the id.
+
+    Only real names count: '' , NULL and the placeholder are left out.  Events
+    are aggregated per (id, logged name) before the size-checked dimension
+    join, so the join sees distinct pairs rather than events.
+    """
+    logged = (
+        log.where(_nonblank(F.col("appid")) & _nonblank(F.col("appname")) & (F.col("appname") != PLACEHOLDER_NAME))
+        .groupBy("appid", "appname")
+        .agg(F.count(F.lit(1)).alias("events"))
+    )
+    current = latest.select("appid", F.col("appname").alias("current_name"))
+    return (
+        dimension_join(logged, current, "appid", "inner")
+        .where(F.col("appname") != F.col("current_name"))
+        .select("appid", "current_name", F.col("appname").alias("logged_name"), "events")
+    )

@@ -209,3 +209,31 @@ BID_FLAGS_SQL = f"SELECT sessionid, bid, win FROM ({_FLAGS_SQL})"
 DELIVERY_FLAGS_SQL = f"SELECT sessionid, impression, click FROM ({_FLAGS_SQL})"
 BILLED_FLAGS_SQL = f"SELECT sessionid, billed_impression, billed_click FROM ({_FLAGS_SQL})"
 SPEND_COST_SQL = f"SELECT sessionid, spend, cost FROM ({_FLAGS_SQL})"
+
+
+def session_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.session_conversion(read_log(spark, tables_dir))
+
+
+def bid_pricing_by_slot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.bid_pricing_by_slot(read_log(spark, tables_dir))
+
+
+SESSION_CONVERSION_SQL = """
+WITH s AS (SELECT sessionid, coalesce(bool_or(requestmode = 2), false) AS imp,
+                  coalesce(bool_or(requestmode = 3), false) AS clk
+           FROM bid_log GROUP BY sessionid),
+r AS (SELECT DISTINCT provincename, sessionid FROM bid_log WHERE requestmode = 1)
+SELECT provincename, count(*) AS sessions,
+       count(*) FILTER (WHERE imp) AS sessions_with_impression,
+       count(*) FILTER (WHERE clk) AS sessions_with_click
+FROM r JOIN s USING (sessionid) GROUP BY provincename
+"""
+BID_PRICING_BY_SLOT_SQL = """
+SELECT adspacetype, count(*) AS bids, count(*) FILTER (WHERE iswin = 1) AS wins,
+       avg(CASE WHEN NOT isnan(bidprice) THEN bidprice END) AS avg_bid_price,
+       avg(CASE WHEN NOT isnan(bidfloor) THEN bidfloor END) AS avg_bid_floor,
+       count(*) FILTER (WHERE bidprice < bidfloor) AS bids_under_floor,
+       avg(CASE WHEN iswin = 1 AND NOT isnan(winprice) THEN winprice END) AS avg_win_price
+FROM bid_log WHERE requestmode = 1 AND isbid = 1 GROUP BY adspacetype
+"""

@@ -220,3 +220,17 @@ GROUP BY l.appid
 IDENTIFIED_APP_EVENTS_SQL = """
 SELECT sessionid, appid, appname FROM bid_log WHERE coalesce(appid, '') <> '' OR coalesce(appname, '') <> ''
 """
+
+
+def app_name_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Logged names per app id that differ from the initial dictionary's current name."""
+    return ops.app_name_drift(read_log(spark, tables_dir), _initial_latest(spark, tables_dir))
+
+
+APP_NAME_DRIFT_SQL = f"""
+SELECT appid, d_name AS current_name, appname AS logged_name, count(*) AS events
+FROM bid_log JOIN {_LATEST0_SQL} ON appid = d_appid
+WHERE coalesce(appid, '') <> '' AND coalesce(appname, '') <> '' AND appname <> '{ops.PLACEHOLDER_NAME}'
+  AND appname <> d_name
+GROUP BY 1, 2, 3
+"""

@@ -89,6 +89,9 @@ CASES = {
     "spend_cost": (funnels.spend_cost, funnels.SPEND_COST_SQL),
     "app_name_log_first": (media.app_name_log_first, media.APP_NAME_LOG_FIRST_EXPORT_SQL),
     "app_name_dict_first": (media.app_name_dict_first, media.APP_NAME_DICT_FIRST_EXPORT_SQL),
+    "session_conversion": (funnels.session_conversion, funnels.SESSION_CONVERSION_SQL),
+    "bid_pricing_by_slot": (funnels.bid_pricing_by_slot, funnels.BID_PRICING_BY_SLOT_SQL),
+    "app_name_drift": (media.app_name_drift, media.APP_NAME_DRIFT_SQL),
 }
 
 
