@@ -15,6 +15,7 @@ def _log(spark, rows):
 
 
 def test_device_id_is_first_nonempty_verbatim(spark):
+    # Device ids, junk ones included, made up for the test.
     rows = [
         ("s1", "", "M", "I", "", "", 1, "banner"),
         ("s2", None, None, None, None, " a ", 1, "banner"),
@@ -80,6 +81,7 @@ def _brute_force_components(rows):
 
 
 def test_identity_components_match_union_find(spark):
+    # Random id co-occurrences with junk values, made up for the test.
     rng = random.Random(3)
     rows = []
     for i in range(400):

@@ -18,6 +18,7 @@ def test_parse_splits_at_the_first_colons(spark):
 
 
 def test_malformed_lines_fail_unless_dropped(spark):
+    # Malformed dictionary lines, made up for the test.
     df = spark.createDataFrame([(1, 0, "a:Name"), (2, 0, "no colon"), (3, 0, "")], LINES)
     with pytest.raises(Exception, match="malformed"):
         app_dict_parse(df, "fail").collect()
@@ -27,6 +28,7 @@ def test_malformed_lines_fail_unless_dropped(spark):
 
 
 def test_validate_gives_the_first_reason(spark):
+    # Suspect dictionary lines, one per reason, made up for the test.
     rows = [
         (1, 0, "a:A"), (2, 0, "#comment"), (3, 0, ":x"), (4, 0, " b:B"), (5, 0, "c:C:D"),
         (6, 0, "d:"), (7, 0, "a:A2"), (8, 0, "e:E"),

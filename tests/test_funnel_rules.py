@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from bidscope.functions.funnel import FLAG_NAMES
 from bidscope.operators.funnel import funnel, funnel_flags, funnel_totals
 
+# Events made up for the test, one per combination of the rule inputs.
 COLS = "requestmode int, processnode int, iseffective int, isbilling int, isbid int, iswin int, adorderid int"
 # (event, sql-rule flags, vector-rule flags); flags in report order, grouped as
 # requests, bids, delivery, billed.

@@ -10,6 +10,7 @@ from bidscope.schema import LOG_WIDTH
 
 
 def _raw(province: str, city: str, mode: str) -> str:
+    """A raw log line made up for the test: only province, city and mode are set."""
     fields = [""] * LOG_WIDTH
     fields[24], fields[25], fields[8] = province, city, mode
     return ",".join(fields)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from bidscope.operators import media
 from bidscope.sources.app_dict import app_dict_latest, app_dict_parse
 
+# App ids, names and dictionary lines made up for the test.
 LOG = [
     (1, "a", "Own"), (2, "a", ""), (3, "a", "其他"), (4, "z", "Own"), (5, "z", ""), (6, "z", "其他"),
     (7, "", ""), (8, "e", "Own"), (9, "d", ""),

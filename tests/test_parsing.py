@@ -65,6 +65,7 @@ def _line(n_fields: int, fill: dict[int, str] | None = None) -> str:
 
 
 def test_width_rule_and_typing(spark):
+    # Deliberately malformed log lines, made up for the test.
     header = ",".join(n for n, _ in LOG_COLUMNS)
     lines = [
         (1, ""),                                   # blank: rejected
