@@ -176,31 +176,38 @@ def _normalized(edges: DataFrame) -> DataFrame:
     return edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct()
 
 
+def _is_star_forest(edges: DataFrame) -> bool:
+    """True when every leaf points to exactly one centre and no centre is itself a leaf.
+
+    Edges are normalised (``src > dst``), so each star's centre is the smallest
+    node of its component: the components are then final.
+    """
+    if edges.groupBy("src").count().where(F.col("count") > 1).limit(1).count():
+        return False
+    leaves = edges.select(F.col("src").alias("node"))
+    centres = edges.select(F.col("dst").alias("node"))
+    return centres.join(leaves, "node", "left_semi").limit(1).count() == 0
+
+
 def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
     """``(node, component)``: the smallest node of each connected component.
 
     Alternates large-star and small-star rounds (Kiveris et al., 2014) until the
-    edge set stops changing; the result is a star around each component's
-    smallest node.  Each round is a few shuffles and is checkpointed to the
-    shared folder, so lineage stays short and a lost executor costs one round.
-    Only the change count of each round reaches the driver.
+    edges form a forest of stars, each centred on its component's smallest
+    node.  Each round is a few shuffles and is checkpointed to the shared
+    folder, so lineage stays short and a lost executor costs one round.  Only
+    two existence checks per round reach the driver.
     """
     current = _normalized(edges).checkpoint(eager=True)
-    size = current.count()
-    for _ in range(max_rounds):
-        nxt = _normalized(_small_star(_large_star(current))).checkpoint(eager=True)
-        # Both are sets; equal sizes and nothing new means the edge set is unchanged.
-        nxt_size = nxt.count()
-        unchanged = nxt_size == size and nxt.exceptAll(current).limit(1).count() == 0
-        current, size = nxt, nxt_size
-        if unchanged:
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    label = current.groupBy("src").agg(F.min("dst").alias("component"))
+    rounds = 0
+    while not _is_star_forest(current):
+        if rounds == max_rounds:
+            raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+        current = _normalized(_small_star(_large_star(current))).checkpoint(eager=True)
+        rounds += 1
     return (
-        nodes.join(label, nodes["node"] == label["src"], "left")
-        .select("node", F.least(F.coalesce(F.col("component"), F.col("node")), F.col("node")).alias("component"))
+        nodes.join(current, nodes["node"] == current["src"], "left")
+        .select("node", F.coalesce(F.col("dst"), F.col("node")).alias("component"))
     )
 
 
