@@ -155,3 +155,20 @@ def device_tags(spark: SparkSession, src: str) -> DataFrame:
 def width_checked_fields(spark: SparkSession, src: str) -> DataFrame:
     """Raw log records of at least 85 fields, untyped."""
     return log_width_filter(log_text_scan(spark, src))
+
+
+def funnel_report(spark: SparkSession, log_path: str, keys: list[str], out: str, rules: str = "sql") -> None:
+    """The eleven funnel metrics of a typed log grouped by any columns, written as Parquet."""
+    funnel.funnel(log_parquet_scan(spark, log_path), keys, rules).write.mode("overwrite").parquet(out)
+
+
+def table_report(spark: SparkSession, report: str, tables_dir: str, out: str) -> None:
+    """Run a report of :mod:`bidscope.plans` (``module.function``) over a table folder into Parquet."""
+    import importlib
+
+    module_name, _, function_name = report.rpartition(".")
+    if not module_name or module_name.startswith(".") or function_name.startswith("_"):
+        raise ValueError(f"report must be given as module.function, got {report!r}")
+    module = importlib.import_module(f"bidscope.plans.{module_name}")
+    build = getattr(module, function_name)
+    build(spark, tables_dir).write.mode("overwrite").parquet(out)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bidscope.__main__ import main
-from bidscope.plans import dictionary, geo, media
+from bidscope.plans import dictionary, funnels, geo, media
 from bidscope.sinks.files import read_csv
 from bidscope.sources.log_text import parse_log_lines
 from bidscope.sources.tables import read_dict_lines, read_log_text
@@ -93,3 +93,13 @@ def test_command_line_lists_jobs():
 
     out = subprocess.run([sys.executable, "-m", "bidscope", "--help"], capture_output=True, text=True, check=True)
     assert "ingest" in out.stdout and "media-funnel-csv" in out.stdout
+
+
+def test_generic_funnel_and_report_jobs(spark, sf0001, scratch):
+    main(["funnel", f"{sf0001}/bid_log.parquet", f"{scratch}/f", "--by", "provincename,cityname"], spark)
+    want = duck(sf0001).sql(funnels.GEO_FUNNEL_SQL).fetchall()
+    assert bag(spark.read.parquet(f"{scratch}/f").collect()) == bag(want)
+    main(["report", "funnels.isp_funnel", sf0001, f"{scratch}/isp"], spark)
+    assert bag(spark.read.parquet(f"{scratch}/isp").collect()) == bag(duck(sf0001).sql(funnels.ISP_FUNNEL_SQL).fetchall())
+    with pytest.raises(ValueError):
+        main(["report", "isp_funnel", sf0001, f"{scratch}/bad"], spark)
