@@ -100,3 +100,13 @@ def test_unified_profile_counts_each_event_once_per_family(spark):
     got = sorted((r.component_id, r.tag, r.n) for r in devices.device_tag_profile_unified(_log(spark, rows)).collect())
     assert got == [("imei:I1", "LC01", 1), ("imei:I1", "LC02", 1), ("imei:I1", "LN01banner", 1),
                    ("imei:I1", "LN02feed", 1)]
+
+
+def test_identity_components_on_the_odd_tables(spark, odd):
+    from bidscope.sources.tables import read_log
+
+    log = read_log(spark, odd)
+    rows = [tuple(r) for r in log.select("sessionid", "imei", "mac", "idfa", "openudid", "androidid").collect()]
+    got = {(r.id_kind, r.id_value): (r.component_id, r.component_size)
+           for r in devices.device_identity_components(log).collect()}
+    assert got == _brute_force_components(rows)
