@@ -1,10 +1,13 @@
 """Joins against dimension tables whose size is checked before broadcasting.
 
 A dimension (the app dictionary, the name store) is broadcast to every task
-only after counting it: when it holds at most ``max_rows`` rows the join is a
-broadcast hash join, so a hot key on the fact side (one app with a tenth of
-all events) never meets a single reducer.  Above the bound the join is left to
-Spark: a shuffle join, with adaptive execution splitting skewed partitions.
+only after two checks: the optimizer's size estimate of the dimension's plan
+(no job; for filtered or aggregated inputs it is an overestimate, so the check
+errs on the safe side) and an exact row count bounded by ``max_rows + 1``.
+Within both bounds the join is a broadcast hash join, so a hot key on the fact
+side (one app with a tenth of all events) never meets a single reducer.
+Beyond them the join is left to Spark: a shuffle join, with adaptive execution
+splitting skewed partitions.
 """
 
 from __future__ import annotations
@@ -14,12 +17,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Broadcast bound in rows; dictionary-sized tables stay far below it.
+# Broadcast bounds; dictionary-sized tables stay far below both.
 MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_BYTES = 256 * 1024 * 1024
 
 
-def sized_for_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint when its row count is within ``max_rows``, else unchanged."""
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of a plan, in bytes (planning only, no job)."""
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size if isinstance(size, int) else int(size.toString())
+
+
+def sized_for_broadcast(
+    df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, max_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
+    """``df`` with a broadcast hint when it is proven small enough, else unchanged."""
+    if estimated_bytes(df) > max_bytes:
+        return df
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 
@@ -28,5 +42,5 @@ def dimension_join(
     fact: DataFrame, dim: DataFrame, on: str | Sequence[str], how: str = "left",
     max_rows: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
-    """Join a fact table to a dimension, broadcasting the dimension only within the bound."""
+    """Join a fact table to a dimension, broadcasting the dimension only within the bounds."""
     return fact.join(sized_for_broadcast(dim, max_rows), on, how)

@@ -32,3 +32,18 @@ def test_geo_funnel_scan_reads_only_needed_columns(spark, sf0001):
 def test_dictionary_join_is_broadcast(spark, sf0001):
     plan = _plan(media.app_name_fill_per_event(spark, sf0001))
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+def test_broadcast_needs_both_bounds(spark, sf0001):
+    from bidscope.operators.joins import estimated_bytes, sized_for_broadcast
+    from bidscope.sources.tables import read_name_store
+
+    store = read_name_store(spark, sf0001)
+    assert 0 < estimated_bytes(store) < 10_000_000
+    hinted = sized_for_broadcast(store)
+    plain_rows = sized_for_broadcast(store, max_rows=1)
+    plain_bytes = sized_for_broadcast(store, max_bytes=1)
+    log = spark.range(10).selectExpr("CAST(id AS STRING) AS appid")
+    for dim, broadcast in ((hinted, True), (plain_rows, False), (plain_bytes, False)):
+        plan = log.join(dim, "appid", "left")._jdf.queryExecution().optimizedPlan().toString()
+        assert ("broadcast" in plan.lower()) == broadcast
