@@ -28,6 +28,7 @@ def _parser() -> argparse.ArgumentParser:
 
     ingest = job("ingest", "raw log files to typed Parquet", "src", "dst")
     ingest.add_argument("--longitude-name", default="longitude", help="name of field 22 (older files use 'long')")
+    ingest.add_argument("--by-day", action="store_true", help="write the log in day=yyyy-MM-dd folders")
     job("geo-count-json", "events per province and city as partitioned JSON", "log", "out")
     job("geo-count-jdbc", "events per province and city into a database table", "log", "table")
     job("geo-count-text", "raw lines per province and city as tab-separated text", "src", "out")
@@ -62,7 +63,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     spark = spark or SparkSession.builder.appName(f"bidscope-{args.job}").getOrCreate()
     a = vars(args)
     run = {
-        "ingest": lambda: jobs.ingest(spark, a["src"], a["dst"], a["longitude_name"]),
+        "ingest": lambda: jobs.ingest(spark, a["src"], a["dst"], a["longitude_name"], a["by_day"]),
         "geo-count-json": lambda: jobs.geo_count_json(spark, a["log"], a["out"]),
         "geo-count-jdbc": lambda: jobs.geo_count_jdbc(spark, a["log"], a["table"]),
         "geo-count-text": lambda: jobs.geo_count_text(spark, a["src"], a["out"]),

@@ -26,9 +26,11 @@ def dictionary_text(spark: SparkSession, path: str, on_malformed: str = "fail")
     return app_dict_scan(spark, path, on_malformed)
 
 
-def ingest(spark: SparkSession, src: str, dst: str, longitude_name: str = "longitude") -> None:
-    """Raw log files to typed Parquet; fails if ``dst`` exists."""
-    _log_to_parquet(spark, src, dst, longitude_name)
+def ingest(
+    spark: SparkSession, src: str, dst: str, longitude_name: str = "longitude", partition_by_day: bool = False
+) -> None:
+    """Raw log files to typed Parquet, optionally in event-day folders; fails if ``dst`` exists."""
+    _log_to_parquet(spark, src, dst, longitude_name, partition_by_day)
 
 
 def geo_count_json(spark: SparkSession, log_path: str, out: str) -> None:

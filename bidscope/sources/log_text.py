@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidscope.functions.parsing import lenient_double, lenient_int
+from bidscope.functions.parsing import event_day, lenient_double, lenient_int
 from bidscope.schema import LOG_COLUMNS, LOG_WIDTH
 
 FIELDS = "fields"
@@ -80,12 +80,23 @@ def parse_log_text(spark: SparkSession, path: str, longitude_name: str = "longit
     return log_typed_projection(log_width_filter(log_text_scan(spark, path)), longitude_name)
 
 
-def log_to_parquet(spark: SparkSession, src: str, dst: str, longitude_name: str = "longitude") -> None:
+def log_to_parquet(
+    spark: SparkSession, src: str, dst: str, longitude_name: str = "longitude", partition_by_day: bool = False
+) -> None:
     """The ingest job: raw log files at ``src`` to typed Parquet at ``dst``.
 
-    Fails if ``dst`` exists, so an ingest never silently replaces data.
+    Fails if ``dst`` exists, so an ingest never silently replaces data.  With
+    ``partition_by_day`` the log is written under ``day=yyyy-MM-dd`` folders
+    (the UTC date of the request time; unreadable times go to Spark's default
+    partition), so reports over a few days read only those folders.
     """
-    parse_log_text(spark, src, longitude_name).write.mode("errorifexists").parquet(dst)
+    typed = parse_log_text(spark, src, longitude_name)
+    if partition_by_day:
+        typed = typed.withColumn("day", event_day(F.col("requestdate")))
+    writer = typed.write.mode("errorifexists")
+    if partition_by_day:
+        writer = writer.partitionBy("day")
+    writer.parquet(dst)
 
 
 def rejected_lines(lines: DataFrame, line_col: str = "line", keep: Sequence[str] = ()) -> DataFrame:

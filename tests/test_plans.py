@@ -47,3 +47,12 @@ def test_broadcast_needs_both_bounds(spark, sf0001):
     for dim, broadcast in ((hinted, True), (plain_rows, False), (plain_bytes, False)):
         plan = log.join(dim, "appid", "left")._jdf.queryExecution().optimizedPlan().toString()
         assert ("broadcast" in plan.lower()) == broadcast
+
+
+def test_filters_reach_the_parquet_scan(spark, sf0001):
+    from bidscope.plans import quality
+
+    scan = funnels.ad_order_funnel(spark, sf0001)._jdf.queryExecution().sparkPlan().toString()
+    assert "PushedFilters: [Not(EqualTo(adorderid,0))" in scan or "Not(EqualTo(adorderid,0))" in scan
+    top = quality.top_apps_per_province(spark, sf0001)._jdf.queryExecution().sparkPlan().toString()
+    assert "EqualTo(requestmode,2)" in top and "EqualTo(iseffective,1)" in top
