@@ -51,6 +51,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--batch", type=int, default=0)
     load.add_argument("--base", default=None, help="store to start from when the root is empty")
     job("device-tags", "print per-device slot tag profiles", "src")
+    job("late-events", "print lines arriving after their event day, per arrival date", "src")
     fr = job("funnel", "the eleven funnel metrics grouped by any log columns, as Parquet", "log", "out")
     fr.add_argument("--by", required=True, help="comma-separated grouping columns, e.g. provincename,cityname")
     fr.add_argument("--rules", choices=("sql", "vector"), default="sql")
@@ -83,6 +84,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
             spark, a["src"], a["dictionary"], a["out"], a["on_malformed"]),
         "dictionary-load": lambda: jobs.dictionary_load(spark, a["dictionary"], a["store_root"], a["batch"], a["base"]),
         "device-tags": lambda: jobs.device_tags(spark, a["src"]).show(truncate=False),
+        "late-events": lambda: jobs.late_events_from_files(spark, a["src"]).show(truncate=False),
         "funnel": lambda: jobs.funnel_report(spark, a["log"], a["by"].split(","), a["out"], a["rules"]),
         "report": lambda: jobs.table_report(spark, a["report"], a["tables_dir"], a["out"]),
     }

@@ -174,3 +174,13 @@ def table_report(spark: SparkSession, report: str, tables_dir: str, out: str) ->
     module = importlib.import_module(f"bidscope.plans.{module_name}")
     build = getattr(module, function_name)
     build(spark, tables_dir).write.mode("overwrite").parquet(out)
+
+
+def late_events_from_files(spark: SparkSession, src: str) -> DataFrame:
+    """Per arrival date (the file's modification time): accepted lines, late and undated ones."""
+    from bidscope.plans.ingest import late_events
+
+    lines = spark.read.text(src).select(
+        F.col("value").alias("line"), F.col("_metadata.file_modification_time").alias("arrived_at")
+    )
+    return late_events(lines)

@@ -103,3 +103,14 @@ def test_generic_funnel_and_report_jobs(spark, sf0001, scratch):
     assert bag(spark.read.parquet(f"{scratch}/isp").collect()) == bag(duck(sf0001).sql(funnels.ISP_FUNNEL_SQL).fetchall())
     with pytest.raises(ValueError):
         main(["report", "isp_funnel", sf0001, f"{scratch}/bad"], spark)
+
+
+def test_late_events_from_file_times(spark, sf0001, raw):
+    from bidscope.plans.jobs import late_events_from_files
+
+    src, _, _ = raw
+    rows = late_events_from_files(spark, src).collect()
+    accepted = parse_log_lines(read_log_text(spark, sf0001)).count()
+    assert sum(r.lines for r in rows) == accepted
+    # The files were written now, after every event day of the tables.
+    assert sum(r.late_lines for r in rows) + sum(r.undated_lines for r in rows) == accepted
