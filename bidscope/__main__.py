@@ -60,6 +60,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one job from command-line arguments; returns the exit status."""
     args = _parser().parse_args(argv)
     spark = spark or SparkSession.builder.appName(f"bidscope-{args.job}").getOrCreate()
     a = vars(args)

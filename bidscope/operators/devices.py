@@ -30,6 +30,7 @@ def device_id_resolve(log: DataFrame, keep: tuple[str, ...] = ("sessionid",)) ->
 
 
 def with_device_id(log: DataFrame) -> DataFrame:
+    """Events with a device id, the id added as ``device_id``."""
     return log.withColumn("device_id", device_id()).where(F.col("device_id").isNotNull())
 
 

@@ -60,6 +60,7 @@ def geo_funnel_vector(log: DataFrame) -> DataFrame:
 
 
 def province_funnel(log: DataFrame) -> DataFrame:
+    """Eleven funnel metrics per province."""
     return funnel(log, ["provincename"])
 
 

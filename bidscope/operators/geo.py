@@ -60,6 +60,7 @@ def geo_mode_count(lines: DataFrame) -> DataFrame:
 
 
 def distinct_provinces(log: DataFrame) -> DataFrame:
+    """The provinces present, '' and NULL included."""
     return log.select("provincename").distinct()
 
 
@@ -79,6 +80,7 @@ def report_preview(df: DataFrame, order_by: list[Column], n: int = 50) -> DataFr
 
 
 def city_rank_preview(log: DataFrame, n: int = 50) -> DataFrame:
+    """The first ``n`` numbered cities, by province (NULL first) and rank."""
     ranked = city_rank_in_province(log)
     return report_preview(
         ranked, [F.col("provincename").asc_nulls_first(), F.col("city_rank"), F.col("cityname")], n

@@ -68,6 +68,7 @@ def app_name_log_first(log: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 
 def replace_placeholder_name(appname: Column, dict_name: Column) -> Column:
+    """The dictionary name where the logged name is '', NULL or the placeholder."""
     return F.when(F.coalesce(appname, F.lit("")).isin("", PLACEHOLDER_NAME), dict_name).otherwise(appname)
 
 

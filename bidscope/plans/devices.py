@@ -11,18 +11,22 @@ from bidscope.sources.tables import read_log, read_log_text
 
 
 def device_id_resolve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each event with its device id and the column the id came from."""
     return ops.device_id_resolve(read_log(spark, tables_dir))
 
 
 def slot_tags_per_event(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each event with its slot type tag and slot name tag."""
     return ops.slot_tags(read_log(spark, tables_dir))
 
 
 def device_slot_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events per device and slot type tag."""
     return ops.device_slot_type_counts(read_log(spark, tables_dir))
 
 
 def device_slot_name_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events per device and slot name tag."""
     return ops.device_slot_name_counts(read_log(spark, tables_dir))
 
 
@@ -32,26 +36,32 @@ def device_tag_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def devices_by_province(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct devices and events per province."""
     return ops.devices_by_province(read_log(spark, tables_dir))
 
 
 def device_daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events, impressions and clicks per device and event day."""
     return ops.device_daily_activity(read_log(spark, tables_dir))
 
 
 def device_app_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct devices and events per app id."""
     return ops.device_app_reach(read_log(spark, tables_dir))
 
 
 def approx_devices_by_province(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct devices per province."""
     return ops.approx_devices_by_province(read_log(spark, tables_dir))
 
 
 def device_identity_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Device ids linked by co-occurrence into identity groups."""
     return ops.device_identity_components(read_log(spark, tables_dir))
 
 
 def device_tag_profile_unified(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Slot tag counts per identity group."""
     return ops.device_tag_profile_unified(read_log(spark, tables_dir))
 
 

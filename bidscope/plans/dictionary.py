@@ -21,14 +21,17 @@ def app_dict_parse(spark: SparkSession, tables_dir: str, on_malformed: str = "dr
 
 
 def app_dict_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Suspect dictionary lines with the first reason that holds."""
     return ops.app_dict_validate(read_dict_lines(spark, tables_dir))
 
 
 def app_dict_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One current name per app id, the last well-formed line winning."""
     return ops.app_dict_latest(app_dict_parse(spark, tables_dir, "drop"))
 
 
 def app_dict_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """App ids whose dictionary lines disagree on the name."""
     return ops.app_dict_conflicts(app_dict_parse(spark, tables_dir, "drop"))
 
 

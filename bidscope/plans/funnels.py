@@ -20,34 +20,42 @@ def geo_funnel_vector(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def province_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Eleven funnel metrics per province."""
     return ops.province_funnel(read_log(spark, tables_dir))
 
 
 def geo_funnel_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Eleven funnel metrics per event day, province and city."""
     return ops.geo_funnel_daily(read_log(spark, tables_dir))
 
 
 def hourly_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Eleven funnel metrics per UTC event hour."""
     return ops.hourly_funnel(read_log(spark, tables_dir))
 
 
 def geo_funnel_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """City rows, province subtotals and a grand total of the funnel."""
     return ops.geo_funnel_rollup(read_log(spark, tables_dir))
 
 
 def funnel_rates_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Click rate and win rate per province and city."""
     return ops.funnel_rates(read_log(spark, tables_dir))
 
 
 def funnel_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The event count and eleven funnel metrics over the whole log."""
     return ops.funnel_totals(read_log(spark, tables_dir))
 
 
 def funnel_flags_per_event(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each event with its nine flags and amounts under the reporting rules."""
     return ops.funnel_flags(read_log(spark, tables_dir), "sql")
 
 
 def funnel_flags_per_event_vector(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each event with its nine flags and amounts under the older helper rules."""
     return ops.funnel_flags(read_log(spark, tables_dir), "vector")
 
 
@@ -81,6 +89,7 @@ def spend_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def media_funnel_by_province(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Eleven funnel metrics per province and app id."""
     return ops.funnel(read_log(spark, tables_dir), ["provincename", "appid"])
 
 
@@ -115,10 +124,12 @@ def channel_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ad_order_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Eleven funnel metrics per ad order (events with an order only)."""
     return ops.ad_order_funnel(read_log(spark, tables_dir))
 
 
 def advertiser_daily_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Won bids, spend and cost per advertiser and event day."""
     return ops.advertiser_daily_spend(read_log(spark, tables_dir))
 
 
@@ -212,10 +223,12 @@ SPEND_COST_SQL = f"SELECT sessionid, spend, cost FROM ({_FLAGS_SQL})"
 
 
 def session_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessions per province and how many reached an impression and a click."""
     return ops.session_conversion(read_log(spark, tables_dir))
 
 
 def bid_pricing_by_slot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bid and win prices per ad-slot type."""
     return ops.bid_pricing_by_slot(read_log(spark, tables_dir))
 
 

@@ -20,30 +20,37 @@ from bidscope.sources.tables import read_log, read_log_text
 
 
 def geo_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events per province and city."""
     return ops.geo_count(read_log(spark, tables_dir))
 
 
 def distinct_provinces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The provinces present in the log."""
     return ops.distinct_provinces(read_log(spark, tables_dir))
 
 
 def city_rank_in_province(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct cities numbered within each province by name, descending."""
     return ops.city_rank_in_province(read_log(spark, tables_dir))
 
 
 def city_rank_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first 50 rows of the city numbering."""
     return ops.city_rank_preview(read_log(spark, tables_dir), 50)
 
 
 def geo_count_sorted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Province and city pairs with their position by count."""
     return ops.geo_count_sorted(read_log(spark, tables_dir))
 
 
 def top_cities_per_province(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five busiest cities of each province."""
     return ops.top_cities_per_province(read_log(spark, tables_dir), 5)
 
 
 def geo_mode_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw lines per province, city and raw mode text, largest first."""
     return ops.geo_mode_count(read_log_text(spark, tables_dir))
 
 

@@ -95,6 +95,7 @@ def parse_audit(lines: DataFrame) -> DataFrame:
 
 
 def log_parse_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Empty and unparsable fields per numeric column among accepted raw lines."""
     return parse_audit(read_log_text(spark, tables_dir))
 
 
@@ -115,6 +116,7 @@ def late_events(lines: DataFrame) -> DataFrame:
 
 
 def late_event_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines arriving after their event day, per arrival date."""
     return late_events(read_log_text(spark, tables_dir))
 
 

@@ -49,6 +49,7 @@ def app_name_dict_first(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def app_name_fill_per_event(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Identified events with names filled from the dictionary (last line wins)."""
     log = ops.filter_identified_app(read_log(spark, tables_dir).select("sessionid", "appid", "appname"))
     return ops.app_name_broadcast_fill(log, _initial_latest(spark, tables_dir)).select(
         "sessionid", "appid", "appname", "app_name"
@@ -56,6 +57,7 @@ def app_name_fill_per_event(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def app_name_store_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Identified events with names filled from the app-name store."""
     log = ops.filter_identified_app(read_log(spark, tables_dir).select("sessionid", "appid", "appname"))
     return ops.app_name_store_lookup(log, read_name_store(spark, tables_dir)).select(
         "sessionid", "appid", "appname", "app_name"
@@ -63,6 +65,7 @@ def app_name_store_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def app_name_replace_placeholder(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events with empty, missing or placeholder names replaced from the dictionary."""
     log = read_log(spark, tables_dir).select("sessionid", "appid", "appname")
     return ops.app_name_replace_placeholder(log, _initial_dictionary(spark, tables_dir)).select(
         "sessionid", "appid", "appname", "app_name"
@@ -110,10 +113,12 @@ def media_funnel_csv_export(spark: SparkSession, tables_dir: str, out_dir: str |
 
 
 def media_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Request counts per app name (dictionary fill) from the raw lines."""
     return ops.media_requests(_text_log(spark, tables_dir), _initial_latest(spark, tables_dir))
 
 
 def media_requests_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Request counts per app name (store fill) from the raw lines."""
     return ops.media_requests_store(_text_log(spark, tables_dir), read_name_store(spark, tables_dir))
 
 
@@ -145,6 +150,7 @@ def media_requests_store_report(spark: SparkSession, tables_dir: str, out_dir: s
 
 
 def app_dictionary_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events per app id and whether the dictionary and the store know it."""
     dict_ids = app_dict_parse(read_dict_lines(spark, tables_dir), on_malformed="drop")
     return ops.app_dictionary_coverage(
         read_log(spark, tables_dir).select("appid"), dict_ids, read_name_store(spark, tables_dir)

@@ -13,26 +13,32 @@ from bidscope.sources.tables import read_dict_lines, read_log
 
 
 def log_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows delivered more than once, with their copy counts."""
     return ops.log_duplicates(read_log(spark, tables_dir))
 
 
 def top_apps_per_province(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten app ids with the most effective impressions per province."""
     return ops.top_apps_per_province(read_log(spark, tables_dir), 10)
 
 
 def approx_top_apps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """App ids holding at least one percent of effective impressions."""
     return ops.heavy_hitter_apps(read_log(spark, tables_dir), 0.01)
 
 
 def approx_bid_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median, 90th and 99th percentile bid price per province."""
     return ops.approx_bid_price_quantiles(read_log(spark, tables_dir))
 
 
 def win_probability_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Win probabilities for held-out bids from a model trained on the others."""
     return models.win_probability(read_log(spark, tables_dir))
 
 
 def click_probability_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Click probabilities for held-out impressions from a model trained on the others."""
     return models.click_probability(read_log(spark, tables_dir))
 
 

@@ -125,6 +125,7 @@ def numeric_columns() -> list[tuple[int, str, str]]:
 
 
 def position_of(name: str) -> int:
+    """The field position of a log column."""
     for i, (n, _) in enumerate(LOG_COLUMNS):
         if n == name:
             return i

@@ -26,10 +26,12 @@ def well_formed(line: Column) -> Column:
 
 
 def dict_appid(line: Column) -> Column:
+    """Part 0 of a dictionary line."""
     return F.get(_parts(line), 0)
 
 
 def dict_appname(line: Column) -> Column:
+    """Part 1 of a dictionary line."""
     return F.get(_parts(line), 1)
 
 

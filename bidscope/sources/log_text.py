@@ -44,6 +44,7 @@ def log_width_filter(records: DataFrame) -> DataFrame:
 
 
 def typed_field(position: int, kind: str) -> Column:
+    """Field ``position`` of the split record, parsed as ``kind``."""
     text = F.get(F.col(FIELDS), position)
     if kind == "int":
         return lenient_int(text)

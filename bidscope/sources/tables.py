@@ -17,10 +17,12 @@ APP_NAME_STORE = "app_name_store"
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """The Parquet path of a table in a table folder."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Read one table of a table folder."""
     return spark.read.parquet(table_path(tables_dir, name))
 
 
