@@ -56,6 +56,12 @@ def _parser() -> argparse.ArgumentParser:
     fr.add_argument("--by", required=True, help="comma-separated grouping columns, e.g. provincename,cityname")
     fr.add_argument("--rules", choices=("sql", "vector"), default="sql")
     job("report", "run a table-folder report (e.g. funnels.isp_funnel) into Parquet", "report", "tables_dir", "out")
+    st = job("stream", "keep a report up to date from arriving log files", "report", "landing", "result", "checkpoint")
+    st.add_argument("--dictionary", default=None, help="dictionary text files (media-funnel)")
+    st.add_argument("--every", default=None, help="keep running with this trigger interval, e.g. '1 minute'")
+    st.add_argument("--lateness", default="2 hours", help="how long an hour stays open (hourly-funnel)")
+    st.add_argument("--max-files-per-trigger", type=int, default=None)
+    job("compact", "snapshot a streaming report's result folder", "report", "result")
     return p
 
 
@@ -88,8 +94,14 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         "late-events": lambda: jobs.late_events_from_files(spark, a["src"]).show(truncate=False),
         "funnel": lambda: jobs.funnel_report(spark, a["log"], a["by"].split(","), a["out"], a["rules"]),
         "report": lambda: jobs.table_report(spark, a["report"], a["tables_dir"], a["out"]),
+        "stream": lambda: jobs.stream_report(
+            spark, a["report"], a["landing"], a["result"], a["checkpoint"], a["dictionary"], a["every"],
+            a["lateness"], a["max_files_per_trigger"]),
+        "compact": lambda: print(jobs.compact_stream_result(spark, a["report"], a["result"])),
     }
-    run[args.job]()
+    outcome = run[args.job]()
+    if args.job == "stream" and a["every"]:
+        outcome.awaitTermination()
     return 0
 
 

@@ -184,3 +184,50 @@ def late_events_from_files(spark: SparkSession, src: str) -> DataFrame:
         F.col("value").alias("line"), F.col("_metadata.file_modification_time").alias("arrived_at")
     )
     return late_events(lines)
+
+
+# Streaming reports by name: (builder of the report from a line stream, result keys, output mode).
+STREAM_KEYS = {
+    "geo-funnel": (["provincename", "cityname"], "update"),
+    "media-funnel": (["appid", "app_name"], "update"),
+    "device-tags": (["device_id", "tag"], "update"),
+    "hourly-funnel": (None, "append"),
+}
+
+
+def stream_report(
+    spark: SparkSession, report: str, landing: str, result: str, checkpoint: str,
+    dictionary: str | None = None, every: str | None = None, lateness: str = "2 hours",
+    max_files_per_trigger: int | None = None,
+):
+    """Run a streaming report over log files arriving under ``landing``.
+
+    ``report`` is one of ``geo-funnel``, ``media-funnel`` (needs ``dictionary``
+    text files), ``device-tags`` or ``hourly-funnel`` (closes each hour after
+    ``lateness``).  Runs once over what has arrived unless ``every`` is given.
+    """
+    from bidscope.streaming import log_stream
+
+    if report not in STREAM_KEYS:
+        raise ValueError(f"unknown streaming report {report!r}; choose from {sorted(STREAM_KEYS)}")
+    lines = log_stream.line_stream(spark, landing, max_files_per_trigger)
+    if report == "geo-funnel":
+        built = log_stream.geo_funnel_stream(lines)
+    elif report == "media-funnel":
+        if not dictionary:
+            raise ValueError("the media funnel needs the dictionary text files")
+        built = log_stream.media_funnel_stream(lines, app_dict_latest(dictionary_text(spark, dictionary, "drop")))
+    elif report == "device-tags":
+        built = log_stream.device_tag_stream(lines)
+    else:
+        built = log_stream.hourly_funnel_watermark_stream(lines, lateness)
+    _, mode = STREAM_KEYS[report]
+    return log_stream.run_stream(built, result, checkpoint, mode, every)
+
+
+def compact_stream_result(spark: SparkSession, report: str, result: str) -> str:
+    """Snapshot a streaming report's result folder so reads start from the snapshot."""
+    from bidscope.streaming import log_stream
+
+    keys, _ = STREAM_KEYS[report]
+    return log_stream.compact_result(spark, result, keys)

@@ -114,3 +114,21 @@ def test_late_events_from_file_times(spark, sf0001, raw):
     assert sum(r.lines for r in rows) == accepted
     # The files were written now, after every event day of the tables.
     assert sum(r.late_lines for r in rows) + sum(r.undated_lines for r in rows) == accepted
+
+
+def test_stream_job_runs_once_and_compacts(spark, sf0001, raw):
+    src, dict_dir, scratch = raw
+    result, ckpt = f"{scratch}/stream_result", f"{scratch}/stream_ckpt"
+    main(["stream", "media-funnel", src, result, ckpt, "--dictionary", dict_dir], spark)
+    main(["compact", "media-funnel", result], spark)
+    from bidscope.streaming.log_stream import read_result
+
+    from bidscope.operators.media import media_funnel
+    from bidscope.sources.app_dict import app_dict_latest, dictionary_batch
+
+    got = read_result(spark, result, ["appid", "app_name"])
+    latest = app_dict_latest(dictionary_batch(read_dict_lines(spark, sf0001), 0))
+    want = media_funnel(parse_log_lines(read_log_text(spark, sf0001)), latest)
+    assert bag(got.collect()) == bag(want.collect())
+    with pytest.raises(ValueError):
+        main(["stream", "media-funnel", src, f"{scratch}/r2", f"{scratch}/c2"], spark)
