@@ -1,8 +1,9 @@
 """Geography reports and exports over a table folder.
 
 Export jobs write their files into ``out_dir`` (by default a fresh folder under
-the session's shared folder) and return what they wrote, read back, so a
-caller sees the exported content.
+the session's shared folder) and return the exported report: read back from
+the files where the format keeps every value intact, otherwise the
+checkpointed rows that were written.
 """
 
 from __future__ import annotations
@@ -97,17 +98,13 @@ def geo_funnel_jdbc_export(spark: SparkSession, tables_dir: str, table: str = "g
     return report
 
 
-def _read_lines(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.text(path)
-
-
 def geo_count_text_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Raw lines per province and city, written as ``province<TAB>city<TAB>n`` lines."""
     out_dir = out_dir or fresh_dir(spark, "geo_count_text")
     counts = ops.geo_count_from_text(read_log_text(spark, tables_dir))
     files.sink_text(counts.select(files.tab_line(F.col("provincename"), F.col("cityname"), F.col("n"))), out_dir)
     parts = F.split(F.col("value"), "\t", -1)
-    return _read_lines(spark, out_dir).select(
+    return spark.read.text(out_dir).select(
         F.get(parts, 0).alias("provincename"),
         F.get(parts, 1).alias("cityname"),
         F.get(parts, 2).cast("bigint").alias("n"),
@@ -126,7 +123,7 @@ def geo_mode_count_text_report(spark: SparkSession, tables_dir: str, out_dir: st
     files.sink_text(counts.select(files.nested_pair_line(F.col("provincename"), F.col("cityname"), F.col("n"))),
                     out_dir)
     v = F.col("value")
-    return _read_lines(spark, out_dir).select(
+    return spark.read.text(out_dir).select(
         F.regexp_extract(v, _NESTED_PAIR, 1).alias("provincename"),
         F.regexp_extract(v, _NESTED_PAIR, 2).alias("cityname"),
         F.regexp_extract(v, _NESTED_PAIR, 3).cast("bigint").alias("n"),
