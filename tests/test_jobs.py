@@ -132,3 +132,24 @@ def test_stream_job_runs_once_and_compacts(spark, sf0001, raw):
     assert bag(got.collect()) == bag(want.collect())
     with pytest.raises(ValueError):
         main(["stream", "media-funnel", src, f"{scratch}/r2", f"{scratch}/c2"], spark)
+
+
+def test_remaining_jobs_write_their_layouts(spark, sf0001, raw, capsys):
+    src, dict_dir, scratch = raw
+    main(["geo-mode-count-text", src, f"{scratch}/modes"], spark)
+    lines = [r.value for r in spark.read.text(f"{scratch}/modes").collect()]
+    assert lines and all(line.startswith("((") and line.endswith(")") for line in lines)
+    for args in (["app-name-log-first-csv", src, dict_dir, f"{scratch}/lf"],
+                 ["app-name-dict-first-csv", src, dict_dir, f"{scratch}/df"]):
+        main(args + ["--on-malformed", "drop"], spark)
+        out = args[-1]
+        assert len([f for f in os.listdir(out) if f.startswith("part-")]) == 1
+    want = duck(sf0001).sql(media.APP_NAME_LOG_FIRST_EXPORT_SQL).fetchall()
+    got = read_csv(spark, f"{scratch}/lf", media._NAME_ID_SCHEMA)
+    assert bag(got.collect()) == bag(want)
+    log = f"{sf0001}/bid_log.parquet"
+    main(["city-rank-preview", log], spark)
+    main(["geo-funnel-vector", log], spark)
+    main(["device-tags", src], spark)
+    printed = capsys.readouterr().out
+    assert "city_rank" in printed and "raw_requests" in printed and "type_tags" in printed
