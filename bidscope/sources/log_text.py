@@ -109,5 +109,5 @@ def rejected_lines(lines: DataFrame, line_col: str = "line", keep: Sequence[str]
     return lines.where(n_fields < LOG_WIDTH).select(
         *[F.col(c) for c in keep],
         n_fields.cast("int").alias("n_fields"),
-        F.when(F.col(line_col).rlike(r"\A\s*\z"), F.lit("blank")).otherwise(F.lit("short")).alias("reason"),
+        F.when(F.col(line_col).rlike(r"(?U)\A\s*\z"), F.lit("blank")).otherwise(F.lit("short")).alias("reason"),
     )

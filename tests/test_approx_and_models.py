@@ -18,20 +18,25 @@ def log(spark, sf001):
     return read_log(spark, sf001)
 
 
-def test_device_estimates_within_five_percent(log):
-    exact = {r.provincename: r.n for r in log.where(device_id().isNotNull())
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def any_log(spark, data_root, request):
+    return read_log(spark, f"{data_root}/{request.param}")
+
+
+def test_device_estimates_within_five_percent(any_log):
+    exact = {r.provincename: r.n for r in any_log.where(device_id().isNotNull())
              .groupBy("provincename").agg(F.count_distinct(device_id()).alias("n")).collect()}
-    est = {r.provincename: r.est_devices for r in devices.approx_devices_by_province(log).collect()}
+    est = {r.provincename: r.est_devices for r in devices.approx_devices_by_province(any_log).collect()}
     assert est.keys() == exact.keys()
     assert all(abs(est[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
 
 
-def test_quantiles_fall_within_rank_tolerance(log):
-    bids = log.where("requestmode = 1 AND isbid = 1 AND bidprice IS NOT NULL AND NOT isnan(bidprice)")
+def test_quantiles_fall_within_rank_tolerance(any_log):
+    bids = any_log.where("requestmode = 1 AND isbid = 1 AND bidprice IS NOT NULL AND NOT isnan(bidprice)")
     prices = {}
     for r in bids.select("provincename", "bidprice").collect():
         prices.setdefault(r.provincename, []).append(r.bidprice)
-    for r in quality.approx_bid_price_quantiles(log).collect():
+    for r in quality.approx_bid_price_quantiles(any_log).collect():
         values = sorted(prices[r.provincename])
         n = len(values)
         assert r.n_bids == n
@@ -41,11 +46,11 @@ def test_quantiles_fall_within_rank_tolerance(log):
             assert any(abs(rank - target) <= 0.01 * n for rank in ranks), (r.provincename, q)
 
 
-def test_heavy_hitters_hold_every_app_above_one_percent(log):
-    imps = log.where("requestmode = 2 AND iseffective = 1")
+def test_heavy_hitters_hold_every_app_above_one_percent(any_log):
+    imps = any_log.where("requestmode = 2 AND iseffective = 1")
     total = imps.count()
     exact = {r.appid: r.n for r in imps.groupBy("appid").agg(F.count(F.lit(1)).alias("n")).collect()}
-    got = {r.appid: r.est_impressions for r in quality.heavy_hitter_apps(log, 0.01).collect()}
+    got = {r.appid: r.est_impressions for r in quality.heavy_hitter_apps(any_log, 0.01).collect()}
     must = {a for a, n in exact.items() if a not in (None, "") and n >= 0.01 * total}
     may = {a for a, n in exact.items() if a not in (None, "") and n >= 0.005 * total}
     assert must <= set(got) <= may
