@@ -137,13 +137,19 @@ def approx_devices_by_province(log: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def _edges_and_nodes(log: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Link the ids of each event as a star from its smallest id; list every id."""
+    """Link the ids of each event as a star from its smallest id; list every id.
+
+    The distinct (root, id) pairs are computed and checkpointed once, so the
+    log is scanned a single time for both the edges and the id list.
+    """
     ids = log.select(identity_nodes().alias("ids")).where(F.size("ids") > 0)
-    rooted = ids.select(F.array_min("ids").alias("root"), F.explode("ids").alias("node"))
-    nodes = rooted.select("node").distinct()
-    edges = rooted.where(F.col("node") != F.col("root")).select(
-        F.col("root").alias("src"), F.col("node").alias("dst")
-    ).distinct()
+    pairs = (
+        ids.select(F.array_min("ids").alias("root"), F.explode("ids").alias("node"))
+        .distinct()
+        .checkpoint(eager=True)
+    )
+    nodes = pairs.select("node").distinct()
+    edges = pairs.where(F.col("node") != F.col("root")).select(F.col("root").alias("src"), F.col("node").alias("dst"))
     return edges, nodes
 
 
