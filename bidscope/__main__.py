@@ -61,6 +61,7 @@ def _parser() -> argparse.ArgumentParser:
     st.add_argument("--every", default=None, help="keep running with this trigger interval, e.g. '1 minute'")
     st.add_argument("--lateness", default="2 hours", help="how long an hour stays open (hourly-funnel)")
     st.add_argument("--max-files-per-trigger", type=int, default=None)
+    st.add_argument("--state-partitions", type=int, default=None, help="partitions of the aggregation state")
     job("compact", "snapshot a streaming report's result folder", "report", "result")
     return p
 
@@ -96,7 +97,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         "report": lambda: jobs.table_report(spark, a["report"], a["tables_dir"], a["out"]),
         "stream": lambda: jobs.stream_report(
             spark, a["report"], a["landing"], a["result"], a["checkpoint"], a["dictionary"], a["every"],
-            a["lateness"], a["max_files_per_trigger"]),
+            a["lateness"], a["max_files_per_trigger"], a["state_partitions"]),
         "compact": lambda: print(jobs.compact_stream_result(spark, a["report"], a["result"])),
     }
     outcome = run[args.job]()

@@ -198,7 +198,7 @@ STREAM_KEYS = {
 def stream_report(
     spark: SparkSession, report: str, landing: str, result: str, checkpoint: str,
     dictionary: str | None = None, every: str | None = None, lateness: str = "2 hours",
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = None, state_partitions: int | None = None,
 ):
     """Run a streaming report over log files arriving under ``landing``.
 
@@ -222,7 +222,7 @@ def stream_report(
     else:
         built = log_stream.hourly_funnel_watermark_stream(lines, lateness)
     _, mode = STREAM_KEYS[report]
-    return log_stream.run_stream(built, result, checkpoint, mode, every)
+    return log_stream.run_stream(built, result, checkpoint, mode, every, state_partitions)
 
 
 def compact_stream_result(spark: SparkSession, report: str, result: str) -> str:
