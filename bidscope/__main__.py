@@ -63,6 +63,8 @@ def _parser() -> argparse.ArgumentParser:
     st.add_argument("--max-files-per-trigger", type=int, default=None)
     st.add_argument("--state-partitions", type=int, default=None, help="partitions of the aggregation state")
     job("compact", "snapshot a streaming report's result folder", "report", "result")
+    ing = job("ingest-stream", "keep typing arriving raw files into day folders", "landing", "dst", "checkpoint")
+    ing.add_argument("--every", default=None, help="keep running with this trigger interval")
     return p
 
 
@@ -99,6 +101,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
             spark, a["report"], a["landing"], a["result"], a["checkpoint"], a["dictionary"], a["every"],
             a["lateness"], a["max_files_per_trigger"], a["state_partitions"]),
         "compact": lambda: print(jobs.compact_stream_result(spark, a["report"], a["result"])),
+        "ingest-stream": lambda: jobs.ingest_stream(spark, a["landing"], a["dst"], a["checkpoint"], a["every"]),
     }
     outcome = run[args.job]()
     if args.job == "stream" and a["every"]:

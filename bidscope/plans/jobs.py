@@ -231,3 +231,12 @@ def compact_stream_result(spark: SparkSession, report: str, result: str) -> str:
 
     keys, _ = STREAM_KEYS[report]
     return log_stream.compact_result(spark, result, keys)
+
+
+def ingest_stream(spark: SparkSession, landing: str, dst: str, checkpoint: str, every: str | None = None) -> None:
+    """Keep ingesting arriving raw log files into day folders, each file exactly once."""
+    from bidscope.streaming import log_stream
+
+    query = log_stream.ingest_stream(spark, landing, dst, checkpoint, every)
+    if every:
+        query.awaitTermination()
