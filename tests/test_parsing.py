@@ -92,3 +92,24 @@ def test_legacy_longitude_name_is_read_as_longitude(spark, scratch, name):
 
     spark.createDataFrame([("x", "1.5")], f"sessionid string, {name} string").write.parquet(f"{scratch}/log")
     assert "longitude" in log_parquet_scan(spark, f"{scratch}/log").columns
+
+
+def test_event_times_do_not_depend_on_the_session_zone(spark):
+    import datetime as dt
+
+    from bidscope.functions.parsing import event_time, utc_date
+
+    df = spark.createDataFrame([("2026-06-01 23:30:00",)], "t string")
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "Asia/Shanghai", "America/Los_Angeles"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            r = df.select(
+                event_day(F.col("t")).alias("d"),
+                F.unix_seconds(event_hour(F.col("t"))).alias("h"),
+                utc_date(event_time(F.col("t"))).alias("u"),
+            ).first()
+            assert str(r.d) == "2026-06-01" and str(r.u) == "2026-06-01", zone
+            assert r.h == int(dt.datetime(2026, 6, 1, 23, tzinfo=dt.timezone.utc).timestamp()), zone
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
