@@ -149,7 +149,8 @@ def _edges_and_nodes(log: DataFrame) -> tuple[DataFrame, DataFrame]:
         .checkpoint(eager=True)
     )
     nodes = pairs.select("node").distinct()
-    edges = pairs.where(F.col("node") != F.col("root")).select(F.col("root").alias("src"), F.col("node").alias("dst"))
+    # Already distinct and oriented larger -> smaller, as the rounds expect.
+    edges = pairs.where(F.col("node") != F.col("root")).select(F.col("node").alias("src"), F.col("root").alias("dst"))
     return edges, nodes
 
 
@@ -196,16 +197,19 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return centres.join(leaves, "node", "left_semi").limit(1).count() == 0
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(
+    edges: DataFrame, nodes: DataFrame, max_rounds: int = 64, normalized: bool = False
+) -> DataFrame:
     """``(node, component)``: the smallest node of each connected component.
 
     Alternates large-star and small-star rounds (Kiveris et al., 2014) until the
     edges form a forest of stars, each centred on its component's smallest
     node.  Each round is a few shuffles and is checkpointed to the shared
     folder, so lineage stays short and a lost executor costs one round.  Only
-    two existence checks per round reach the driver.
+    two existence checks per round reach the driver.  Pass ``normalized=True``
+    when the edges are already distinct with ``src > dst`` (and stored).
     """
-    current = _normalized(edges).checkpoint(eager=True)
+    current = edges if normalized else _normalized(edges).checkpoint(eager=True)
     rounds = 0
     while not _is_star_forest(current):
         if rounds == max_rounds:
@@ -221,7 +225,7 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 6
 def device_identity_components(log: DataFrame) -> DataFrame:
     """Each usable device id with its identity group (smallest ``kind:value``) and group size."""
     edges, nodes = _edges_and_nodes(log)
-    comp = connected_components(edges, nodes)
+    comp = connected_components(edges, nodes, normalized=True)
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     kind = F.substring_index(F.col("node"), ":", 1)
     return comp.join(sizes, "component").select(
@@ -235,7 +239,7 @@ def device_identity_components(log: DataFrame) -> DataFrame:
 def device_tag_profile_unified(log: DataFrame) -> DataFrame:
     """Tag counts per identity group over both tag families; events without a usable id dropped."""
     edges, nodes = _edges_and_nodes(log)
-    comp = connected_components(edges, nodes)
+    comp = connected_components(edges, nodes, normalized=True)
     events = log.select(
         F.array_min(identity_nodes()).alias("node"), "adspacetype", "adspacetypename"
     ).where(F.col("node").isNotNull())
