@@ -137,23 +137,10 @@ def province_sorted(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def province_sorted_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """One folder per province whose lines ``(province,(city,n))`` run by count descending.
-
-    Rows are hash-partitioned by province and sorted within each partition by
-    position, so every province folder is written in order by one writer.
-    The report holds one row per city, so even a hot province is small here.
-    """
+    """One folder per province whose lines ``(province,(city,n))`` run by count descending;
+    returns the positions parsed back from the written lines."""
     out_dir = out_dir or fresh_dir(spark, "province_sorted")
-    ranked = province_sorted(spark, tables_dir)
-    lines = (
-        ranked.repartition("provincename")
-        .sortWithinPartitions("provincename", "position")
-        .select(
-            F.col("provincename").alias("province"),
-            files.province_first_line(F.col("provincename"), F.col("cityname"), F.col("n")).alias("value"),
-        )
-    )
-    lines.write.mode("overwrite").partitionBy("province").text(out_dir)
+    files.sink_province_files(province_sorted(spark, tables_dir), out_dir)
     v = F.col("value")
     back = spark.read.schema(T.StructType([T.StructField("value", T.StringType())])).text(out_dir)
     counts = back.select(

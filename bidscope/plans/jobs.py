@@ -74,17 +74,7 @@ def geo_mode_count_text(spark: SparkSession, src: str, out: str) -> None:
 def province_export(spark: SparkSession, src: str, out: str) -> None:
     """One folder per province with ``(province,(city,n))`` lines, largest count first."""
     ranked = geo.province_city_positions(geo.geo_count_from_text(_raw_lines(spark, src)))
-    (
-        ranked.repartition("provincename")
-        .sortWithinPartitions("provincename", "position")
-        .select(
-            F.col("provincename").alias("province"),
-            files.province_first_line(F.col("provincename"), F.col("cityname"), F.col("n")).alias("value"),
-        )
-        .write.mode("overwrite")
-        .partitionBy("province")
-        .text(out)
-    )
+    files.sink_province_files(ranked, out)
 
 
 def city_rank_preview(spark: SparkSession, log_path: str, n: int = 50) -> DataFrame:

@@ -68,6 +68,26 @@ def sink_text(lines: DataFrame, path: str, mode: str = "overwrite") -> None:
     lines.write.mode(mode).text(path)
 
 
+def sink_province_files(ranked: DataFrame, path: str) -> None:
+    """One folder per province whose lines ``(province,(city,n))`` follow ``position``.
+
+    Rows are hash-partitioned by province and sorted within each partition, so
+    every province folder is written in order by one writer.  The input holds
+    one row per city, so even a province with most of the traffic is small.
+    """
+    (
+        ranked.repartition("provincename")
+        .sortWithinPartitions("provincename", "position")
+        .select(
+            F.col("provincename").alias("province"),
+            province_first_line(F.col("provincename"), F.col("cityname"), F.col("n")).alias("value"),
+        )
+        .write.mode("overwrite")
+        .partitionBy("province")
+        .text(path)
+    )
+
+
 def sink_overwrite(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Replace the whole earlier output at ``path``, stale partitions included."""
     df.write.mode("overwrite").option("partitionOverwriteMode", "static").format(fmt).save(path)
