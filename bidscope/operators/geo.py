@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bidscope.operators.ordering import global_positions
-from bidscope.sources.log_text import FIELDS, with_fields, log_width_filter
 from bidscope.schema import position_of
+from bidscope.sources.log_text import FIELDS, log_width_filter, with_fields
 
 GEO_KEYS = ("provincename", "cityname")
 
