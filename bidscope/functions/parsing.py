@@ -19,6 +19,9 @@ DOUBLE_PATTERN = (
     r"\A[\x00-\x20]*[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[fFdD]?)[\x00-\x20]*\z"
 )
 
+# The common case, a plain decimal, which needs no trimming or suffix removal.
+PLAIN_DECIMAL_PATTERN = r"\A-?[0-9]+(\.[0-9]+)?\z"
+
 # Event times are text "yyyy-MM-dd HH:mm:ss" in UTC wall time.
 EVENT_TIME_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
@@ -29,9 +32,15 @@ def int_or_null(text: Column) -> Column:
 
 
 def double_or_null(text: Column) -> Column:
-    """The double a field spells, or NULL when it does not spell one."""
+    """The double a field spells, or NULL when it does not spell one.
+
+    Plain decimals are cast directly; only other spellings pay for the full
+    pattern and the removal of white space and type suffixes.
+    """
     bare = F.regexp_replace(text, r"\A[\x00-\x20]+|[fFdD]?[\x00-\x20]*\z", "")
-    return F.when(text.rlike(DOUBLE_PATTERN), bare.try_cast("double"))
+    return F.when(text.rlike(PLAIN_DECIMAL_PATTERN), text.try_cast("double")).when(
+        text.rlike(DOUBLE_PATTERN), bare.try_cast("double")
+    )
 
 
 def lenient_int(text: Column) -> Column:
