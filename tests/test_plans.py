@@ -15,12 +15,22 @@ def test_no_python_udf_in_report_plans(spark, sf0001):
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
+def _formatted(df) -> str:
+    import contextlib
+    import io
+
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain("formatted")
+    return buf.getvalue()
+
+
 def test_geo_funnel_is_one_exchange_with_partial_aggregation(spark, sf0001):
-    df = funnels.geo_funnel(spark, sf0001)
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    optimized = df._jdf.queryExecution().sparkPlan().toString()
-    assert optimized.count("Exchange") <= 1 or plan.count("Exchange hashpartitioning") <= 1
-    assert "partial_count" in optimized
+    import re
+
+    plan = _formatted(funnels.geo_funnel(spark, sf0001))
+    assert len(re.findall(r"^\(\d+\) Exchange", plan, re.M)) == 1
+    assert len(re.findall(r"^\(\d+\) HashAggregate", plan, re.M)) == 2
 
 
 def test_geo_funnel_scan_reads_only_needed_columns(spark, sf0001):
