@@ -162,7 +162,9 @@ def table_report(spark: SparkSession, report: str, tables_dir: str, out: str) ->
     if not module_name or module_name.startswith(".") or function_name.startswith("_"):
         raise ValueError(f"report must be given as module.function, got {report!r}")
     module = importlib.import_module(f"bidscope.plans.{module_name}")
-    build = getattr(module, function_name)
+    build = getattr(module, function_name, None)
+    if not callable(build):
+        raise ValueError(f"no report {report!r} in bidscope.plans")
     build(spark, tables_dir).write.mode("overwrite").parquet(out)
 
 

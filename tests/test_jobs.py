@@ -103,6 +103,8 @@ def test_generic_funnel_and_report_jobs(spark, sf0001, scratch):
     assert bag(spark.read.parquet(f"{scratch}/isp").collect()) == bag(duck(sf0001).sql(funnels.ISP_FUNNEL_SQL).fetchall())
     with pytest.raises(ValueError):
         main(["report", "isp_funnel", sf0001, f"{scratch}/bad"], spark)
+    with pytest.raises(ValueError):
+        main(["report", "funnels.GEO_FUNNEL_SQL", sf0001, f"{scratch}/bad2"], spark)
 
 
 def test_late_events_from_file_times(spark, sf0001, raw):
