@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from bidscope.operators import store
 from bidscope.sources.app_dict import app_dict_latest, app_dict_parse, app_dict_validate
+from bidscope.sources.tables import read_dict_lines
 
 LINES = "seq long, batch int, line string"
 
@@ -67,3 +68,14 @@ def test_replay_resumes_after_the_last_committed_batch(spark, scratch):
     final = store.replay_batches(spark, root, base, parsed, [0, 1, 2])
     assert {(r.appid, r.appname) for r in final.collect()} == {("a", "two"), ("b", "one"), ("c", "two")}
     assert sorted(store.committed_versions(spark, root)) == [0, 1, 2]
+
+
+def test_real_dictionary_fails_on_its_malformed_lines_unless_dropped(spark, data_root):
+    from bidscope.plans import dictionary
+
+    tables = f"{data_root}/sf0.1"
+    with pytest.raises(Exception, match="malformed"):
+        dictionary.app_dict_parse(spark, tables, "fail").collect()
+    lines = read_dict_lines(spark, tables)
+    well_formed = lines.where(F.instr("line", ":") > 0).count()
+    assert dictionary.app_dict_parse(spark, tables, "drop").count() == well_formed < lines.count()

@@ -66,3 +66,13 @@ def test_filters_reach_the_parquet_scan(spark, sf0001):
     assert "PushedFilters: [Not(EqualTo(adorderid,0))" in scan or "Not(EqualTo(adorderid,0))" in scan
     top = quality.top_apps_per_province(spark, sf0001)._jdf.queryExecution().sparkPlan().toString()
     assert "EqualTo(requestmode,2)" in top and "EqualTo(iseffective,1)" in top
+
+
+def test_spreading_adds_no_shuffle_to_a_scan_with_enough_splits(spark):
+    from bidscope.sources.tables import spread
+
+    cores = spark.sparkContext.defaultParallelism
+    wide = spark.range(0, 1000, numPartitions=cores * 2)
+    assert spread(wide) is wide
+    narrow = spark.range(0, 1000, numPartitions=1)
+    assert spread(narrow).rdd.getNumPartitions() == cores
