@@ -27,6 +27,7 @@ def test_device_id_is_first_nonempty_verbatim(spark):
 
 
 def test_tags_and_counts(spark):
+    # Devices and slots made up for the test.
     rows = [("s", "D", "", "", "", "", 1, "banner")] * 3 + [
         ("t", "E", "", "", "", "", 1, "banner"), ("t", "E", "", "", "", "", 12, "splash"),
         ("u", "F", "", "", "", "", 100, "x"), ("u", "F", "", "", "", "", 100, "x"),
@@ -95,6 +96,7 @@ def test_identity_components_match_union_find(spark):
 
 
 def test_unified_profile_counts_each_event_once_per_family(spark):
+    # Ids made up for the test; the last row carries only a placeholder MAC address.
     rows = [("a", "I1", "M1", "", "", "", 1, "banner"), ("b", "", "M1", "", "", "", 2, "feed"),
             ("c", "", "", "", "", "02:00:00:00:00:00", 1, "banner")]
     got = sorted((r.component_id, r.tag, r.n) for r in devices.device_tag_profile_unified(_log(spark, rows)).collect())
