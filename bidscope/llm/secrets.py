@@ -19,7 +19,7 @@ from bidscope.llm.columns import let, words
 
 SHORTEST = 16
 TRAINING_ROWS = 20_000
-CONTEXT_FEATURES = 256
+CONTEXT_FEATURES = 1024
 
 # Common words in identifiers, addresses and file names, longest first.
 DICTIONARY = (
