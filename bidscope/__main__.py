@@ -44,12 +44,16 @@ def _parser() -> argparse.ArgumentParser:
         job("media-funnel-csv", "the per-app funnel with repaired names, one CSV", "src", "dictionary", "out"),
         job("app-name-dict-first-csv", "event app names, dictionary name first, one CSV", "src", "dictionary", "out"),
     ]
+    load = job("dictionary-load", "load a dictionary batch into the app-name store", "dictionary", "store_root")
+    load.add_argument("--batch", type=int, default=None, help="number of this load; the next free one if not given")
+    ask = job("sql", "answer SQL over the views log and apn (app dictionary), as Parquet", "log", "dictionary", "sql", "out")
+    with_dict += [load, ask]
+    load.add_argument("--base", default=None, help="store to start from when the root is empty")
     for sp in with_dict:
+        if sp.prog.endswith("-csv"):
+            sp.add_argument("--files", type=int, default=1, help="number of files to write in parallel")
         sp.add_argument("--on-malformed", choices=("fail", "drop"), default="fail",
                         help="a dictionary line without a colon fails the job, or is dropped")
-    load = job("dictionary-load", "load a dictionary batch into the app-name store", "dictionary", "store_root")
-    load.add_argument("--batch", type=int, default=0)
-    load.add_argument("--base", default=None, help="store to start from when the root is empty")
     job("device-tags", "print per-device slot tag profiles", "src")
     job("late-events", "print lines arriving after their event day, per arrival date", "src")
     fr = job("funnel", "the eleven funnel metrics grouped by any log columns, as Parquet", "log", "out")
@@ -87,12 +91,13 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
             spark, a["src"], a["dictionary"], a["out"], a["on_malformed"]),
         "media-requests-store-text": lambda: jobs.media_requests_store_text(spark, a["src"], a["store_root"], a["out"]),
         "app-name-log-first-csv": lambda: jobs.app_name_log_first_csv(
-            spark, a["src"], a["dictionary"], a["out"], a["on_malformed"]),
+            spark, a["src"], a["dictionary"], a["out"], a["on_malformed"], a["files"]),
         "media-funnel-csv": lambda: jobs.media_funnel_csv(
-            spark, a["src"], a["dictionary"], a["out"], a["on_malformed"]),
+            spark, a["src"], a["dictionary"], a["out"], a["on_malformed"], a["files"]),
         "app-name-dict-first-csv": lambda: jobs.app_name_dict_first_csv(
-            spark, a["src"], a["dictionary"], a["out"], a["on_malformed"]),
-        "dictionary-load": lambda: jobs.dictionary_load(spark, a["dictionary"], a["store_root"], a["batch"], a["base"]),
+            spark, a["src"], a["dictionary"], a["out"], a["on_malformed"], a["files"]),
+        "dictionary-load": lambda: jobs.dictionary_load(spark, a["dictionary"], a["store_root"], a["batch"], a["base"], a["on_malformed"]),
+        "sql": lambda: jobs.sql_report(spark, a["log"], a["dictionary"], a["sql"], a["out"], a["on_malformed"]),
         "device-tags": lambda: jobs.device_tags(spark, a["src"]).show(truncate=False),
         "late-events": lambda: jobs.late_events_from_files(spark, a["src"]).show(truncate=False),
         "funnel": lambda: jobs.funnel_report(spark, a["log"], a["by"].split(","), a["out"], a["rules"]),

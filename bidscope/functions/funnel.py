@@ -17,8 +17,6 @@ Each metric is a boolean ``Column`` per event; reports count them with
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -119,23 +117,7 @@ def event_flag_columns(rules: str = "sql") -> list[Column]:
     return cols + [amounts[a].alias(a) for a in AMOUNTS]
 
 
-def funnel_aggregates(rules: str = "sql", flagged: bool = False) -> list[Column]:
-    """The eleven report metrics as aggregate expressions.
-
-    With ``flagged=True`` the input already carries the per-event columns of
-    :func:`event_flag_columns` and the aggregates simply add them.
-    """
-    if flagged:
-        counts = [F.sum(F.col(f)).cast("bigint").alias(m) for f, m in FLAG_METRICS]
-        sums = [F.sum(F.col(a)).alias(a) for a in AMOUNTS]
-    else:
-        preds = flag_predicates(rules)
-        counts = [F.count_if(preds[f]).alias(m) for f, m in FLAG_METRICS]
-        amounts = amount_columns(rules)
-        sums = [F.sum(amounts[a]).alias(a) for a in AMOUNTS]
-    return counts + sums
-
-
-def zero_filled(metrics: Sequence[str] = METRIC_NAMES) -> dict[str, object]:
-    """Fill values that turn an empty group's NULL sums into 0."""
-    return {m: (0.0 if m in AMOUNTS else 0) for m in metrics}
+def funnel_aggregates(rules: str = "sql") -> list[Column]:
+    """The eleven report metrics as aggregate expressions."""
+    preds, amounts = flag_predicates(rules), amount_columns(rules)
+    return [F.count_if(preds[f]).alias(m) for f, m in FLAG_METRICS] + [F.sum(amounts[a]).alias(a) for a in AMOUNTS]

@@ -6,7 +6,7 @@ parsing stays inside whole-stage code generation and works with ANSI mode on.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # An int field: optional sign and ASCII digits, nothing else (no spaces).
@@ -23,7 +23,7 @@ DOUBLE_PATTERN = (
 PLAIN_DECIMAL_PATTERN = r"\A-?[0-9]+(\.[0-9]+)?\z"
 
 # Event times are text "yyyy-MM-dd HH:mm:ss" in UTC wall time.
-EVENT_TIME_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+EVENT_TIME_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]\z"
 
 
 def int_or_null(text: Column) -> Column:
@@ -85,3 +85,9 @@ def event_hour(text: Column) -> Column:
 def utc_date(ts: Column) -> Column:
     """The UTC calendar date of a timestamp, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
+
+
+def row_digest(rows: DataFrame) -> Column:
+    """SHA-256 of a whole row: its columns as JSON, NULLs left out and -0.0 as 0.0."""
+    whole = F.struct(*((F.col(c) + F.lit(0.0)).alias(c) if kind == "double" else F.col(c) for c, kind in rows.dtypes))
+    return F.sha2(F.to_json(whole), 256)

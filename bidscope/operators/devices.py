@@ -60,20 +60,20 @@ def device_slot_name_counts(log: DataFrame) -> DataFrame:
 
 
 def device_tag_counts(log: DataFrame, key: str = "device_id") -> DataFrame:
-    """Events per key, tag family and tag, both families from one pass.
+    """Events per key, tag family and tag.
 
-    Each event contributes one row per family (a two-element explode inside
-    the scan stage); the aggregate combines partially before the shuffle.
+    Events are counted once per key and slot; both families come from those counts.
     """
-    pairs = F.array(
-        F.struct(F.lit("type").alias("family"), slot_type_tag().alias("tag")),
-        F.struct(F.lit("name").alias("family"), slot_name_tag().alias("tag")),
+    slots = (
+        log.select(key, slot_type_tag().alias("type"), slot_name_tag().alias("name"))
+        .groupBy(key, "type", "name")
+        .agg(F.count(F.lit(1)).alias("n"))
     )
+    pairs = F.array(*(F.struct(F.lit(family).alias("family"), F.col(family).alias("tag")) for family in ("type", "name")))
     return (
-        log.select(key, F.explode(pairs).alias("p"))
-        .select(key, "p.family", "p.tag")
-        .groupBy(key, "family", "tag")
-        .agg(F.count(F.lit(1)).alias("n"))
+        slots.select(key, F.explode(pairs).alias("p"), "n")
+        .groupBy(key, "p.family", "p.tag")
+        .agg(F.sum("n").alias("n"))
     )
 
 
@@ -159,7 +159,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.select(F.col("src").alias("u"), F.col("dst").alias("v")).unionByName(
         edges.select(F.col("dst").alias("u"), F.col("src").alias("v"))
     )
-    mins = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
+    mins = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m")).checkpoint()
     return (
         both.where(F.col("v") > F.col("u"))
         .join(mins, "u")
@@ -174,7 +174,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     oriented = edges.select(
         F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v")
     ).where(F.col("u") != F.col("v"))
-    mins = oriented.groupBy("u").agg(F.min("v").alias("m"))
+    mins = oriented.groupBy("u").agg(F.min("v").alias("m")).checkpoint()
     spokes = oriented.join(mins, "u").select(F.col("v").alias("src"), F.col("m").alias("dst"))
     centre = mins.select(F.col("u").alias("src"), F.col("m").alias("dst"))
     return spokes.unionByName(centre).where(F.col("src") != F.col("dst")).distinct()
@@ -198,24 +198,22 @@ def _is_star_forest(edges: DataFrame) -> bool:
 
 
 def connected_components(
-    edges: DataFrame, nodes: DataFrame, max_rounds: int = 64, normalized: bool = False
+    edges: DataFrame, nodes: DataFrame, normalized: bool = False
 ) -> DataFrame:
     """``(node, component)``: the smallest node of each connected component.
 
     Alternates large-star and small-star rounds (Kiveris et al., 2014) until the
     edges form a forest of stars, each centred on its component's smallest
     node.  Each round is a few shuffles and is checkpointed to the shared
-    folder, so lineage stays short and a lost executor costs one round.  Only
+    folder, so lineage stays short and a lost executor costs one round.  The
+    smallest neighbours are stored before they are joined back: Spark then splits
+    a node with very many edges over several tasks.  Only
     two existence checks per round reach the driver.  Pass ``normalized=True``
     when the edges are already distinct with ``src > dst`` (and stored).
     """
     current = edges if normalized else _normalized(edges).checkpoint(eager=True)
-    rounds = 0
     while not _is_star_forest(current):
-        if rounds == max_rounds:
-            raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
         current = _normalized(_small_star(_large_star(current))).checkpoint(eager=True)
-        rounds += 1
     return (
         nodes.join(current, nodes["node"] == current["src"], "left")
         .select("node", F.coalesce(F.col("dst"), F.col("node")).alias("component"))
@@ -225,8 +223,8 @@ def connected_components(
 def device_identity_components(log: DataFrame) -> DataFrame:
     """Each usable device id with its identity group (smallest ``kind:value``) and group size."""
     edges, nodes = _edges_and_nodes(log)
-    comp = connected_components(edges, nodes, normalized=True)
-    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    comp = connected_components(edges, nodes, normalized=True).checkpoint()
+    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("component_size")).checkpoint()
     kind = F.substring_index(F.col("node"), ":", 1)
     return comp.join(sizes, "component").select(
         kind.alias("id_kind"),
@@ -237,12 +235,36 @@ def device_identity_components(log: DataFrame) -> DataFrame:
 
 
 def device_tag_profile_unified(log: DataFrame) -> DataFrame:
-    """Tag counts per identity group over both tag families; events without a usable id dropped."""
+    """Tag counts per identity group over both tag families; events without a usable id dropped.
+
+    Events are counted per id and slot before they meet their groups.
+    """
     edges, nodes = _edges_and_nodes(log)
-    comp = connected_components(edges, nodes, normalized=True)
-    events = log.select(
-        F.array_min(identity_nodes()).alias("node"), "adspacetype", "adspacetypename"
-    ).where(F.col("node").isNotNull())
-    tagged = events.join(comp, "node").withColumnRenamed("component", "component_id")
-    counts = device_tag_counts(tagged, key="component_id")
-    return counts.groupBy("component_id", "tag").agg(F.sum("n").alias("n"))
+    comp = connected_components(edges, nodes, normalized=True).checkpoint()
+    counts = (
+        log.select(F.array_min(identity_nodes()).alias("node"), slot_type_tag().alias("type"), slot_name_tag().alias("name"))
+        .where(F.col("node").isNotNull())
+        .groupBy("node", "type", "name")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .checkpoint()
+    )
+    tagged = counts.join(comp, "node").select(F.col("component").alias("component_id"), F.explode(F.array("type", "name")).alias("tag"), "n")
+    return tagged.groupBy("component_id", "tag").agg(F.sum("n").alias("n"))
+
+
+def ad_order_reach_frequency(log: DataFrame) -> DataFrame:
+    """Per ad order and frequency: how many devices saw the order's ad in exactly that many sessions.
+
+    A device is an identity group, so impressions under its several ids add up.
+    """
+    edges, nodes = _edges_and_nodes(log)
+    comp = connected_components(edges, nodes, normalized=True).checkpoint()
+    seen = (
+        log.where((F.col("requestmode") == 2) & (F.col("iseffective") == 1) & (F.col("adorderid") != 0))
+        .select(F.array_min(identity_nodes()).alias("node"), "adorderid", "sessionid")
+        .where("node is not null")
+        .distinct()
+        .checkpoint()
+    )
+    per_device = seen.join(comp, "node").groupBy("adorderid", "component").agg(F.count_distinct("sessionid").alias("frequency"))
+    return per_device.groupBy("adorderid", "frequency").agg(F.count("*").alias("devices"))

@@ -22,7 +22,7 @@ from bidscope.functions.funnel import (
     flag_predicates,
     funnel_aggregates,
 )
-from bidscope.functions.parsing import event_day, event_hour
+from bidscope.functions.parsing import event_day, event_hour, row_digest
 
 GEO_KEYS = ("provincename", "cityname")
 
@@ -82,16 +82,36 @@ def ad_order_funnel(log: DataFrame) -> DataFrame:
 def geo_funnel_rollup(log: DataFrame) -> DataFrame:
     """City rows, province subtotals and a grand total in one table, tagged by ``level``.
 
-    ``rollup`` expands each row to its three grouping sets inside the scan
-    stage, so all levels come from one pass and one shuffle; ``grouping_id``
-    tells a subtotal apart from a group whose key is NULL.
+    Events are aggregated per city first; the other levels add up city rows.
+    ``grouping_id`` tells a subtotal apart from a group whose key is NULL.
     """
-    cols = list(dict.fromkeys([*GEO_KEYS, *FUNNEL_INPUTS]))
-    agg = log.select(*cols).rollup(*GEO_KEYS).agg(F.grouping_id().alias("_gid"), *funnel_aggregates("sql"))
+    agg = geo_funnel(log).rollup(*GEO_KEYS).agg(F.grouping_id().alias("_gid"), *(F.sum(m).alias(m) for m in METRIC_NAMES))
     level = F.when(F.col("_gid") == 0, "city").when(F.col("_gid") == 1, "province").otherwise("all")
     return agg.select(level.alias("level"), *GEO_KEYS, *METRIC_NAMES)
 
 
+def unshown_wins_by_advertiser(log: DataFrame) -> DataFrame:
+    """Won bids per advertiser beside those whose session never had an effective impression.
+
+    A redelivered row counts once.  Wins are reduced to their own columns and
+    counted per session before they meet the sessions with an impression.
+    """
+    flag = {f: F.coalesce(F.col(f) == 1, F.lit(False)) for f in ("iseffective", "isbilling", "iswin")}
+    price = F.coalesce(F.col("winprice"), F.lit(0.0)) / 1000
+    wins = (
+        log.where(flag["iseffective"] & flag["isbilling"] & flag["iswin"])
+        .select("sessionid", "advertisersid", price.alias("spend"), row_digest(log).alias("_row"))
+        .dropDuplicates(["sessionid", "_row"])
+        .groupBy("sessionid", "advertisersid")
+        .agg(F.count("*").alias("wins"), F.sum("spend").alias("spend"))
+    )
+    shown = log.where((F.col("requestmode") == 2) & flag["iseffective"]).select("sessionid").distinct().withColumn("_shown", F.lit(True))
+    unshown = F.col("_shown").isNull()
+    return wins.join(shown, "sessionid", "left").groupBy("advertisersid").agg(
+        F.sum("wins").alias("wins"), F.sum(F.when(unshown, F.col("wins")).otherwise(0)).alias("unshown_wins"),
+        F.sum("spend").alias("spend"), F.sum(F.when(unshown, F.col("spend")).otherwise(0.0)).alias("unshown_spend"))
+
+
 def funnel_rates(log: DataFrame, keys: Sequence[str] = GEO_KEYS) -> DataFrame:
     """Impressions, clicks, bids and wins with click rate and win rate (NULL over 0)."""
     preds = flag_predicates("sql")

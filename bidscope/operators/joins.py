@@ -6,8 +6,9 @@ only after two checks: the optimizer's size estimate of the dimension's plan
 errs on the safe side) and an exact row count bounded by ``max_rows + 1``.
 Within both bounds the join is a broadcast hash join, so a hot key on the fact
 side (one app with a tenth of all events) never meets a single reducer.
-Beyond them the join is left to Spark: a shuffle join, with adaptive execution
-splitting skewed partitions.
+Beyond them the dimension is stored first and then joined by a shuffle: adaptive
+execution splits a hot key's partition only if no aggregate on the join key
+stands right below the join.
 """
 
 from __future__ import annotations
@@ -43,4 +44,5 @@ def dimension_join(
     max_rows: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """Join a fact table to a dimension, broadcasting the dimension only within the bounds."""
-    return fact.join(sized_for_broadcast(dim, max_rows), on, how)
+    small = sized_for_broadcast(dim, max_rows)
+    return fact.join(dim.checkpoint() if small is dim else small, on, how)

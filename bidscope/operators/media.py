@@ -93,24 +93,29 @@ def media_funnel(log: DataFrame, dictionary: DataFrame) -> DataFrame:
     return funnel(app_name_replace_placeholder(log, dictionary), ["appid", "app_name"])
 
 
-def request_counts(named: DataFrame, rules: str = "vector") -> DataFrame:
-    """Raw, valid and ad requests per ``app_name``; ids sharing a name merge."""
+REQUESTS = {"raw_requests": "raw_request", "valid_requests": "valid_request", "ad_requests": "ad_request"}
+
+
+def request_counts(log: DataFrame, rules: str = "vector") -> DataFrame:
+    """Raw, valid and ad requests per app id and logged name, before any name is filled in."""
     preds = flag_predicates(rules)
-    return named.groupBy("app_name").agg(
-        F.count_if(preds["raw_request"]).alias("raw_requests"),
-        F.count_if(preds["valid_request"]).alias("valid_requests"),
-        F.count_if(preds["ad_request"]).alias("ad_requests"),
+    return filter_identified_app(log).groupBy("appid", "appname").agg(
+        *(F.count_if(preds[flag]).alias(name) for name, flag in REQUESTS.items())
     )
 
 
+def _per_name(named: DataFrame) -> DataFrame:
+    return named.groupBy("app_name").agg(*(F.sum(c).alias(c) for c in REQUESTS))
+
+
 def media_requests(log: DataFrame, latest: DataFrame) -> DataFrame:
-    """Request counts per app name, names filled from the dictionary (broadcast fill)."""
-    return request_counts(app_name_broadcast_fill(filter_identified_app(log), latest))
+    """Request counts per app name, names filled from the dictionary; ids sharing a name merge."""
+    return _per_name(app_name_broadcast_fill(request_counts(log), latest))
 
 
 def media_requests_store(log: DataFrame, store: DataFrame) -> DataFrame:
     """Request counts per app name, names filled from the store; misses form one NULL group."""
-    return request_counts(app_name_store_lookup(filter_identified_app(log), store))
+    return _per_name(app_name_store_lookup(request_counts(log), store))
 
 
 def app_dictionary_coverage(log: DataFrame, dict_ids: DataFrame, store: DataFrame) -> DataFrame:

@@ -33,10 +33,15 @@ def held_out(sessionid: Column) -> Column:
 
 def _features(df: DataFrame) -> DataFrame:
     ts = event_time(F.col("requestdate"))
-    cols = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(f"f_{c}") for c in ROW_FEATURES]
+
+    def number(name: str) -> Column:
+        """The column's value, 0 where it is missing or not a number."""
+        return F.coalesce(F.nanvl(F.col(name).cast("double"), F.lit(0.0)), F.lit(0.0))
+
+    cols = [number(c).alias(f"f_{c}") for c in ROW_FEATURES]
     extra = [
         F.coalesce(F.hour(ts).cast("double"), F.lit(-1.0)).alias("f_hour"),
-        (F.coalesce(F.col("bidprice"), F.lit(0.0)) - F.coalesce(F.col("bidfloor"), F.lit(0.0))).alias("f_margin"),
+        (number("bidprice") - number("bidfloor")).alias("f_margin"),
         F.coalesce(F.length("appid").cast("double"), F.lit(0.0)).alias("f_appid_len"),
         (F.abs(F.xxhash64("appid")) % 1024).cast("double").alias("f_app_bucket"),
         (F.abs(F.xxhash64("provincename")) % 1024).cast("double").alias("f_province_bucket"),

@@ -5,26 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bidscope.operators.joins import sized_for_broadcast
+from bidscope.functions.parsing import row_digest
 
 
 def log_duplicates(log: DataFrame) -> DataFrame:
     """Rows delivered two or more times (all columns equal, NULL equal to NULL), with copies.
 
-    Two passes instead of one wide shuffle: first only a 64-bit hash of each
-    row is counted (partial counts, 16 bytes per distinct row shuffled), then
-    just the rows whose hash repeats are grouped on all their columns, which
-    settles hash collisions exactly.
+    One scan and one narrow shuffle: rows are counted by the SHA-256 digest of
+    all their columns.
     """
-    cols = log.columns
-    hashed = log.select(F.xxhash64(*[F.col(c) for c in cols]).alias("_h"), *cols)
-    repeated = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_c")).where(F.col("_c") >= 2).select("_h")
-    candidates = hashed.join(sized_for_broadcast(repeated), "_h", "left_semi")
     return (
-        candidates.groupBy(*cols)
+        log.select("sessionid", "requestdate", "requestmode", row_digest(log).alias("_row"))
+        .groupBy("sessionid", "requestdate", "requestmode", "_row")
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
-        .select("sessionid", "requestdate", "requestmode", "copies")
+        .drop("_row")
     )
 
 

@@ -5,7 +5,7 @@ already holds (the line with the highest ``seq`` wins within the batch); all
 other stored ids stay.  The new store is computed as one anti join plus a
 union -- both sides are hash-partitioned by app id, nothing is collected.
 
-Each load writes a new version folder ``batch=<b>-<attempt>`` under the store
+Each load writes a new version folder ``batch=<b>-<digest>-<attempt>`` under the store
 root and never overwrites the version being read.  A version counts once its
 write has committed (Spark's ``_SUCCESS`` marker); an interrupted attempt is
 ignored and the batch is simply loaded again.  Because every load reads the
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from bidscope.sources.app_dict import app_dict_latest
 
-_VERSION = re.compile(r"^batch=(\d+)-([0-9a-f]+)$")
+_VERSION = re.compile(r"^batch=(\d+)-([0-9a-f]{16})-[0-9a-f]{32}$")
 
 
 def app_dict_upsert(store: DataFrame, loaded: DataFrame) -> DataFrame:
@@ -66,18 +66,34 @@ def current_store(spark: SparkSession, root: str, base: DataFrame) -> tuple[int
     return last, spark.read.parquet(versions[last])
 
 
-def load_batch(spark: SparkSession, root: str, base: DataFrame, batch: int, loaded: DataFrame) -> DataFrame:
-    """Load one batch on top of the newest committed version and return the new version.
+def _digest(latest: DataFrame) -> str:
+    """Sixteen hex digits that tell one batch's names from another's, whatever the order of its lines."""
+    rows = latest.select(F.xxhash64("appid", F.coalesce("appname", F.lit("\u0000"))).cast("decimal(38,0)").alias("h"))
+    n, total = rows.agg(F.count("*"), F.coalesce(F.sum("h"), F.lit(0))).first()
+    return f"{(int(total) * 31 + n) % (1 << 64):016x}"
 
-    A batch that already has a committed version is not loaded again, so a
-    rerun leaves the store unchanged.
+
+def load_batch(spark: SparkSession, root: str, base: DataFrame, batch: int | None, loaded: DataFrame) -> DataFrame:
+    """Load one batch on top of the newest version and return the current store.
+
+    Without a number the batch takes the next free one.  Loading the same names
+    under their own number again leaves the store unchanged.  A number that
+    other names were loaded under, or one below the newest, is an error: the
+    load would be lost or would undo newer names.
     """
     versions = committed_versions(spark, root)
+    newest = max(versions, default=-1)
+    batch = newest + 1 if batch is None else batch
+    digest = _digest(app_dict_latest(loaded))
     if batch in versions:
-        return spark.read.parquet(versions[batch])
-    earlier = [b for b in versions if b < batch]
-    previous = spark.read.parquet(versions[max(earlier)]) if earlier else base.select("appid", "appname")
-    target = f"{root.rstrip('/')}/batch={batch}-{uuid.uuid4().hex}"
+        name = versions[batch].rstrip("/").rsplit("/", 1)[-1]
+        if _VERSION.match(name).group(2) != digest:
+            raise ValueError(f"batch {batch} is in the store already with other names; load these under a number above {newest}")
+        return spark.read.parquet(versions[newest])
+    if batch < newest:
+        raise ValueError(f"batch {batch} is older than the newest one in the store, {newest}")
+    previous = spark.read.parquet(versions[newest]) if versions else base.select("appid", "appname")
+    target = f"{root.rstrip('/')}/batch={batch}-{digest}-{uuid.uuid4().hex}"
     app_dict_upsert(previous, loaded).write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
 
@@ -86,9 +102,6 @@ def replay_batches(
     spark: SparkSession, root: str, base: DataFrame, parsed: DataFrame, batches: list[int]
 ) -> DataFrame:
     """Load ``batches`` in ascending order, resuming after the last committed one."""
-    result = None
     for batch in sorted(batches):
-        result = load_batch(spark, root, base, batch, parsed.where(F.col("batch") == batch))
-    if result is None:
-        return current_store(spark, root, base)[1]
-    return result
+        load_batch(spark, root, base, batch, parsed.where(F.col("batch") == batch))
+    return current_store(spark, root, base)[1]

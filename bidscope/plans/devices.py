@@ -35,6 +35,11 @@ def device_tag_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.device_tag_profile(parse_log_lines(read_log_text(spark, tables_dir)))
 
 
+def ad_order_reach_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Devices per ad order by how many sessions showed them its ad."""
+    return ops.ad_order_reach_frequency(read_log(spark, tables_dir))
+
+
 def devices_by_province(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct devices and events per province."""
     return ops.devices_by_province(read_log(spark, tables_dir))

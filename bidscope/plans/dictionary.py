@@ -11,15 +11,16 @@ from bidscope.sources import app_dict as ops
 from bidscope.sources.tables import read_dict_lines, read_name_store
 
 
-def app_dict_parse(spark: SparkSession, tables_dir: str, on_malformed: str = "drop") -> DataFrame:
-    """Well-formed dictionary lines as ``(seq, batch, appid, appname)``.
-
-    The table-folder job drops malformed lines; pass ``on_malformed='fail'`` to
-    fail on them instead.
-    """
+def app_dict_parse(spark: SparkSession, tables_dir: str, on_malformed: str = "fail") -> DataFrame:
+    """Dictionary lines as ``(seq, batch, appid, appname)``; a malformed line fails the job unless told to drop it."""
     return ops.app_dict_parse(read_dict_lines(spark, tables_dir), on_malformed)
 
 
+def well_formed_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The well-formed dictionary lines as ``(seq, batch, appid, appname)``, malformed ones dropped."""
+    return app_dict_parse(spark, tables_dir, "drop")
+
+
 def app_dict_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Suspect dictionary lines with the first reason that holds."""
     return ops.app_dict_validate(read_dict_lines(spark, tables_dir))

@@ -39,6 +39,11 @@ def geo_funnel_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.geo_funnel_rollup(read_log(spark, tables_dir))
 
 
+def unshown_wins_by_advertiser(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Won bids and spend per advertiser, beside those never shown."""
+    return ops.unshown_wins_by_advertiser(read_log(spark, tables_dir))
+
+
 def funnel_rates_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Click rate and win rate per province and city."""
     return ops.funnel_rates(read_log(spark, tables_dir))

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from bidscope.operators import geo as ops
 from bidscope.operators.funnel import geo_funnel as geo_funnel_op
@@ -101,33 +100,19 @@ def geo_funnel_jdbc_export(spark: SparkSession, tables_dir: str, table: str = "g
 def geo_count_text_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Raw lines per province and city, written as ``province<TAB>city<TAB>n`` lines."""
     out_dir = out_dir or fresh_dir(spark, "geo_count_text")
-    counts = ops.geo_count_from_text(read_log_text(spark, tables_dir))
+    counts = ops.geo_count_from_text(read_log_text(spark, tables_dir)).checkpoint()
     files.sink_text(counts.select(files.tab_line(F.col("provincename"), F.col("cityname"), F.col("n"))), out_dir)
-    parts = F.split(F.col("value"), "\t", -1)
-    return spark.read.text(out_dir).select(
-        F.get(parts, 0).alias("provincename"),
-        F.get(parts, 1).alias("cityname"),
-        F.get(parts, 2).cast("bigint").alias("n"),
-    )
-
-
-_NESTED_PAIR = r"\A\(\((.*),(.*)\),([0-9]+)\)\z"
-_PROVINCE_FIRST = r"\A\((.*),\((.*),([0-9]+)\)\)\z"
+    return counts
 
 
 def geo_mode_count_text_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Raw lines per province, city and raw mode text, written as ``((province,city),n)``
     lines, largest first across the part files in name order."""
     out_dir = out_dir or fresh_dir(spark, "geo_mode_count_text")
-    counts = ops.geo_mode_count(read_log_text(spark, tables_dir))
+    counts = ops.geo_mode_count(read_log_text(spark, tables_dir)).checkpoint()
     files.sink_text(counts.select(files.nested_pair_line(F.col("provincename"), F.col("cityname"), F.col("n"))),
                     out_dir)
-    v = F.col("value")
-    return spark.read.text(out_dir).select(
-        F.regexp_extract(v, _NESTED_PAIR, 1).alias("provincename"),
-        F.regexp_extract(v, _NESTED_PAIR, 2).alias("cityname"),
-        F.regexp_extract(v, _NESTED_PAIR, 3).cast("bigint").alias("n"),
-    )
+    return counts.select("provincename", "cityname", "n")
 
 
 def province_sorted(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -138,17 +123,11 @@ def province_sorted(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def province_sorted_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """One folder per province whose lines ``(province,(city,n))`` run by count descending;
-    returns the positions parsed back from the written lines."""
+    returns the positions as written."""
     out_dir = out_dir or fresh_dir(spark, "province_sorted")
-    files.sink_province_files(province_sorted(spark, tables_dir), out_dir)
-    v = F.col("value")
-    back = spark.read.schema(T.StructType([T.StructField("value", T.StringType())])).text(out_dir)
-    counts = back.select(
-        F.regexp_extract(v, _PROVINCE_FIRST, 1).alias("provincename"),
-        F.regexp_extract(v, _PROVINCE_FIRST, 2).alias("cityname"),
-        F.regexp_extract(v, _PROVINCE_FIRST, 3).cast("bigint").alias("n"),
-    )
-    return ops.province_city_positions(counts)
+    positions = province_sorted(spark, tables_dir).checkpoint()
+    files.sink_province_files(positions, out_dir)
+    return positions
 
 
 # DuckDB restatements over the same tables.

@@ -40,9 +40,13 @@ def log_to_parquet(spark: SparkSession, tables_dir: str, out_dir: str | None = N
 
 
 def log_ingest_quarantine(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Ingest the raw lines and return the quarantined (rejected) lines with their reasons."""
+    """Ingest the raw lines and return the quarantined (rejected) lines with their reasons.
+
+    ``counts`` beside the two tables reports the lines read, accepted and rejected.
+    """
     out_dir = out_dir or fresh_dir(spark, "ingest")
-    ingest_lines(read_log_text(spark, tables_dir), f"{out_dir}/log", f"{out_dir}/quarantine")
+    counts = ingest_lines(read_log_text(spark, tables_dir), f"{out_dir}/log", f"{out_dir}/quarantine")
+    spark.createDataFrame([counts], "read long, accepted long, rejected long").write.json(f"{out_dir}/counts")
     return spark.read.parquet(f"{out_dir}/quarantine")
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidscope.operators import devices, funnel, geo, media, store
+from bidscope.plans.quality import sql_over_views
 from bidscope.sinks import files
 from bidscope.sinks.jdbc import jdbc_settings, sink_jdbc
 from bidscope.sources.app_dict import app_dict_latest, app_dict_scan
@@ -104,39 +105,48 @@ def media_requests_store_text(spark: SparkSession, src: str, store_root: str, ou
 
 
 def app_name_log_first_csv(
-    spark: SparkSession, src: str, dictionary: str, out: str, on_malformed: str = "fail"
+    spark: SparkSession, src: str, dictionary: str, out: str, on_malformed: str = "fail", n_files: int = 1
 ) -> None:
-    """Every event's app name, logged name first, as one headerless CSV file."""
+    """Every event's app name, logged name first, as headerless CSV, one file unless more are asked for."""
     named = media.app_name_log_first(parse_log_text(spark, src), dictionary_text(spark, dictionary, on_malformed))
-    files.sink_single_csv(named, out)
+    files.sink_single_csv(named, out, files=n_files)
 
 
 def media_funnel_csv(
-    spark: SparkSession, src: str, dictionary: str, out: str, on_malformed: str = "fail"
+    spark: SparkSession, src: str, dictionary: str, out: str, on_malformed: str = "fail", n_files: int = 1
 ) -> None:
-    """The per-app funnel with repaired names as one headerless CSV file."""
+    """The per-app funnel with repaired names as headerless CSV, one file unless more are asked for."""
     report = media.media_funnel(parse_log_text(spark, src), dictionary_text(spark, dictionary, on_malformed))
-    files.sink_single_csv(report, out)
+    files.sink_single_csv(report, out, files=n_files)
 
 
 def app_name_dict_first_csv(
-    spark: SparkSession, src: str, dictionary: str, out: str, on_malformed: str = "fail"
+    spark: SparkSession, src: str, dictionary: str, out: str, on_malformed: str = "fail", n_files: int = 1
 ) -> None:
-    """Every event's app name, dictionary name first, as one headerless CSV file."""
+    """Every event's app name, dictionary name first, as headerless CSV, one file unless more are asked for."""
     named = media.app_name_dict_first(parse_log_text(spark, src), dictionary_text(spark, dictionary, on_malformed))
-    files.sink_single_csv(named, out)
+    files.sink_single_csv(named, out, files=n_files)
 
 
 def dictionary_load(
-    spark: SparkSession, dictionary: str, store_root: str, batch: int, base: str | None = None
+    spark: SparkSession, dictionary: str, store_root: str, batch: int | None = None, base: str | None = None,
+    on_malformed: str = "fail"
 ) -> DataFrame:
     """Load dictionary text files as one batch into the versioned app-name store.
 
+    Without ``batch`` the load takes the next free number.
+
     ``base`` is the store to start from when the root holds no version yet
     (an empty store when not given).
     """
     start = spark.read.parquet(base) if base else spark.createDataFrame([], "appid string, appname string")
-    return store.load_batch(spark, store_root, start, batch, dictionary_text(spark, dictionary, "drop"))
+    return store.load_batch(spark, store_root, start, batch, dictionary_text(spark, dictionary, on_malformed))
+
+
+def sql_report(spark: SparkSession, log_path: str, dictionary: str, sql: str, out: str, on_malformed: str = "fail") -> None:
+    """The caller's SQL over ``log`` and ``apn``, written as Parquet."""
+    apps = dictionary_text(spark, dictionary, on_malformed).select("appid", "appname")
+    sql_over_views(log_parquet_scan(spark, log_path), apps, sql).write.mode("errorifexists").parquet(out)
 
 
 def device_tags(spark: SparkSession, src: str) -> DataFrame:
@@ -144,9 +154,6 @@ def device_tags(spark: SparkSession, src: str) -> DataFrame:
     return devices.device_tag_profile(parse_log_text(spark, src))
 
 
-def width_checked_fields(spark: SparkSession, src: str) -> DataFrame:
-    """Raw log records of at least 85 fields, untyped."""
-    return log_width_filter(log_text_scan(spark, src))
 
 
 def funnel_report(spark: SparkSession, log_path: str, keys: list[str], out: str, rules: str = "sql") -> None:

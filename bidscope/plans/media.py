@@ -80,23 +80,27 @@ def media_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
 _NAME_ID_SCHEMA = T.StructType([T.StructField("app_name", T.StringType()), T.StructField("appid", T.StringType())])
 
 
-def _export_csv(spark: SparkSession, df: DataFrame, out_dir: str, schema: T.StructType) -> DataFrame:
-    files.sink_single_csv(df, out_dir, files=1)
+def _export_csv(spark: SparkSession, df: DataFrame, out_dir: str, schema: T.StructType, n_files: int) -> DataFrame:
+    files.sink_single_csv(df, out_dir, files=n_files)
     return files.read_csv(spark, out_dir, schema)
 
 
-def app_name_log_first_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Every raw log event's app name, logged name first, as one headerless CSV file."""
+def app_name_log_first_export(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, n_files: int = 1
+) -> DataFrame:
+    """Every raw log event's app name, logged name first, as headerless CSV, one file unless more are asked for."""
     out_dir = out_dir or fresh_dir(spark, "app_name_log_first")
     named = ops.app_name_log_first(_text_log(spark, tables_dir), _initial_dictionary(spark, tables_dir))
-    return _export_csv(spark, named, out_dir, _NAME_ID_SCHEMA)
+    return _export_csv(spark, named, out_dir, _NAME_ID_SCHEMA, n_files)
 
 
-def app_name_dict_first_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Every raw log event's app name, dictionary name first, as one headerless CSV file."""
+def app_name_dict_first_export(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, n_files: int = 1
+) -> DataFrame:
+    """Every raw log event's app name, dictionary name first, as headerless CSV, one file unless more are asked for."""
     out_dir = out_dir or fresh_dir(spark, "app_name_dict_first")
     named = ops.app_name_dict_first(_text_log(spark, tables_dir), _initial_dictionary(spark, tables_dir))
-    return _export_csv(spark, named, out_dir, _NAME_ID_SCHEMA)
+    return _export_csv(spark, named, out_dir, _NAME_ID_SCHEMA, n_files)
 
 
 _MEDIA_FUNNEL_SCHEMA = T.StructType(
@@ -105,11 +109,13 @@ _MEDIA_FUNNEL_SCHEMA = T.StructType(
 )
 
 
-def media_funnel_csv_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The per-app funnel from raw text with repaired names, as one headerless CSV file."""
+def media_funnel_csv_export(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, n_files: int = 1
+) -> DataFrame:
+    """The per-app funnel from raw text with repaired names, as headerless CSV, one file unless more are asked for."""
     out_dir = out_dir or fresh_dir(spark, "media_funnel_csv")
     report = ops.media_funnel(_text_log(spark, tables_dir), _initial_dictionary(spark, tables_dir))
-    return _export_csv(spark, report, out_dir, _MEDIA_FUNNEL_SCHEMA)
+    return _export_csv(spark, report, out_dir, _MEDIA_FUNNEL_SCHEMA, n_files)
 
 
 def media_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -123,19 +129,14 @@ def media_requests_store(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 _COUNTS = ("raw_requests", "valid_requests", "ad_requests")
-_APP_LIST = r"\A\((.*),List\(([^,]*), ([^,]*), ([^,]*)\)\)\z"
 
 
 def media_requests_text_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Request counts per app name (dictionary fill), written as ``(app,List(r, v, a))`` lines."""
     out_dir = out_dir or fresh_dir(spark, "media_requests_text")
-    report = media_requests(spark, tables_dir)
+    report = media_requests(spark, tables_dir).checkpoint()
     files.sink_text(report.select(files.app_list_line(F.col("app_name"), *[F.col(c) for c in _COUNTS])), out_dir)
-    v = F.col("value")
-    return spark.read.text(out_dir).select(
-        F.regexp_extract(v, _APP_LIST, 1).alias("app_name"),
-        *[F.regexp_extract(v, _APP_LIST, i + 2).cast("double").cast("bigint").alias(c) for i, c in enumerate(_COUNTS)],
-    )
+    return report
 
 
 def media_requests_store_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -229,13 +230,14 @@ SELECT sessionid, appid, appname FROM bid_log WHERE coalesce(appid, '') <> '' OR
 
 
 def app_name_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Logged names per app id that differ from the initial dictionary's current name."""
-    return ops.app_name_drift(read_log(spark, tables_dir), _initial_latest(spark, tables_dir))
+    """Logged names per app id that differ from the name that the newest dictionary line gives."""
+    current = app_dict_latest(app_dict_parse(read_dict_lines(spark, tables_dir), on_malformed="drop"))
+    return ops.app_name_drift(read_log(spark, tables_dir), current)
 
 
 APP_NAME_DRIFT_SQL = f"""
 SELECT appid, d_name AS current_name, appname AS logged_name, count(*) AS events
-FROM bid_log JOIN {_LATEST0_SQL} ON appid = d_appid
+FROM bid_log JOIN {_LATEST0_SQL.replace('batch = 0 AND ', '')} ON appid = d_appid
 WHERE coalesce(appid, '') <> '' AND coalesce(appname, '') <> '' AND appname <> '{ops.PLACEHOLDER_NAME}'
   AND appname <> d_name
 GROUP BY 1, 2, 3

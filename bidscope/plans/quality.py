@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bidscope.operators import models
 from bidscope.operators import quality as ops
-from bidscope.plans.media import MEDIA_FUNNEL_SQL
 from bidscope.schema import LOG_COLUMNS
-from bidscope.sources.app_dict import dictionary_batch
+from bidscope.sources.app_dict import app_dict_parse
 from bidscope.sources.tables import read_dict_lines, read_log
 
 
@@ -49,32 +48,20 @@ def sql_over_views(log: DataFrame, apps: DataFrame, sql: str) -> DataFrame:
     return log.sparkSession.sql(sql)
 
 
-# The per-app funnel written as SQL over the two views: names repaired from the
-# dictionary where the logged name is empty, missing or the placeholder.
-MEDIA_FUNNEL_OVER_VIEWS = """
-SELECT appid, app_name,
-  count_if(requestmode = 1 AND processnode >= 1) AS raw_requests,
-  count_if(requestmode = 1 AND processnode >= 2) AS valid_requests,
-  count_if(requestmode = 1 AND processnode = 3) AS ad_requests,
-  count_if(iseffective = 1 AND isbilling = 1 AND isbid = 1 AND adorderid <> 0) AS bids,
-  count_if(iseffective = 1 AND isbilling = 1 AND iswin = 1) AS wins,
-  count_if(requestmode = 2 AND iseffective = 1) AS impressions,
-  count_if(requestmode = 3 AND iseffective = 1) AS clicks,
-  count_if(requestmode = 2 AND iseffective = 1 AND isbilling = 1) AS billed_impressions,
-  count_if(requestmode = 3 AND iseffective = 1 AND isbilling = 1) AS billed_clicks,
-  sum(CASE WHEN iseffective = 1 AND isbilling = 1 AND iswin = 1 THEN coalesce(winprice, 0) / 1000 ELSE 0 END) AS spend,
-  sum(CASE WHEN iseffective = 1 AND isbilling = 1 AND iswin = 1 THEN coalesce(adpayment, 0) / 1000 ELSE 0 END) AS cost
-FROM (
-  SELECT l.*, CASE WHEN coalesce(l.appname, '') IN ('', '其他') THEN a.appname ELSE l.appname END AS app_name
-  FROM log l LEFT JOIN apn a ON l.appid = a.appid)
-GROUP BY appid, app_name
+APPS_PER_CHANNEL = """
+SELECT l.channelid, count(DISTINCT l.appid) AS apps, count(DISTINCT a.appid) AS known_apps
+FROM log l LEFT JOIN apn a ON l.appid = a.appid
+GROUP BY l.channelid
 """
 
 
-def media_funnel_over_views(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The per-app funnel answered as SQL over the ``log`` and ``apn`` views."""
-    apps = dictionary_batch(read_dict_lines(spark, tables_dir), 0)
-    return sql_over_views(read_log(spark, tables_dir), apps, MEDIA_FUNNEL_OVER_VIEWS)
+def caller_sql_report(spark: SparkSession, tables_dir: str, sql: str = APPS_PER_CHANNEL) -> DataFrame:
+    """Answer the caller's SQL over ``log`` (the typed log) and ``apn`` (every well-formed dictionary line).
+
+    Without a statement: how many apps each channel has, and how many of them the dictionary names.
+    """
+    apps = app_dict_parse(read_dict_lines(spark, tables_dir), on_malformed="drop").select("appid", "appname")
+    return sql_over_views(read_log(spark, tables_dir), apps, sql)
 
 
 # DuckDB restatements over the same tables.
@@ -90,4 +77,8 @@ SELECT provincename, rank, appid, impressions FROM (
         WHERE requestmode = 2 AND iseffective = 1 AND coalesce(appid, '') <> '' GROUP BY 1, 2))
 WHERE rank <= 10
 """
-SQL_OVER_VIEWS_SQL = MEDIA_FUNNEL_SQL
+APPS_PER_CHANNEL_SQL = """
+SELECT channelid, count(DISTINCT appid) AS apps,
+       count(DISTINCT appid) FILTER (WHERE appid IN (SELECT string_split(line, ':')[1] FROM app_dict_lines WHERE contains(line, ':'))) AS known_apps
+FROM bid_log GROUP BY channelid
+"""

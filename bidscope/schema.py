@@ -6,8 +6,6 @@ below.  The typed log (Parquet) keeps the same names, order and types.
 
 from __future__ import annotations
 
-from pyspark.sql import types as T
-
 # The 85 log columns in their positional order, with their stored types.
 # Field 22 is called "longitude"; older files name it "long".
 LOG_COLUMNS: tuple[tuple[str, str], ...] = (
@@ -106,19 +104,6 @@ LEGACY_LONGITUDE = "long"
 # The five raw device id columns, in the order a device id is chosen from them.
 DEVICE_ID_COLUMNS: tuple[str, ...] = ("imei", "mac", "idfa", "openudid", "androidid")
 
-_SPARK_TYPES = {"string": T.StringType(), "int": T.IntegerType(), "double": T.DoubleType()}
-
-
-def log_schema(longitude_name: str = "longitude") -> T.StructType:
-    """The typed log as a Spark schema."""
-    fields = []
-    for name, kind in LOG_COLUMNS:
-        if name == "longitude":
-            name = longitude_name
-        fields.append(T.StructField(name, _SPARK_TYPES[kind], True))
-    return T.StructType(fields)
-
-
 def numeric_columns() -> list[tuple[int, str, str]]:
     """(position, name, type) of every int and double column."""
     return [(i, n, k) for i, (n, k) in enumerate(LOG_COLUMNS) if k != "string"]

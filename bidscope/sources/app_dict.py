@@ -58,25 +58,21 @@ def app_dict_parse(lines: DataFrame, on_malformed: str = "fail") -> DataFrame:
     """Parse ``(seq, batch, line)`` rows into ``(seq, batch, appid, appname)``.
 
     With ``on_malformed='fail'`` a line with no colon fails the job when the
-    plan runs (a distributed check, no driver-side scan); with ``'drop'`` such
+    plan runs, whichever columns it needs (a distributed check); with ``'drop'`` such
     lines are left out.  Repeated app ids all stay.
     """
     if on_malformed not in ON_MALFORMED:
         raise ValueError(f"on_malformed must be one of {ON_MALFORMED}, got {on_malformed!r}")
     line = F.col("line")
-    if on_malformed == "drop":
-        kept = lines.where(well_formed(line))
-        appid = dict_appid(line)
-    else:
-        kept = lines
-        appid = F.when(
-            well_formed(line), dict_appid(line)
-        ).otherwise(F.raise_error(F.concat(F.lit("malformed app dictionary line (no colon) at seq "),
-                                           F.col("seq").cast("string"))).cast("string"))
+    fine = well_formed(line)
+    if on_malformed == "fail":
+        message = F.concat(F.lit("malformed app dictionary line (no colon) at seq "), F.col("seq").cast("string"))
+        fine = F.when(fine, True).otherwise(F.raise_error(message).cast("boolean"))
+    kept = lines.where(fine)
     return kept.select(
         F.col("seq"),
         F.col("batch").cast("int").alias("batch"),
-        appid.alias("appid"),
+        dict_appid(line).alias("appid"),
         dict_appname(line).alias("appname"),
     )
 

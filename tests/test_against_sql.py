@@ -49,7 +49,7 @@ CASES = {
     "log_ingest_quarantine": (ingest.log_ingest_quarantine, ingest.LOG_INGEST_QUARANTINE_SQL),
     "log_parse_audit": (ingest.log_parse_audit, ingest.LOG_PARSE_AUDIT_SQL),
     "late_event_report": (ingest.late_event_report, ingest.LATE_EVENT_REPORT_SQL),
-    "app_dict_parse": (dictionary.app_dict_parse, dictionary.APP_DICT_PARSE_SQL),
+    "app_dict_parse": (dictionary.well_formed_names, dictionary.APP_DICT_PARSE_SQL),
     "app_dict_validate": (dictionary.app_dict_validate, dictionary.APP_DICT_VALIDATE_SQL),
     "app_dict_latest": (dictionary.app_dict_latest, dictionary.APP_DICT_LATEST_SQL),
     "app_dict_conflicts": (dictionary.app_dict_conflicts, dictionary.APP_DICT_CONFLICTS_SQL),
@@ -75,7 +75,7 @@ CASES = {
     "device_app_reach": (devices.device_app_reach, devices.DEVICE_APP_REACH_SQL),
     "log_duplicate_report": (quality.log_duplicate_report, quality.LOG_DUPLICATE_REPORT_SQL),
     "top_apps_per_province": (quality.top_apps_per_province, quality.TOP_APPS_PER_PROVINCE_SQL),
-    "sql_over_views": (quality.media_funnel_over_views, quality.SQL_OVER_VIEWS_SQL),
+    "caller_sql_report": (quality.caller_sql_report, quality.APPS_PER_CHANNEL_SQL),
     "raw_fields": (ingest.raw_fields, ingest.RAW_FIELDS_SQL),
     "accepted_lines": (ingest.accepted_lines, ingest.ACCEPTED_LINES_SQL),
     "typed_log_from_text": (ingest.typed_log_from_text, ingest.TYPED_LOG_FROM_TEXT_SQL),

@@ -56,6 +56,32 @@ def test_store_upsert_keeps_other_ids(spark, scratch):
     assert len(store.committed_versions(spark, f"{scratch}/store")) == 1
 
 
+def test_no_load_is_lost(spark, scratch):
+    root, base = f"{scratch}/store", spark.createDataFrame([], "appid string, appname string")
+
+    def load(batch, *lines):
+        rows = [(i, 0, line) for i, line in enumerate(lines)]
+        found = store.load_batch(spark, root, base, batch, app_dict_parse(spark.createDataFrame(rows, LINES)))
+        return {r.appid: r.appname for r in found.collect()}
+
+    assert load(None, "a:one") == {"a": "one"}
+    assert load(None, "a:two", "b:new") == {"a": "two", "b": "new"}
+    assert load(3, "c:") == {"a": "two", "b": "new", "c": ""}
+    # The same names again, in another order, change nothing.
+    assert load(1, "b:new", "a:two") == load(3, "c:") == {"a": "two", "b": "new", "c": ""}
+    with pytest.raises(ValueError, match="other names"):
+        load(3, "c:other")
+    with pytest.raises(ValueError, match="older"):
+        load(2, "d:late")
+
+
+def test_malformed_line_fails_whatever_is_read(spark):
+    parsed = app_dict_parse(spark.createDataFrame([(1, 0, "a:x"), (2, 0, "no colon")], LINES))
+    for read in (parsed.count, parsed.select("appname").collect):
+        with pytest.raises(Exception, match="malformed"):
+            read()
+
+
 def test_replay_resumes_after_the_last_committed_batch(spark, scratch):
     base = spark.createDataFrame([("a", "base")], "appid string, appname string")
     lines = spark.createDataFrame(

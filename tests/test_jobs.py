@@ -63,7 +63,7 @@ def test_media_funnel_csv_job_with_dictionary_files(spark, sf0001, raw):
 def test_dictionary_load_job_then_store_report(spark, sf0001, raw):
     src, dict_dir, scratch = raw
     root = f"{scratch}/store"
-    main(["dictionary-load", dict_dir, root, "--base", f"{sf0001}/app_name_store.parquet"], spark)
+    main(["dictionary-load", dict_dir, root, "--base", f"{sf0001}/app_name_store.parquet", "--on-malformed", "drop"], spark)
     from bidscope.operators.store import current_store
 
     _, current = current_store(spark, root, spark.createDataFrame([], "appid string, appname string"))

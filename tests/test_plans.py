@@ -68,11 +68,25 @@ def test_filters_reach_the_parquet_scan(spark, sf0001):
     assert "EqualTo(requestmode,2)" in top and "EqualTo(iseffective,1)" in top
 
 
-def test_spreading_adds_no_shuffle_to_a_scan_with_enough_splits(spark):
-    from bidscope.sources.tables import spread
-
-    cores = spark.sparkContext.defaultParallelism
-    wide = spark.range(0, 1000, numPartitions=cores * 2)
-    assert spread(wide) is wide
-    narrow = spark.range(0, 1000, numPartitions=1)
-    assert spread(narrow).rdd.getNumPartitions() == cores
+def test_raw_lines_are_read_without_a_shuffle(spark, sf0001):
+    from bidscope.plans import ingest
+
+    for build in (ingest.raw_fields, ingest.accepted_lines, ingest.typed_log_from_text):
+        assert "Exchange" not in _formatted(build(spark, sf0001))
+
+
+def test_duplicates_take_one_scan_and_one_exchange(spark, sf0001):
+    import re
+
+    from bidscope.plans import quality
+
+    plan = _formatted(quality.log_duplicate_report(spark, sf0001))
+    assert len(re.findall(r"^\(\d+\) Exchange", plan, re.M)) == len(re.findall(r"^\(\d+\) Scan", plan, re.M)) == 1
+    assert "Join" not in plan
+
+
+def test_events_are_counted_before_rows_multiply(spark, sf0001):
+    for build, node in ((devices.device_tag_profile, "Generate"), (funnels.geo_funnel_rollup, "Expand")):
+        steps = [line for line in _formatted(build(spark, sf0001)).splitlines() if line.startswith("(")]
+        names = [line.split()[1] for line in steps]
+        assert names.index("HashAggregate") < names.index(node)
