@@ -141,3 +141,19 @@ def dealt(keys: np.ndarray, buckets: int):
     edges = np.flatnonzero(np.diff(bucket[order])) + 1
     for chunk in np.split(order, edges) if len(order) else []:
         yield int(bucket[chunk[0]]), chunk
+
+
+def anchors(words: Words, width: int, at: np.ndarray) -> np.ndarray:
+    """For the windows that start ``at``: the smallest fingerprint of a short run of words inside.
+
+    Equal windows have equal anchors, and neighbouring windows mostly share one,
+    so dealing windows out by anchor keeps stretches of a text together.
+    """
+    short = max(1, width // 4)
+    start = np.arange(max(0, len(words.hashes) - short + 1))
+    least, covered, span = mixed(_runs(words.hashes, start, start + short)), 1, width - short + 1
+    while covered < span:
+        step = min(covered, span - covered)
+        least = np.minimum(least[:-step], least[step:])
+        covered += step
+    return least[at]

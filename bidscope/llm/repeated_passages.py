@@ -1,7 +1,7 @@
 """Removes passages that occur more than once in a corpus.
 
-Every run of ``width`` words is fingerprinted, and fingerprints are dealt out by
-value, so that all occurrences of a passage meet wherever they stand.  A word is
+Every run of ``width`` words is fingerprinted and dealt out by its smallest short
+word run, so that all occurrences of a passage meet wherever they stand.  A word is
 removed when some run that covers it also starts elsewhere, in the same document
 or another one.  All copies go, the first included; runs are judged on the
 corpus as it came.
@@ -20,10 +20,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidscope.llm.hashing import Words, dealt, slices, text_words, windows
+from bidscope.llm.hashing import Words, anchors, dealt, slices, text_words, windows
 from bidscope.sources.tables import read_table
 
 BUCKET_WINDOWS = 2_000_000
+SLICE_BYTES = 4 << 20
+HASH_BYTES = 7  # the bucket tells windows apart as well
 BUCKET = "bucket long, hashes binary, known binary, owners binary, counts binary, places binary, settled boolean"
 
 
@@ -47,7 +49,7 @@ def _places(owners: np.ndarray, places: np.ndarray) -> tuple[bytes, bytes, bytes
 
 def _deal(batches, width: int, buckets: int):
     """Deal the batch's runs of words out by fingerprint."""
-    for batch in slices(batches):
+    for batch in slices(batches, limit=SLICE_BYTES):
         words = text_words(batch["text"])
         hashes, at = windows(words, width)
         if not len(at):
@@ -63,9 +65,10 @@ def _deal(batches, width: int, buckets: int):
         rows = []
         if repeated.any():
             rows.append((int(at[0]) % buckets, b"", b"", *_places(owners[repeated], places[repeated]), True))
+        keys = anchors(words, width, at)[sent]
         hashes, known, owners, places = hashes[sent], repeated[sent], owners[sent], places[sent]
-        for bucket, i in dealt(hashes, buckets):
-            rows.append((bucket, hashes[i].tobytes(), np.packbits(known[i]).tobytes(), *_places(owners[i], places[i]), False))
+        for bucket, i in dealt(keys, buckets):
+            rows.append((bucket, hashes[i].view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES].tobytes(), np.packbits(known[i]).tobytes(), *_places(owners[i], places[i]), False))
         kinds = [pa.int64(), *[pa.binary()] * 5, pa.bool_()]
         yield pa.RecordBatch.from_arrays(
             [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)],
@@ -76,12 +79,15 @@ def _deal(batches, width: int, buckets: int):
 def _repeats(table: pa.Table) -> pa.Table:
     """The places in one bucket whose run of words occurs elsewhere too."""
     blocks = table.to_pylist()
-    hashes = np.concatenate([np.frombuffer(b["hashes"], np.uint64) for b in blocks])
+    data = np.frombuffer(b"".join(b["hashes"] for b in blocks), np.uint8).reshape(-1, HASH_BYTES)
+    hashes = np.zeros((len(data), 8), np.uint8)
+    hashes[:, :HASH_BYTES] = data
+    hashes = hashes.view(np.uint64).ravel()
     order = np.argsort(hashes)
     begins = np.append(True, hashes[order][1:] != hashes[order][:-1])[: len(order)]
     repeated = np.zeros(len(hashes), bool)
     repeated[order] = ~(begins & np.append(begins[1:], True)[: len(order)])
-    known = np.concatenate([np.unpackbits(np.frombuffer(b["known"], np.uint8), count=len(b["hashes"]) // 8) for b in blocks]).astype(bool)
+    known = np.concatenate([np.unpackbits(np.frombuffer(b["known"], np.uint8), count=len(b["hashes"]) // HASH_BYTES) for b in blocks]).astype(bool)
     starts = np.flatnonzero(begins)
     if len(starts):
         told = np.repeat(np.logical_or.reduceat(known[order], starts), np.diff(np.append(starts, len(order))))
@@ -117,7 +123,7 @@ def joined_words(words: Words, kept: np.ndarray) -> pa.Array:
 
 
 def _remove(batches, width: int):
-    for batch in slices(batches):
+    for batch in slices(batches, limit=SLICE_BYTES):
         words = text_words(batch["text"])
         change = np.zeros(len(words.hashes) + 1, np.int64)
         for first, found in zip(words.first.tolist(), batch["places"].to_pylist(), strict=False):
