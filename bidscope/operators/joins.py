@@ -3,7 +3,7 @@
 A dimension (the app dictionary, the name store) is broadcast to every task
 only after two checks: the optimizer's size estimate of the dimension's plan
 (no job; for filtered or aggregated inputs it is an overestimate, so the check
-errs on the safe side) and an exact row count bounded by ``max_rows + 1``.
+errs on the safe side; columns of fixed width need none) and an exact row count bounded by ``max_rows + 1``.
 Within both bounds the join is a broadcast hash join, so a hot key on the fact
 side (one app with a tenth of all events) never meets a single reducer.
 Beyond them the dimension is stored first and then joined by a shuffle: adaptive
@@ -13,10 +13,12 @@ stands right below the join.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Broadcast bounds; dictionary-sized tables stay far below both.
 MAX_BROADCAST_ROWS = 2_000_000
@@ -24,16 +26,27 @@ MAX_BROADCAST_BYTES = 256 * 1024 * 1024
 
 
 def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of a plan, in bytes (planning only, no job)."""
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size if isinstance(size, int) else int(size.toString())
+    """The optimizer's size estimate of a plan, in bytes (planning only, no job).
+
+    Estimates multiply with every join; one too long to be read as a number counts as the largest size.
+    """
+    try:
+        size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+        return size if isinstance(size, int) else int(size.toString())
+    except ValueError:
+        return sys.maxsize
+
+
+def fixed_width(df: DataFrame) -> bool:
+    """Whether every column is a number, date or flag, so that the row count alone bounds the size."""
+    return all(isinstance(f.dataType, T.NumericType | T.BooleanType | T.DatetimeType) for f in df.schema)
 
 
 def sized_for_broadcast(
     df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, max_bytes: int = MAX_BROADCAST_BYTES
 ) -> DataFrame:
     """``df`` with a broadcast hint when it is proven small enough, else unchanged."""
-    if estimated_bytes(df) > max_bytes:
+    if not fixed_width(df) and estimated_bytes(df) > max_bytes:
         return df
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
