@@ -30,7 +30,7 @@ from bidscope.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
 END = 2
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 500_000
 PART_BYTES = 32 << 20
 PARTS = "part long, name string, n_documents long, n_tokens long, width long"
 PUNCTUATED = re.compile(r"([^\W\d_]+)([.,]+)")
@@ -48,7 +48,7 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.wide = self.tokenizer.get_vocab_size() > 1 << 16
-        self.known: dict[str, np.ndarray] = {}
+        self.known: dict[str, bytes] = {}
 
     def _learn(self, pieces: set[str]) -> None:
         new = [p for p in pieces if p not in self.known]
@@ -60,7 +60,7 @@ class WordTokenizer:
             found = self.tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
             ids, word = np.array(found.ids, np.uint32), np.array(found.word_ids, np.int64)
             cuts = np.searchsorted(word, np.arange(len(part) + 1)).tolist()
-            self.known.update(zip(part, (ids[a:b] for a, b in zip(cuts, cuts[1:])), strict=True))
+            self.known.update(zip(part, (ids[a:b].tobytes() for a, b in zip(cuts, cuts[1:])), strict=True))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All token ids of the texts, and how many each text has; a null text has none."""
@@ -68,9 +68,9 @@ class WordTokenizer:
         coded = split.flatten().dictionary_encode()
         pairs = [m.groups() if (m := PUNCTUATED.fullmatch(w)) else (w, "") for w in coded.dictionary.to_pylist()]
         self._learn({piece for pair in pairs for piece in pair if piece})
-        ids = [np.concatenate((self.known[a], self.known[b])) if b else self.known[a] for a, b in pairs]
-        sizes = np.array([len(i) for i in ids], np.int64)
-        flat = np.concatenate(ids) if ids else np.zeros(0, np.uint32)
+        ids = [self.known[a] + self.known[b] if b else self.known[a] for a, b in pairs]
+        sizes = np.array([len(i) // 4 for i in ids], np.int64)
+        flat = np.frombuffer(b"".join(ids), np.uint32)
         word = coded.indices.to_numpy()
         lengths = sizes[word]
         ends = np.cumsum(lengths)
