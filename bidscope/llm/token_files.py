@@ -68,7 +68,7 @@ class WordTokenizer:
         coded = split.flatten().dictionary_encode()
         pairs = [m.groups() if (m := PUNCTUATED.fullmatch(w)) else (w, "") for w in coded.dictionary.to_pylist()]
         self._learn({piece for pair in pairs for piece in pair if piece})
-        ids = [self.known[a] + self.known[b] if b else self.known[a] for a, b in pairs]
+        ids = [self.known[a] + self.known[b] if b else self.known.get(a, b"") for a, b in pairs]
         sizes = np.array([len(i) // 4 for i in ids], np.int64)
         flat = np.frombuffer(b"".join(ids), np.uint32)
         word = coded.indices.to_numpy()
