@@ -204,7 +204,7 @@ def _linked(documents: DataFrame, tasks: DataFrame, width: int, similarity: floa
     """Search each task's sets; ``tasks`` has doc_id, set_id, n_shingles, task and label."""
     tasks = tasks.checkpoint()
     total = tasks.agg(F.sum("n_shingles")).first()[0] or 0
-    parts = math.ceil(total / BLOCK_SHINGLES) + 7
+    parts = math.ceil(4 * total / BLOCK_SHINGLES) + 7  # so many that full blocks seldom share one
     return (
         dimension_join(documents, tasks.select("doc_id", "set_id", "task", "label"), "doc_id", "inner")
         .mapInArrow(partial(_with_shingles, width=width), "set_id long, task long, label long, shingles binary")

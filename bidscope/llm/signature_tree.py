@@ -13,7 +13,7 @@ import numpy as np
 
 BITS = 2048
 FAN = 8
-CHUNK = 1 << 16
+CHUNK = 1 << 13
 
 
 class Connected:
@@ -42,10 +42,13 @@ class Connected:
 
 def bitmaps(sets: list[np.ndarray]) -> np.ndarray:
     """One row of ``BITS`` bits per set: the bits that its fingerprints fall on."""
-    out = np.zeros((len(sets), BITS), bool)
+    out = np.zeros((len(sets), BITS // 8), np.uint8)
+    row = np.zeros(BITS, bool)
     for i, s in enumerate(sets):
-        out[i, (s % np.uint64(BITS)).astype(np.int64)] = True
-    return np.packbits(out, axis=1).view(np.uint64)
+        row[:] = False
+        row[(s % np.uint64(BITS)).astype(np.int64)] = True
+        out[i] = np.packbits(row)
+    return out.view(np.uint64)
 
 
 class Tree:

@@ -75,7 +75,9 @@ class WordTokenizer:
         lengths = sizes[word]
         ends = np.cumsum(lengths)
         first = (np.cumsum(sizes) - sizes)[word]
-        tokens = flat[np.arange(ends[-1] if len(ends) else 0) + np.repeat(first - (ends - lengths), lengths)]
+        places = np.repeat((first - (ends - lengths)).astype(np.int32), lengths)
+        places += np.arange(len(places), dtype=np.int32)
+        tokens = flat[places]
         before = np.append(0, ends)
         bounds = np.append(0, np.cumsum(pc.list_value_length(split).to_numpy(zero_copy_only=False)))
         return tokens, np.diff(before[bounds])
@@ -83,7 +85,7 @@ class WordTokenizer:
 
 @lru_cache(maxsize=2)
 def _tokenizer(path: str) -> WordTokenizer:
-    """One tokenizer, with the words it knows, for all tasks of a Python worker."""
+    """One tokenizer for all tasks of a Python worker."""
     return WordTokenizer(path)
 
 
@@ -107,6 +109,7 @@ def _write(batches, folder: str, tokenizer: str, end: int):
             documents.write(batch["doc_id"].to_numpy().astype("<i8").tobytes())
             n_tokens += len(tokens) + len(ends)
             n_documents += len(ends)
+    coder.known.clear()  # the worker lives on, and other stages need its memory
     yield pa.RecordBatch.from_pydict(
         {"part": [part], "name": [name], "n_documents": [n_documents], "n_tokens": [n_tokens], "width": [kind.itemsize]}
     )
