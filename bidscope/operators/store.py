@@ -98,6 +98,19 @@ def load_batch(spark: SparkSession, root: str, base: DataFrame, batch: int | Non
     return spark.read.parquet(target)
 
 
+def store_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """``(appid, change, old_name, new_name)`` for every id that a load added or renamed."""
+    old = before.select("appid", F.col("appname").alias("old_name"), F.lit(True).alias("known"))
+    return (
+        after.join(old, "appid", "left")
+        .where("known is null or not (appname <=> old_name)")
+        .select(
+            "appid", F.when(F.col("known"), "renamed").otherwise("added").alias("change"), "old_name",
+            F.col("appname").alias("new_name"),
+        )
+    )
+
+
 def replay_batches(
     spark: SparkSession, root: str, base: DataFrame, parsed: DataFrame, batches: list[int]
 ) -> DataFrame:

@@ -54,6 +54,21 @@ def app_dict_store_replay(spark: SparkSession, tables_dir: str, store_root: str
     return store.replay_batches(spark, store_root, read_name_store(spark, tables_dir), parsed, batches)
 
 
+def app_dict_load_changes(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """Apply every load batch in ascending order and report the app ids that each one added or renamed.
+
+    Batches that a kept store holds already change nothing and give no rows.
+    """
+    store_root = store_root or fresh_dir(spark, "app_name_store")
+    base, parsed = read_name_store(spark, tables_dir), app_dict_parse(spark, tables_dir, "drop")
+    changes = spark.createDataFrame([], "batch int, appid string, change string, old_name string, new_name string")
+    for batch in sorted(r["batch"] for r in parsed.select("batch").distinct().collect()):
+        before = store.current_store(spark, store_root, base)[1]
+        after = store.load_batch(spark, store_root, base, batch, parsed.where(F.col("batch") == batch))
+        changes = changes.unionByName(store.store_changes(before, after).withColumn("batch", F.lit(batch)))
+    return changes
+
+
 # DuckDB restatements.  Dictionary lines split at ':' keeping empty parts.
 _PARSED_SQL = """
 SELECT seq, batch, string_split(line, ':')[1] AS appid, string_split(line, ':')[2] AS appname
@@ -97,3 +112,14 @@ WITH l AS (SELECT appid, arg_max(appname, batch * 1000000000000 + seq) AS appnam
 SELECT appid, appname FROM app_name_store WHERE appid NOT IN (SELECT appid FROM l)
 UNION ALL SELECT appid, appname FROM l
 """
+APP_DICT_LOAD_CHANGES_SQL = f"""
+WITH named AS (
+  SELECT -1 AS batch, appid, appname FROM app_name_store
+  UNION ALL
+  SELECT batch, appid, arg_max(appname, seq) FROM ({_PARSED_SQL}) GROUP BY batch, appid),
+steps AS (
+  SELECT batch, appid, appname AS new_name, lag(appname) OVER w AS old_name, row_number() OVER w AS step
+  FROM named WINDOW w AS (PARTITION BY appid ORDER BY batch))
+SELECT batch, appid, CASE WHEN step = 1 THEN 'added' ELSE 'renamed' END AS change, old_name, new_name
+FROM steps WHERE batch >= 0 AND (step = 1 OR new_name IS DISTINCT FROM old_name)
+"""

@@ -55,6 +55,7 @@ CASES = {
     "app_dict_conflicts": (dictionary.app_dict_conflicts, dictionary.APP_DICT_CONFLICTS_SQL),
     "app_dict_store_load": (dictionary.app_dict_store_load, dictionary.APP_DICT_STORE_LOAD_SQL),
     "app_dict_store_replay": (dictionary.app_dict_store_replay, dictionary.APP_DICT_STORE_REPLAY_SQL),
+    "app_dict_load_changes": (dictionary.app_dict_load_changes, dictionary.APP_DICT_LOAD_CHANGES_SQL),
     "app_name_fill_per_event": (media.app_name_fill_per_event, media.APP_NAME_FILL_PER_EVENT_SQL),
     "app_name_store_lookup": (media.app_name_store_lookup, media.APP_NAME_STORE_LOOKUP_SQL),
     "app_name_replace_placeholder": (media.app_name_replace_placeholder, media.APP_NAME_REPLACE_PLACEHOLDER_SQL),

@@ -105,3 +105,11 @@ def test_real_dictionary_fails_on_its_malformed_lines_unless_dropped(spark, data
     lines = read_dict_lines(spark, tables)
     well_formed = lines.where(F.instr("line", ":") > 0).count()
     assert dictionary.app_dict_parse(spark, tables, "drop").count() == well_formed < lines.count()
+
+
+def test_changes_name_added_and_renamed_apps(spark):
+    before = spark.createDataFrame([("a", "A"), ("b", ""), ("c", "C")], "appid string, appname string")
+    after = spark.createDataFrame([("a", "A"), ("b", "B"), ("c", "C"), ("d", "")], "appid string, appname string")
+    got = {tuple(r) for r in store.store_changes(before, after).collect()}
+    assert got == {("b", "renamed", "", "B"), ("d", "added", None, "")}
+    assert store.store_changes(after, after).isEmpty()
