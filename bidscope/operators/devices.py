@@ -8,7 +8,7 @@ bounded by the slot types and names in use, never by the device's traffic.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bidscope.functions.devices import (
@@ -18,7 +18,7 @@ from bidscope.functions.devices import (
     slot_name_tag,
     slot_type_tag,
 )
-from bidscope.functions.parsing import event_day
+from bidscope.functions.parsing import event_day, event_time
 
 
 def device_id_resolve(log: DataFrame, keep: tuple[str, ...] = ("sessionid",)) -> DataFrame:
@@ -268,3 +268,42 @@ def ad_order_reach_frequency(log: DataFrame) -> DataFrame:
     )
     per_device = seen.join(comp, "node").groupBy("adorderid", "component").agg(F.count_distinct("sessionid").alias("frequency"))
     return per_device.groupBy("adorderid", "frequency").agg(F.count("*").alias("devices"))
+
+
+def device_request_peaks(log: DataFrame, seconds: int = 600) -> DataFrame:
+    """Per identity group: its ad requests, and the most that fall within ``seconds`` from one of them.
+
+    A session's requests in one group count once, at the earliest time.  Rows
+    without a usable id or a valid time are left out.  Requests are counted per second and
+    spans are searched within stretches of six times their length, so a very busy
+    group is spread over many tasks.  Ties go to the earliest span.
+    """
+    edges, nodes = _edges_and_nodes(log)
+    comp = connected_components(edges, nodes, normalized=True).checkpoint()
+    requests = (
+        log.where(F.col("requestmode") == 1)
+        .select(F.array_min(identity_nodes()).alias("node"), "sessionid", F.unix_seconds(event_time(F.col("requestdate"))).alias("at"))
+        .where("node is not null and at is not null")
+        .groupBy("node", "sessionid")
+        .agg(F.min("at").alias("at"))
+        .checkpoint()
+    )
+    per_second = (
+        requests.join(comp, "node")
+        .groupBy(F.col("component").alias("component_id"), "sessionid")
+        .agg(F.min("at").alias("at"))
+        .groupBy("component_id", "at")
+        .agg(F.count("*").alias("n"))
+    )
+    # A span that starts in one stretch may end in the next, so each second also joins the stretch before.
+    stretch = F.floor(F.col("at") / (6 * seconds))
+    earlier = F.floor((F.col("at") - seconds + 1) / (6 * seconds))
+    dealt = per_second.withColumn("own", stretch).withColumn("stretch", F.explode(F.array_distinct(F.array(stretch, earlier))))
+    span = Window.partitionBy("component_id", "stretch").orderBy("at").rangeBetween(0, seconds - 1)
+    return (
+        dealt.withColumn("within", F.sum("n").over(span))
+        .where("stretch = own")
+        .groupBy("component_id")
+        .agg(F.sum("n").alias("requests"), F.max(F.struct("within", (-F.col("at")).alias("before"))).alias("peak"))
+        .select("component_id", "requests", F.col("peak.within").alias("peak_requests"), F.timestamp_seconds(-F.col("peak.before")).alias("peak_start"))
+    )

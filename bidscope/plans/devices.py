@@ -35,6 +35,11 @@ def device_tag_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.device_tag_profile(parse_log_lines(read_log_text(spark, tables_dir)))
 
 
+def device_request_peaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each device's busiest ten minutes of ad requests, to expose invalid traffic."""
+    return ops.device_request_peaks(read_log(spark, tables_dir))
+
+
 def ad_order_reach_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Devices per ad order by how many sessions showed them its ad."""
     return ops.ad_order_reach_frequency(read_log(spark, tables_dir))

@@ -5,6 +5,9 @@ All events, devices and names are made up for the tests.
 
 from __future__ import annotations
 
+import random
+from datetime import datetime, timedelta
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -136,3 +139,19 @@ def test_rollup_adds_up_cities(events):
                  {"sessionid": "3", "requestmode": 1, "processnode": 1, "provincename": None})
     got = {(r.level, r.provincename, r.cityname): r.raw_requests for r in funnel.geo_funnel_rollup(log).collect()}
     assert got == {("city", "P", "C"): 1, ("city", "P", None): 1, ("city", None, "C"): 1, ("province", "P", None): 2, ("province", None, None): 1, ("all", None, None): 3}
+
+
+def test_busiest_ten_minutes(events):
+    start = datetime(2026, 6, 1, 10)
+    generator = random.Random(5)
+    after = {"861": [0, 599, 600, 1199, 1200], "862": [generator.randrange(12_000) for _ in range(150)]}
+    log = [{"sessionid": f"{i}-{n}", "requestmode": 1, "imei": i, "requestdate": str(start + timedelta(seconds=at))} for i, all_at in after.items() for n, at in enumerate(all_at)]
+    # A repeated request, one under another id of the device, and rows that do not count.
+    log += [{**log[0], "requestdate": "2026-06-01 10:00:05"}, {**log[1], "imei": "", "mac": "aa:1"}, {"sessionid": "link", "requestmode": 2, "imei": "861", "mac": "aa:1"},
+            {"sessionid": "x", "requestmode": 1, "imei": "000"}, {"sessionid": "y", "requestmode": 1, "imei": "861", "requestdate": "2026-06-01"}]
+    expected = []
+    for i, all_at in after.items():
+        peak, first = max((sum(at <= other < at + 600 for other in all_at), -at) for at in all_at)
+        expected.append((f"imei:{i}", len(all_at), peak, int((start - datetime(1970, 1, 1)).total_seconds()) - first))
+    peaks = devices.device_request_peaks(events(*log)).withColumn("peak_start", F.unix_seconds("peak_start"))
+    assert rows(peaks) == expected
