@@ -8,16 +8,21 @@ it.  Results hold a digest of the string, never the string itself.
 
 from __future__ import annotations
 
+import re
+from bisect import bisect_right
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidscope.llm.columns import let, words
-
 SHORTEST = 16
+CONTEXT_CHARS = 200
+LONG = re.compile(rf"[A-Za-z0-9+/_.@-]{{{SHORTEST},}}")
+DIGIT = re.compile("[0-9]")
+WORD = re.compile(r"[^\x20\x09-\x0D]+")
 TRAINING_ROWS = 20_000
 CONTEXT_FEATURES = 1024
 
@@ -33,27 +38,30 @@ DICTIONARY = (
 NUMBERS = ("_length", "_changes", "_digits", "_upper", "_distinct", "_dictionary")
 
 
+def _found(text: str | None) -> list[tuple[int, str, str, str]]:
+    """The candidates of one text: place, value, what stands before and the word after."""
+    spans = [m.span() for m in LONG.finditer(text or "") if DIGIT.search(m[0])]
+    if not spans:
+        return []
+    starts, ends = zip(*(m.span() for m in WORD.finditer(text)), strict=True)
+    rows = []
+    for start, end in spans:
+        word, last = bisect_right(starts, start) - 1, bisect_right(starts, end - 1)
+        before = text[max(starts[max(0, word - 2)], start - CONTEXT_CHARS) : start]
+        after = text[starts[last] : min(ends[last], starts[last] + CONTEXT_CHARS)] if last < len(starts) else ""
+        rows.append((word, text[start:end], before, after))
+    return rows
+
+
 def candidates(documents: DataFrame) -> DataFrame:
     """``(doc_id, path, word, value, before, after)``: every long string with a digit, with its neighbours.
 
-    ``word`` is the word's place in the text.  ``before`` holds the two words
-    before it and what precedes the value within its own word.
+    One word may hold several.  ``word`` is the word's place in the text.
+    ``before`` holds the two words before it and what precedes the value within
+    its own word, up to ``CONTEXT_CHARS`` characters in all.
     """
-    value = rf"[A-Za-z0-9+/_.@-]{{{SHORTEST},}}"
-
-    def found(w: Column) -> Column:
-        at = F.filter(F.sequence(F.lit(0), F.size(w) - 1), lambda i: F.get(w, i).rlike(value) & F.get(w, i).rlike("[0-9]"))
-        return F.transform(at, lambda i: F.struct(
-            i.alias("word"), F.get(w, i).alias("whole"), F.concat_ws(" ", F.get(w, i - 2), F.get(w, i - 1)).alias("left"), F.get(w, i + 1).alias("after")))
-
-    some = let(words("text"), lambda w: F.when(F.size(w) > 0, found(w)))
-    rows = documents.where(F.col("text").rlike(value)).select("*", F.explode(some).alias("_found")).select(*documents.columns, "_found.*")
-    return (
-        rows.withColumn("value", F.regexp_extract("whole", value, 0))
-        .where(F.col("value").rlike("[0-9]"))
-        .withColumn("before", F.concat_ws(" ", "left", F.regexp_extract("whole", rf"^(.*?){value}", 1)))
-        .drop("whole", "left", "text")
-    )
+    found = F.udf(_found, "array<struct<word: int, value: string, before: string, after: string>>", useArrow=True)
+    return documents.select("*", F.explode(found("text")).alias("_found")).select(*documents.columns, "_found.*").drop("text")
 
 
 def with_features(found: DataFrame) -> DataFrame:

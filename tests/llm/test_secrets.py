@@ -29,3 +29,14 @@ def test_held_out_findings(spark):
     assert len(rows) == 300 and all(len(r.value_sha256) == 64 for r in rows)
     assert sum(r.is_secret == asked[r.doc_id][3] for r in rows) >= 290
     assert secrets.scan(spark.createDataFrame([], schema), model).collect() == []
+
+
+def test_every_long_string_of_a_word_is_a_candidate(spark):
+    # Made-up credentials.
+    one, two = "wJa1rXUtnFEMI/K7MDENG", "abcd1234abcd1234abcd"
+    texts = [f"set AWS_SECRET_ACCESS_KEY={one} now", f'{{"aws_secret_access_key":"{two}","other_key_of_the_user":"{one}"}}']
+    docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id long, text string, path string")
+    rows = sorted(secrets.candidates(docs).collect(), key=lambda r: (r.doc_id, r.before))
+    assert [(r.doc_id, r.word, r.value) for r in rows] == [(0, 1, one), (1, 0, two), (1, 0, one)]
+    assert rows[0].before == "set AWS_SECRET_ACCESS_KEY=" and rows[0].after == "now"
+    assert rows[2].before.endswith('"other_key_of_the_user":"')
