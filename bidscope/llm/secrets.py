@@ -1,7 +1,7 @@
 """Finds credentials in documents and sorts out what only looks like one.
 
-Long strings with digits are candidates.  A random forest trained on labelled
-findings then judges each by its length, how often its characters change kind,
+Long strings with digits are candidates, and so is whatever follows a word such as
+password or key.  A random forest trained on labelled findings then judges each by its length, how often its characters change kind,
 how much of it dictionary words cover, the document's path, and the words around
 it.  Results hold a digest of the string, never the string itself.
 """
@@ -22,6 +22,15 @@ SHORTEST = 16
 CONTEXT_CHARS = 200
 LONG = re.compile(rf"[A-Za-z0-9+/_.@-]{{{SHORTEST},}}")
 DIGIT = re.compile("[0-9]")
+# A name with one of these words gives its value after = : or >; on its own, the word also gives what simply follows it.
+NAMES = "(?:pass(?:word|wd|phrase|code)|pwd|secret|token|credential|key)"
+NAMED = re.compile(
+    rf"""(?:{NAMES}[\w.-]{{0,40}}["'`\])]{{0,3}}\s{{0,20}}[:=]{{0,2}}[=:>]|(?<![a-z]){NAMES}s?(?:[_-][\w-]{{0,40}})?["'`]?(?=\s)(?:\s{{1,20}}(?:is|was)(?=[\s:]):?)?)\s{{0,20}}"""
+    r"""(?:\\"(?=([^"\\\n]+)\\")|"(?=((?:[^"\\\n]|\\.)+)")|'(?=([^'\n]+)')|`(?=([^`\n]+)`)|["'`]?(?=[^\s"'`]))""",
+    re.ASCII | re.IGNORECASE,
+)
+# Where a value without quotes ends: at white space, a quote, a tag, or a mark that another name follows.
+END = re.compile(r"""[\s"'`]|</|[,;&]+(?:[\w.-]{1,40}[=:]|["'`\s{}]|$)|$""", re.ASCII)
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 TRAINING_ROWS = 20_000
 CONTEXT_FEATURES = 1024
@@ -38,9 +47,28 @@ DICTIONARY = (
 NUMBERS = ("_length", "_changes", "_digits", "_upper", "_distinct", "_dictionary")
 
 
+def _spans(text: str) -> list[tuple[int, int]]:
+    """Where the candidates stand, each stretch once."""
+    spans = {m.span() for m in LONG.finditer(text) if DIGIT.search(m[0])}
+    bare: dict[int, list[int]] = {}
+    stop = 0
+    for m in NAMED.finditer(text):
+        if m.lastindex:
+            spans.add(m.span(m.lastindex))
+        else:
+            if m.end() >= stop:
+                stop = END.search(text, m.end()).start()
+            bare.setdefault(stop, []).append(m.end())
+    for stop, starts in bare.items():
+        end = starts[0] + len(text[starts[0] : stop].rstrip(".,:;)]}"))  # closing marks belong to the text around
+        # Names may follow each other, as in password=token=...: the first and the last then give a value.
+        spans |= {(start, end) for start in (starts[0], starts[-1]) if start < end}
+    return sorted(spans)
+
+
 def _found(text: str | None) -> list[tuple[int, str, str, str]]:
     """The candidates of one text: place, value, what stands before and the word after."""
-    spans = [m.span() for m in LONG.finditer(text or "") if DIGIT.search(m[0])]
+    spans = _spans(text or "")
     if not spans:
         return []
     starts, ends = zip(*(m.span() for m in WORD.finditer(text)), strict=True)
@@ -54,9 +82,10 @@ def _found(text: str | None) -> list[tuple[int, str, str, str]]:
 
 
 def candidates(documents: DataFrame) -> DataFrame:
-    """``(doc_id, path, word, value, before, after)``: every long string with a digit, with its neighbours.
+    """``(doc_id, path, word, value, before, after)``: every long string with a digit and every named value, with its neighbours.
 
-    One word may hold several.  ``word`` is the word's place in the text.
+    Named values follow a word such as password, secret, token or key, and may
+    have any length.  One word may hold several candidates.  ``word`` is the word's place in the text.
     ``before`` holds the two words before it and what precedes the value within
     its own word, up to ``CONTEXT_CHARS`` characters in all.
     """

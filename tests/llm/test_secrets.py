@@ -40,3 +40,33 @@ def test_every_long_string_of_a_word_is_a_candidate(spark):
     assert [(r.doc_id, r.word, r.value) for r in rows] == [(0, 1, one), (1, 0, two), (1, 0, one)]
     assert rows[0].before == "set AWS_SECRET_ACCESS_KEY=" and rows[0].after == "now"
     assert rows[2].before.endswith('"other_key_of_the_user":"')
+
+
+def test_named_values_of_any_length(spark):
+    # Made-up credentials.
+    named = {
+        "password=Tr0ub4dor3x": ["Tr0ub4dor3x"], "the password is hunter2.": ["hunter2"], '{"token":"a,b","user":1}': ["a,b"],
+        "secretAccessKey: abcdefghijKLMNOPqrst": ["abcdefghijKLMNOPqrst"], "?token=abc&user=x": ["abc"], "<password>a&b</password>": ["a&b"],
+        "pass = word, monkey business": [], "passphrase = 'correct horse'": ["correct horse"], "password=secret=abc": ["secret=abc", "abc"]}
+    docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(named)], "doc_id long, text string, path string")
+    got = [[] for _ in named]
+    for r in sorted(secrets.candidates(docs).collect(), key=lambda r: -len(r.value)):
+        got[r.doc_id].append(r.value)
+    assert got == list(named.values())
+
+
+def test_short_passwords_are_told_from_prose(spark):
+    rng = random.Random(3)
+
+    def made(i):
+        """A made-up short password, or prose with the same words."""
+        word = "".join(rng.choices("abcdefghijklmnop", k=6))
+        text, secret = rng.choice([(f"password={word.title()}{i % 100}", True), (f"the password to {word}", False), (f"key {word} here", False)])
+        return i, text, None, secret
+
+    schema = "doc_id long, text string, path string, secret boolean"
+    model = secrets.train(spark.createDataFrame([made(i) for i in range(400)], schema))
+    asked = [made(i) for i in range(100)]
+    rows = secrets.scan(spark.createDataFrame(asked, schema), model).collect()
+    assert {r.doc_id for r in rows} == set(range(100))
+    assert sum(r.is_secret == asked[r.doc_id][3] for r in rows) >= 95
