@@ -48,7 +48,7 @@ def _places(owners: np.ndarray, places: np.ndarray) -> tuple[bytes, bytes, bytes
 
 
 def _deal(batches, width: int, buckets: int):
-    """Deal the batch's runs of words out by fingerprint."""
+    """Deal the batch's runs of words out by anchor."""
     for batch in slices(batches, limit=SLICE_BYTES):
         words = text_words(batch["text"])
         hashes, at = windows(words, width)
@@ -64,7 +64,8 @@ def _deal(batches, width: int, buckets: int):
         sent[order[begins]] = True
         rows = []
         if repeated.any():
-            rows.append((int(at[0]) % buckets, b"", b"", *_places(owners[repeated], places[repeated]), True))
+            own, where = owners[repeated], places[repeated]
+            rows.extend((bucket, b"", b"", *_places(own[i], where[i]), True) for bucket, i in dealt(own.view(np.uint64), buckets))
         keys = anchors(words, width, at)[sent]
         hashes, known, owners, places = hashes[sent], repeated[sent], owners[sent], places[sent]
         for bucket, i in dealt(keys, buckets):
@@ -139,6 +140,14 @@ def _remove(batches, width: int):
         )
 
 
+def _dealt_out(rows: DataFrame, width: int) -> DataFrame:
+    """All runs of words and settled places, in buckets."""
+    # A text has at most half as many words as bytes; typical words have about six.
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = math.ceil(size / 6 / BUCKET_WINDOWS) + 7
+    return rows.mapInArrow(partial(_deal, width=width, buckets=buckets), BUCKET)
+
+
 def without_repeated_passages(documents: DataFrame, width: int = 35) -> DataFrame:
     """``(doc_id, text, n_words, n_removed)``: every document without the passages that repeat.
 
@@ -149,11 +158,8 @@ def without_repeated_passages(documents: DataFrame, width: int = 35) -> DataFram
     other's passages.  Other columns are ignored.
     """
     rows = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
-    # A text has at most half as many words as bytes; typical words have about six.
-    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = math.ceil(size / 6 / BUCKET_WINDOWS) + 7
     found = (
-        rows.mapInArrow(partial(_deal, width=width, buckets=buckets), BUCKET)
+        _dealt_out(rows, width)
         .groupBy("bucket")
         .applyInArrow(_repeats, "row_key long, places binary")
         .groupBy("row_key")

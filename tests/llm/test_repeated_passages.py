@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from bidscope.llm import repeated_passages as rp
 from tests.llm.texts import documents, phrase
@@ -45,3 +46,15 @@ def test_no_rows_and_repeated_ids(spark):
 def test_packed_numbers_come_back():
     for values in ([], [0], [5, 2, 2**40, -7], list(range(100))):
         assert rp.unpacked(rp.packed(np.array(values, np.int64))).tolist() == values
+
+
+def _rows(spark, texts):
+    return documents(spark, texts).select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
+
+
+def test_settled_places_spread_over_the_buckets(spark):
+    rng = random.Random(7)
+    texts = [" ".join(phrase(rng, 20)) for _ in range(60)]
+    dealt = rp._dealt_out(_rows(spark, texts * 2).repartition(1), 10).where("settled").groupBy("bucket").agg(F.sum(F.length("owners")).alias("n")).collect()
+    assert len(dealt) > 5
+    assert max(r.n for r in dealt) < 0.4 * sum(r.n for r in dealt)
