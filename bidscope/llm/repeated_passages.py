@@ -8,6 +8,8 @@ corpus as it came.
 
 Occurrences that meet in one batch are settled there, and one of them tells the
 rest of the corpus, so that no task gathers all places of a frequent passage.
+Where a short run is so frequent that too many different passages would meet, they
+are dealt out by their own fingerprints instead.
 """
 
 from __future__ import annotations
@@ -47,8 +49,20 @@ def _places(owners: np.ndarray, places: np.ndarray) -> tuple[bytes, bytes, bytes
     return owners[edges].tobytes(), packed(np.diff(np.append(edges, len(owners)))), packed(places)
 
 
-def _deal(batches, width: int, buckets: int):
-    """Deal the batch's runs of words out by anchor."""
+def _count(batches, width: int, buckets: int):
+    """How many runs of words the anchors would send to each bucket."""
+    counts = np.zeros(buckets, np.int64)
+    for batch in slices(batches, limit=SLICE_BYTES):
+        words = text_words(batch["text"])
+        _, at = windows(words, width)
+        if len(at):
+            counts += np.bincount((anchors(words, width, at) % np.uint64(buckets)).astype(np.int64), minlength=buckets)
+    some = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(counts[some])], ["bucket", "n"])
+
+
+def _deal(batches, width: int, buckets: int, crowded: np.ndarray):
+    """Deal the batch's runs of words out by anchor, those of ``crowded`` buckets by fingerprint."""
     for batch in slices(batches, limit=SLICE_BYTES):
         words = text_words(batch["text"])
         hashes, at = windows(words, width)
@@ -67,6 +81,7 @@ def _deal(batches, width: int, buckets: int):
             own, where = owners[repeated], places[repeated]
             rows.extend((bucket, b"", b"", *_places(own[i], where[i]), True) for bucket, i in dealt(own.view(np.uint64), buckets))
         keys = anchors(words, width, at)[sent]
+        keys = np.where(np.isin(keys % np.uint64(buckets), crowded), hashes[sent], keys)
         hashes, known, owners, places = hashes[sent], repeated[sent], owners[sent], places[sent]
         for bucket, i in dealt(keys, buckets):
             rows.append((bucket, hashes[i].view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES].tobytes(), np.packbits(known[i]).tobytes(), *_places(owners[i], places[i]), False))
@@ -141,11 +156,13 @@ def _remove(batches, width: int):
 
 
 def _dealt_out(rows: DataFrame, width: int) -> DataFrame:
-    """All runs of words and settled places, in buckets."""
+    """All runs of words and settled places, in buckets of bounded size."""
     # A text has at most half as many words as bytes; typical words have about six.
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = math.ceil(size / 6 / BUCKET_WINDOWS) + 7
-    return rows.mapInArrow(partial(_deal, width=width, buckets=buckets), BUCKET)
+    counts = rows.select("text").mapInArrow(partial(_count, width=width, buckets=buckets), "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
+    crowded = np.array([r.bucket for r in counts.where(F.col("n") > 2 * BUCKET_WINDOWS).collect()], np.uint64)
+    return rows.mapInArrow(partial(_deal, width=width, buckets=buckets, crowded=crowded), BUCKET)
 
 
 def without_repeated_passages(documents: DataFrame, width: int = 35) -> DataFrame:

@@ -7,10 +7,12 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from bidscope.llm import repeated_passages as rp
+from bidscope.llm.hashing import text_words, windows
 from tests.llm.texts import documents, phrase
 
 
@@ -58,3 +60,20 @@ def test_settled_places_spread_over_the_buckets(spark):
     dealt = rp._dealt_out(_rows(spark, texts * 2).repartition(1), 10).where("settled").groupBy("bucket").agg(F.sum(F.length("owners")).alias("n")).collect()
     assert len(dealt) > 5
     assert max(r.n for r in dealt) < 0.4 * sum(r.n for r in dealt)
+
+
+def test_runs_around_a_frequent_phrase_spread_over_the_buckets(spark, monkeypatch):
+    rng = random.Random(8)
+    # Two words that nearly all windows of ten share as their smallest pair.
+    pairs = [[f"p{i}", f"q{i}"] for i in range(3000)]
+    words = text_words(pa.array([" ".join(p) for p in pairs]))
+    hashes, _ = windows(words, 2)
+    common = pairs[int(np.argmin(hashes))]
+    texts = [" ".join(phrase(rng, 9, 10**6) + common + phrase(rng, 9, 10**6)) for _ in range(500)]
+    expected = brute_force(texts + texts[:3], 10)
+    monkeypatch.setattr(rp, "BUCKET_WINDOWS", 1000)
+    dealt = rp._dealt_out(_rows(spark, texts), 10).groupBy("bucket").agg(F.sum(F.length("hashes") / rp.HASH_BYTES).alias("n")).collect()
+    assert sum(r.n for r in dealt) == 500 * 11
+    assert max(r.n for r in dealt) < 2000
+    got = rp.without_repeated_passages(documents(spark, texts + texts[:3]), width=10).collect()
+    assert [tuple(r)[1:] for r in sorted(got, key=lambda r: r.doc_id)] == expected
