@@ -1,10 +1,11 @@
 """Mixes the sources of a corpus to target weights.
 
 Each source's documents are shuffled and laid end to end, as often as a document
-may repeat, then cut into blocks of equal word counts.  The mix is a row of
-slots.  Multiples of the golden ratio spread over [0, 1) more evenly than random
-numbers; each slot's point falls into one source's part of the cumulative
-targets, and a source's k-th slot takes its k-th block.  Any stretch of the mix
+may repeat, then cut into blocks of equal word counts, smaller ones for sources
+with a small target.  The mix is a row of slots.  Multiples of the golden ratio
+spread over [0, 1) more evenly than random numbers; each slot's point falls into
+one source's part of the cumulative numbers of blocks wanted, and a source's k-th
+slot takes its k-th block.  Any stretch of the mix
 thus holds the sources in nearly their target shares.
 """
 
@@ -23,6 +24,8 @@ from bidscope.sources.tables import read_table
 WEIGHTS = (5, 2, 1)
 GOLDEN = (math.sqrt(5) - 1) / 2
 SLOTS = 200_000
+BLOCK_WORDS = 1_000
+LEAST_BLOCKS = 32
 CELLS = 4096
 ROWS_PER_BUCKET = 20_000
 
@@ -52,12 +55,12 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], volume: float, mo
     )
 
 
-def _slots(targets: DataFrame, block: int, slots: int) -> DataFrame:
+def _slots(targets: DataFrame, slots: int) -> DataFrame:
     """``(position, rank, slot)``: which source each slot takes its next block from."""
     order = Window.orderBy("position")
-    whole = F.sum("target").over(Window.orderBy(F.lit(1)).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    whole = F.sum("blocks").over(Window.orderBy(F.lit(1)).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     parts = (
-        targets.withColumn("high", F.sum("target").over(order) / whole)
+        targets.withColumn("high", F.sum("blocks").over(order) / whole)
         .withColumn("low", F.coalesce(F.lag("high").over(order), F.lit(0.0)))
         .where("low < high")
         .select("position", "low", "high", F.explode(F.sequence(F.floor(F.col("low") * CELLS), F.floor(F.col("high") * CELLS))).alias("cell"))
@@ -77,15 +80,21 @@ def schedule(
 
     Returns doc_id, source, size, source_size, target, copy, first_word, n_words
     and slot.  Documents without words have one row without a slot.  ``volume``
-    must not exceed ``most``.  Repeated rows count as separate documents.
+    must not exceed ``most``.  There are about ``slots`` slots, and more where blocks
+    would exceed ``BLOCK_WORDS`` words or a source would get fewer than
+    ``LEAST_BLOCKS`` blocks.  Repeated rows count as separate documents.
     Columns other than doc_id, text and source are ignored.
     """
     spark = documents.sparkSession
     sizes = documents.select("doc_id", "source", word_count("text").alias("size")).checkpoint()
     targets = source_targets(sizes, weights, volume, most).checkpoint()
     rows, wanted = sizes.count(), targets.agg(F.sum("target")).first()[0] or 0
-    block = max(1, math.ceil(wanted / slots))
-    by_slot = _slots(targets, block, math.ceil(wanted / block))
+    largest = min(BLOCK_WORDS, max(1, math.ceil(wanted / slots)))
+    block = F.greatest(F.lit(1), F.least(F.lit(largest), F.floor(F.col("target") / LEAST_BLOCKS)))
+    # Two slots' width always holds a point, so that a target of a word or less gets a block too.
+    blocks = F.when(F.col("target") > 0, F.greatest(F.lit(2.0), F.col("target") / F.col("block"))).otherwise(0.0)
+    targets = targets.withColumn("block", block).withColumn("blocks", blocks)
+    by_slot = _slots(targets, math.ceil(targets.agg(F.sum("blocks")).first()[0] or 0))
     placed = (
         sizes.join(F.broadcast(targets) if targets.count() <= 100_000 else targets, sizes["source"].eqNullSafe(targets["source"]))
         .drop(targets["source"])
@@ -99,9 +108,9 @@ def schedule(
         .withColumn("start", F.col("start") + F.col("copy") * F.col("source_size"))
     )
     pieces = (
-        copies.withColumn("rank", F.explode(F.sequence(F.floor(F.col("start") / block), F.floor((F.col("start") + F.greatest("size", F.lit(1)) - 1) / block))))
-        .withColumn("from", F.greatest("start", F.col("rank") * block))
-        .withColumn("n_words", F.least(F.col("start") + F.col("size"), (F.col("rank") + 1) * block) - F.col("from"))
+        copies.withColumn("rank", F.explode(F.sequence(F.floor(F.col("start") / F.col("block")), F.floor((F.col("start") + F.greatest("size", F.lit(1)) - 1) / F.col("block")))))
+        .withColumn("from", F.greatest("start", F.col("rank") * F.col("block")))
+        .withColumn("n_words", F.least(F.col("start") + F.col("size"), (F.col("rank") + 1) * F.col("block")) - F.col("from"))
         .withColumn("first_word", F.col("from") - F.col("start"))
     )
     return pieces.join(by_slot, ["position", "rank"], "left").select(

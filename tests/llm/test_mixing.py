@@ -74,3 +74,24 @@ def test_mixed_documents_are_whole(spark, docs):
     rows = got.collect()
     assert all(texts[r.doc_id] == r.text for r in rows) and len(rows) > 300
     assert mixing.mixed(docs.limit(0)).collect() == []
+
+
+def test_small_sources_keep_their_share_in_a_large_mix(spark):
+    rng = random.Random(4)
+    small = {f"s{i}": 40 + i for i in range(12)}
+    texts = [" ".join(phrase(rng, 500)) for _ in range(200)] + [" ".join(phrase(rng, n)) for n in small.values()] + ["one"]
+    docs = documents(spark, texts, sources=["large"] * 200 + list(small) + ["tiny"])
+    taken, target = defaultdict(int), {}
+    for r in mixing.schedule(docs, slots=50).collect():
+        taken[r.source] += r.n_words * (r.slot is not None)
+        target[r.source] = r.target
+    for s in small:
+        assert taken[s] == pytest.approx(target[s], rel=0.15)
+    assert taken["tiny"] > 0
+    assert taken["large"] == pytest.approx(target["large"], rel=0.02)
+
+
+def test_blocks_stay_small_however_few_slots_are_asked_for(docs, monkeypatch):
+    monkeypatch.setattr(mixing, "BLOCK_WORDS", 30)
+    rows = mixing.schedule(docs, slots=10).where("slot is not null").collect()
+    assert max(r.n_words for r in rows) == 30
