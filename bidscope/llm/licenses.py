@@ -1,11 +1,11 @@
 """Finds licence notices in documents with a trained paragraph classifier.
 
-Paragraphs (lines) that use the vocabulary of licences are classified by their
+Paragraphs, wrapped lines joined, that use the vocabulary of licences are classified by their
 word runs of one to three words: a sparse logistic regression over the licence
 families and an ``unknown`` class.  A family counts only above a probability
 that, on labelled paragraphs kept out of training, nearly no unknown one
-reaches.  The family's own notice confirms the finding if the paragraph shares enough of
-its wording.
+reaches.  One of the family's own texts confirms the finding if the paragraph shares
+enough of its wording.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bidscope.llm.columns import let
+
 UNKNOWN = "unknown"
 TRAINING_ROWS = 20_000
 FEATURES = 1 << 14
@@ -42,6 +44,68 @@ NOTICES = {
     "cc0-1.0": "To the extent possible under law, the author has waived all copyright, released under CC0 1.0 into the public domain",
 }
 
+# Headers and paragraphs of the licences themselves.
+PARAGRAPHS = (
+    ("apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. You may obtain a copy of the License at'),
+    ("apache-2.0", 'Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing permissions and limitations under the License.'),
+    ("mit", 'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:'),
+    ("mit", "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software."),
+    ("mit", 'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.'),
+    ("gpl-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("gpl-3.0", "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License for more details."),
+    ("gpl-3.0", "You should have received a copy of the GNU General Public License along with this program. If not, see"),
+    ("lgpl", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version."),
+    ("lgpl", "This library is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU Lesser General Public License for more details."),
+    ("agpl-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("agpl-3.0", "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU Affero General Public License for more details."),
+    ("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at"),
+    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"),
+    ("bsd", "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer."),
+    ("bsd", "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."),
+    ("bsd", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."),
+    ("bsd", 'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED.'),
+    ("cc-by-4.0", "This work is licensed under the Creative Commons Attribution 4.0 International License. To view a copy of this license, visit"),
+    ("cc-by-nc-4.0", "This work is licensed under the Creative Commons Attribution-NonCommercial 4.0 International License. To view a copy of this license, visit"),
+    ("cc0-1.0", "To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights to this software to the public domain worldwide. This software is distributed without any warranty."),
+)
+TEXTS = (*NOTICES.items(), *PARAGRAPHS)
+
+NARROWEST, LONGEST_WRAPPED = 60, 100
+OPENINGS = "^(" + "|".join(sorted({" ".join(n.split()[:2]) for n in NOTICES.values()})) + ") "
+MARKS = r"^[\s*#/;%>-]+|\s+$"  # of comments
+
+
+def paragraphs(text: Column) -> Column:
+    """``(line, text)`` of every paragraph, with the lines it was wrapped into joined.
+
+    A line goes on in the next one if that one's first word would not have fitted
+    into the longest line around, and does not open a notice of its own.  Blank
+    lines, and lines too long to be wrapped, stand alone.
+    """
+    def bare(line: Column) -> Column:
+        return F.regexp_replace(line, MARKS, "")
+
+    def cut(lines: Column) -> Column:
+        at = F.sequence(F.lit(0), F.size(lines) - 1)
+        sizes = F.transform(lines, lambda x: F.length(bare(x)))
+
+        def widest(z: Column, i: Column) -> Column:
+            near = [F.coalesce(F.get(z, i + d), F.lit(0)) for d in (-2, -1, 0, 1, 2)]
+            return F.greatest(F.lit(NARROWEST), *(F.when(n <= LONGEST_WRAPPED, n).otherwise(0) for n in near))
+
+        def begins(z: Column, i: Column) -> Column:
+            before, here = F.get(z, i - 1), F.get(z, i)
+            line = bare(F.get(lines, i))
+            first = F.length(F.substring_index(line, " ", 1))
+            joined = (before > 0) & (here > 0) & (before <= LONGEST_WRAPPED) & (here <= LONGEST_WRAPPED) & (before + 1 + first > widest(z, i - 1)) & ~line.rlike(OPENINGS)
+            return (i == 0) | ~joined
+
+        starts = let(sizes, lambda z: F.filter(at, lambda i: begins(z, i)))
+        return let(starts, lambda s: F.transform(s, lambda i, k: F.struct(
+            i.alias("line"), F.array_join(F.slice(lines, i + 1, F.coalesce(F.get(s, k + 1), F.size(lines)) - i), "\n").alias("text"))))
+
+    return let(F.split(text, "\n"), cut)
+
 
 def tokens(text: Column) -> Column:
     """Lower-case runs of letters, digits and inner full stops."""
@@ -94,24 +158,24 @@ def train(labelled: DataFrame, rows: int = TRAINING_ROWS) -> Classifier:
 def licence_notices(documents: DataFrame, classifier: Classifier, notices: dict[str, str] | None = None) -> DataFrame:
     """``(doc_id, line, text, family, probability, shared, confirmed)``: one row per paragraph that names a licence.
 
-    Lines count from 0.  ``shared`` is the part of the family's notice whose
-    runs of up to three words the paragraph has; from ``LEAST_SHARED`` on, it confirms the
-    family.  Paragraphs that use licence vocabulary but fit no family have the
+    ``line`` is the paragraph's first line, from 0.  ``shared`` is the largest part of one of the
+    family's texts whose runs of up to three words the paragraph has; from ``LEAST_SHARED`` on, it
+    confirms the family.  Paragraphs that use licence vocabulary but fit no family have the
     family ``unknown``.  Null and blank texts have no paragraphs.
     """
     spark = documents.sparkSession
-    templates = spark.createDataFrame(list((notices or NOTICES).items()), "family string, notice string").select(
-        "family", F.array_distinct(word_runs(tokens(F.col("notice")))).alias("_notice"))
-    paragraphs = (
+    templates = spark.createDataFrame(list(notices.items() if notices else TEXTS), "family string, notice string").groupBy("family").agg(
+        F.collect_list(F.array_distinct(word_runs(tokens(F.col("notice"))))).alias("_notices"))
+    judged = (
         documents.where(F.col("text").rlike(VOCABULARY))
-        .select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
+        .select("doc_id", F.inline(paragraphs(F.col("text"))))
         .where(F.col("text").rlike(VOCABULARY))
         .withColumn("_runs", word_runs(tokens(F.col("text"))))
     )
     accepted = F.col("_best.probability") >= classifier.least
-    found = _classified(paragraphs, classifier.steps, classifier.families).select(
+    found = _classified(judged, classifier.steps, classifier.families).select(
         "doc_id", "line", "text", "_runs", F.when(accepted, F.col("_best.family")).otherwise(UNKNOWN).alias("family"),
         F.when(accepted, F.col("_best.probability")).otherwise(1 - F.col("_best.probability")).alias("probability"))
-    shared = F.coalesce(F.size(F.array_intersect("_notice", "_runs")) / F.size("_notice"), F.lit(0.0))
+    shared = F.coalesce(F.array_max(F.transform("_notices", lambda n: F.size(F.array_intersect(n, F.col("_runs"))) / F.size(n))), F.lit(0.0))
     return found.join(F.broadcast(templates), "family", "left").select(
         "doc_id", "line", "text", "family", "probability", shared.alias("shared"), (shared >= LEAST_SHARED).alias("confirmed"))

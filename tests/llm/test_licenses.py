@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import textwrap
 
 from bidscope.llm import licenses
 from tests.llm.texts import documents, phrase
@@ -29,3 +30,23 @@ def test_families_and_odd_rows(spark):
     rest = {i - len(licenses.NOTICES): r.family for i, r in found.items() if i >= len(licenses.NOTICES)}
     assert rest == {2: licenses.UNKNOWN, 4: licenses.UNKNOWN}
     assert licenses.licence_notices(documents(spark, texts).limit(0), model).collect() == []
+
+
+def test_wrapped_paragraphs_of_every_licence(spark):
+    rng = random.Random(2)
+
+    def labelled(i):
+        """A made-up labelled paragraph: a licence text that lost words, or other text."""
+        family, text = licenses.TEXTS[i % len(licenses.TEXTS)]
+        if rng.random() < 0.3:
+            return " ".join(phrase(rng, 8) + ["licence", "warranty"][: rng.randrange(3)]), licenses.UNKNOWN
+        return " ".join(w for w in text.split() if rng.random() > 0.08), family
+
+    model = licenses.train(spark.createDataFrame([labelled(i) for i in range(1500)], "text string, family string"))
+    texts = ["x = 1\n\n" + textwrap.fill(t, 76, initial_indent=" * ", subsequent_indent=" * ") + "\n\nmore" for _, t in licenses.PARAGRAPHS]
+    texts.append("\n".join(licenses.NOTICES.values()))
+    rows = licenses.licence_notices(documents(spark, texts), model).collect()
+    last = len(licenses.PARAGRAPHS)
+    assert [(r.doc_id, r.line, r.family, r.confirmed) for r in sorted(rows, key=lambda r: r.doc_id) if r.doc_id < last] == [
+        (i, 2, family, True) for i, (family, _) in enumerate(licenses.PARAGRAPHS)]
+    assert [r.family for r in sorted(rows, key=lambda r: r.line) if r.doc_id == last] == list(licenses.NOTICES)
