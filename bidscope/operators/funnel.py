@@ -84,10 +84,15 @@ def geo_funnel_rollup(log: DataFrame) -> DataFrame:
 
     Events are aggregated per city first; the other levels add up city rows.
     ``grouping_id`` tells a subtotal apart from a group whose key is NULL.
+    An empty log still has its grand total, with zeros.
     """
     agg = geo_funnel(log).rollup(*GEO_KEYS).agg(F.grouping_id().alias("_gid"), *(F.sum(m).alias(m) for m in METRIC_NAMES))
     level = F.when(F.col("_gid") == 0, "city").when(F.col("_gid") == 1, "province").otherwise("all")
-    return agg.select(level.alias("level"), *GEO_KEYS, *METRIC_NAMES)
+    rows = agg.select(level.alias("level"), *GEO_KEYS, *METRIC_NAMES)
+    nothing = log.sparkSession.range(1).select(
+        F.lit("all").alias("level"), *(F.lit(None).cast("string").alias(k) for k in GEO_KEYS), *(F.lit(0).alias(m) for m in METRIC_NAMES)
+    )
+    return rows.unionByName(nothing).groupBy("level", *GEO_KEYS).agg(*(F.sum(m).alias(m) for m in METRIC_NAMES))
 
 
 def unshown_wins_by_advertiser(log: DataFrame) -> DataFrame:

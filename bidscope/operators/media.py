@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bidscope.functions.funnel import flag_predicates
+from bidscope.functions.funnel import METRIC_NAMES, flag_predicates
 from bidscope.operators.funnel import funnel
 from bidscope.operators.joins import dimension_join
 
@@ -89,8 +89,12 @@ def app_name_dict_first(log: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 
 def media_funnel(log: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Eleven funnel metrics per app id and repaired name (placeholder policy)."""
-    return funnel(app_name_replace_placeholder(log, dictionary), ["appid", "app_name"])
+    """Eleven funnel metrics per app id and repaired name (placeholder policy).
+
+    Events are added up per app id and logged name first, so the dictionary meets few rows however long the log is.
+    """
+    named = app_name_replace_placeholder(funnel(log, ["appid", "appname"]), dictionary)
+    return named.groupBy("appid", "app_name").agg(*(F.sum(m).alias(m) for m in METRIC_NAMES))
 
 
 REQUESTS = {"raw_requests": "raw_request", "valid_requests": "valid_request", "ad_requests": "ad_request"}

@@ -1,31 +1,27 @@
-"""A persistent app-name store kept as versioned Parquet folders.
+"""A persistent app-name store that grows by dictionary loads.
 
 Loading a dictionary batch adds its ids and replaces the names of ids it
 already holds (the line with the highest ``seq`` wins within the batch); all
 other stored ids stay.  The new store is computed as one anti join plus a
 union -- both sides are hash-partitioned by app id, nothing is collected.
 
-Each load writes a new version folder ``batch=<b>-<digest>-<attempt>`` under the store
-root and never overwrites the version being read.  A version counts once its
-write has committed (Spark's ``_SUCCESS`` marker); an interrupted attempt is
-ignored and the batch is simply loaded again.  Because every load reads the
-previous committed version from storage, a replay of many batches keeps a short
+Each load adds a version of the store (see :mod:`bidscope.sinks.versions`) and never
+overwrites the one being read.  Of two loads at the same time, the later one builds on the
+earlier one's version, so both count.  An interrupted load is
+ignored and simply repeated.  Because every load reads the
+previous version from storage, a replay of many batches keeps a short
 lineage and survives lost executors, and after a stop it resumes after the
-last committed batch.
+last finished batch.
 """
 
 from __future__ import annotations
 
-import re
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bidscope.sinks.versions import Version, add_version, versions
 from bidscope.sources.app_dict import app_dict_latest
 
-_VERSION = re.compile(r"^batch=(\d+)-([0-9a-f]{16})-[0-9a-f]{32}$")
-
 
 def app_dict_upsert(store: DataFrame, loaded: DataFrame) -> DataFrame:
     """The store after loading parsed dictionary lines ``(seq, appid, appname)``."""
@@ -34,36 +30,23 @@ def app_dict_upsert(store: DataFrame, loaded: DataFrame) -> DataFrame:
     return kept.unionByName(latest)
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+def _batch(version: Version) -> tuple[int, str]:
+    """The batch number that a version was loaded under, and the digest of its names."""
+    number, _, digest = version.note.partition("-")
+    return int(number), digest
 
 
-def committed_versions(spark: SparkSession, root: str) -> dict[int, str]:
-    """Committed version folders under ``root`` by batch number (file-system metadata only)."""
-    fs, jroot = _fs(spark, root)
-    if not fs.exists(jroot):
-        return {}
-    found: dict[int, str] = {}
-    for status in fs.listStatus(jroot):
-        name = status.getPath().getName()
-        m = _VERSION.match(name)
-        if not m or not status.isDirectory():
-            continue
-        marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-        if fs.exists(marker):
-            found.setdefault(int(m.group(1)), status.getPath().toString())
-    return found
+def committed_batches(spark: SparkSession, root: str) -> list[int]:
+    """The batch numbers in the store under ``root``, ascending."""
+    return sorted(_batch(v)[0] for v in versions(spark, root))
 
 
 def current_store(spark: SparkSession, root: str, base: DataFrame) -> tuple[int | None, DataFrame]:
-    """The newest committed version and its batch number, or the base store when none exists."""
-    versions = committed_versions(spark, root)
-    if not versions:
+    """The newest batch number and the store after it, or the base store when nothing was loaded."""
+    loaded = versions(spark, root)
+    if not loaded:
         return None, base.select("appid", "appname")
-    last = max(versions)
-    return last, spark.read.parquet(versions[last])
+    return _batch(loaded[-1])[0], spark.read.parquet(loaded[-1].path)
 
 
 def _digest(latest: DataFrame) -> str:
@@ -81,21 +64,23 @@ def load_batch(spark: SparkSession, root: str, base: DataFrame, batch: int | Non
     other names were loaded under, or one below the newest, is an error: the
     load would be lost or would undo newer names.
     """
-    versions = committed_versions(spark, root)
-    newest = max(versions, default=-1)
-    batch = newest + 1 if batch is None else batch
     digest = _digest(app_dict_latest(loaded))
-    if batch in versions:
-        name = versions[batch].rstrip("/").rsplit("/", 1)[-1]
-        if _VERSION.match(name).group(2) != digest:
-            raise ValueError(f"batch {batch} is in the store already with other names; load these under a number above {newest}")
-        return spark.read.parquet(versions[newest])
-    if batch < newest:
-        raise ValueError(f"batch {batch} is older than the newest one in the store, {newest}")
-    previous = spark.read.parquet(versions[newest]) if versions else base.select("appid", "appname")
-    target = f"{root.rstrip('/')}/batch={batch}-{digest}-{uuid.uuid4().hex}"
-    app_dict_upsert(previous, loaded).write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target)
+
+    def build(earlier: list[Version]) -> tuple[DataFrame, str] | None:
+        known = dict(map(_batch, earlier))
+        newest = max(known, default=-1)
+        number = newest + 1 if batch is None else batch
+        if number in known:
+            if known[number] != digest:
+                raise ValueError(f"batch {number} is in the store already with other names; load these under a number above {newest}")
+            return None
+        if number < newest:
+            raise ValueError(f"batch {number} is older than the newest one in the store, {newest}")
+        previous = spark.read.parquet(earlier[-1].path) if earlier else base
+        return app_dict_upsert(previous, loaded), f"{number}-{digest}"
+
+    add_version(spark, root, build)
+    return current_store(spark, root, base)[1]
 
 
 def store_changes(before: DataFrame, after: DataFrame) -> DataFrame:

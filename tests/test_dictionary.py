@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -53,7 +55,7 @@ def test_store_upsert_keeps_other_ids(spark, scratch):
     assert {(r.appid, r.appname) for r in new.collect()} == {("a", "1"), ("b", "3"), ("c", "4")}
     again = store.load_batch(spark, f"{scratch}/store", base, 1, parsed)
     assert {(r.appid, r.appname) for r in again.collect()} == {("a", "1"), ("b", "3"), ("c", "4")}
-    assert len(store.committed_versions(spark, f"{scratch}/store")) == 1
+    assert store.committed_batches(spark, f"{scratch}/store") == [1]
 
 
 def test_no_load_is_lost(spark, scratch):
@@ -75,6 +77,45 @@ def test_no_load_is_lost(spark, scratch):
         load(2, "d:late")
 
 
+@pytest.mark.parametrize("batches", [(None, None), (0, 1), (0, 0)])
+def test_loads_at_the_same_time(spark, scratch, monkeypatch, batches):
+    """Two loads that start from the same version both count, unless they claim one number."""
+    root, base = f"{scratch}/store", spark.createDataFrame([("z", "kept")], "appid string, appname string")
+    both, upsert, waited = threading.Barrier(2), store.app_dict_upsert, set()
+
+    def together(previous, loaded):
+        if threading.get_ident() not in waited:
+            waited.add(threading.get_ident())
+            both.wait(timeout=120)
+        return upsert(previous, loaded)
+
+    monkeypatch.setattr(store, "app_dict_upsert", together)
+    failed = []
+
+    def load(batch, line):
+        try:
+            store.load_batch(spark, root, base, batch, app_dict_parse(spark.createDataFrame([(0, 0, line)], LINES)))
+        except ValueError as error:
+            failed.append(str(error))
+
+    jobs = [threading.Thread(target=load, args=pair) for pair in zip(batches, ("a:one", "b:two"), strict=True)]
+    for job in jobs:
+        job.start()
+    for job in jobs:
+        job.join()
+    names = {r.appid: r.appname for r in store.current_store(spark, root, base)[1].collect()}
+    expected = {"a": "one", "b": "two", "z": "kept"}
+    if failed:
+        # One number for different names, or the lower number came second: an error, and the other load is whole.
+        assert batches != (None, None)
+        assert len(failed) == 1
+        assert len(names) == 2
+        assert names.items() <= expected.items()
+    else:
+        assert batches != (0, 0)
+        assert names == expected
+
+
 def test_malformed_line_fails_whatever_is_read(spark):
     parsed = app_dict_parse(spark.createDataFrame([(1, 0, "a:x"), (2, 0, "no colon")], LINES))
     for read in (parsed.count, parsed.select("appname").collect):
@@ -93,7 +134,7 @@ def test_replay_resumes_after_the_last_committed_batch(spark, scratch):
     store.load_batch(spark, root, base, 0, parsed.where(F.col("batch") == 0))
     final = store.replay_batches(spark, root, base, parsed, [0, 1, 2])
     assert {(r.appid, r.appname) for r in final.collect()} == {("a", "two"), ("b", "one"), ("c", "two")}
-    assert sorted(store.committed_versions(spark, root)) == [0, 1, 2]
+    assert store.committed_batches(spark, root) == [0, 1, 2]
 
 
 def test_real_dictionary_fails_on_its_malformed_lines_unless_dropped(spark, data_root):

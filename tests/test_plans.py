@@ -90,3 +90,8 @@ def test_events_are_counted_before_rows_multiply(spark, sf0001):
         steps = [line for line in _formatted(build(spark, sf0001)).splitlines() if line.startswith("(")]
         names = [line.split()[1] for line in steps]
         assert names.index("HashAggregate") < names.index(node)
+
+
+def test_events_are_counted_before_they_meet_the_dictionary(spark, sf0001):
+    names = [line.split()[1] for line in _formatted(media.media_funnel(spark, sf0001)).splitlines() if line.startswith("(")]
+    assert names.index("HashAggregate") < names.index("BroadcastHashJoin")

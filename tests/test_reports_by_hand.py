@@ -16,6 +16,7 @@ from bidscope.operators import devices, funnel, joins, media, quality
 from bidscope.plans import geo, media as media_plans
 from bidscope.plans import quality as quality_plans
 from bidscope.schema import LOG_COLUMNS
+from bidscope.sources.tables import read_log
 
 TEXT = {"requestdate": "2026-06-01 10:00:00", "provincename": "P", "cityname": "C", "appid": "A1", "appname": "App"}
 
@@ -155,3 +156,8 @@ def test_busiest_ten_minutes(events):
         expected.append((f"imei:{i}", len(all_at), peak, int((start - datetime(1970, 1, 1)).total_seconds()) - first))
     peaks = devices.device_request_peaks(events(*log)).withColumn("peak_start", F.unix_seconds("peak_start"))
     assert rows(peaks) == expected
+
+
+def test_rollup_of_an_empty_log_has_its_total(spark, sf0001):
+    rows = funnel.geo_funnel_rollup(read_log(spark, sf0001).limit(0)).collect()
+    assert [tuple(r) for r in rows] == [("all", None, None, *[0] * 11)]
