@@ -6,11 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidscope.functions.parsing import double_or_null, event_day, int_or_null, utc_date
+from bidscope.operators import daily_log
+from bidscope.operators.media import PLACEHOLDER_NAME
 from bidscope.plans.oracle_sql import text_log_sql
 from bidscope.schema import LOG_COLUMNS, LOG_WIDTH, numeric_columns
 from bidscope.session import fresh_dir
+from bidscope.sinks.files import sink_single_csv
+from bidscope.sources.app_dict import app_dict_latest, app_dict_parse
 from bidscope.sources.log_text import FIELDS, log_width_filter, parse_log_lines, rejected_lines, with_fields
-from bidscope.sources.tables import read_log, read_log_text
+from bidscope.sources.tables import read_dict_lines, read_log, read_log_text
 
 QUARANTINE_KEEP = ("line_id", "src_file")
 
@@ -124,6 +128,27 @@ def late_event_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return late_events(read_log_text(spark, tables_dir))
 
 
+DAILY_LOG_COLUMNS = ("line_id", "event_day", "sessionid", "requestmode", "provincename", "cityname", "appid", "app_name", "device_id")
+
+
+def daily_log_load(
+    spark: SparkSession, tables_dir: str, root: str | None = None, out_dir: str | None = None, n_files: int = 1
+) -> DataFrame:
+    """Load the raw lines into a clean log table by event day, one arrival date after another.
+
+    The table has all log fields.  A report of its main columns is also exported as headerless CSV in
+    ``n_files`` files, and returned.
+    """
+    root, out_dir = root or fresh_dir(spark, "daily_log"), out_dir or fresh_dir(spark, "daily_log_csv")
+    lines = read_log_text(spark, tables_dir)
+    names = app_dict_latest(app_dict_parse(read_dict_lines(spark, tables_dir), "drop")).checkpoint()
+    for day in daily_log.arrival_dates(lines):
+        daily_log.load_arrivals(spark, root, lines, day, names)
+    report = daily_log.read_daily_log(spark, root).select(*DAILY_LOG_COLUMNS)
+    sink_single_csv(report, out_dir, n_files)
+    return report
+
+
 # DuckDB restatements over the raw line table.
 LOG_INGEST_QUARANTINE_SQL = f"""
 SELECT line_id, src_file, CAST(len(string_split(line, ',')) AS INTEGER) AS n_fields,
@@ -182,3 +207,19 @@ WHERE len(string_split(line, ',')) >= {LOG_WIDTH}
 TYPED_LOG_FROM_TEXT_SQL = "SELECT * FROM " + text_log_sql([n for n, _ in LOG_COLUMNS], lead="line_id")
 TYPED_LOG_SQL = "SELECT * FROM bid_log"
 TYPED_LOG_FROM_TEXT_NO_ID_SQL = "SELECT * FROM " + text_log_sql([n for n, _ in LOG_COLUMNS])
+
+DAILY_LOG_LOAD_SQL = f"""
+WITH first AS (SELECT arg_min(line_id, (arrived_at, line_id)) AS line_id FROM bid_log_text GROUP BY line),
+names AS (
+  SELECT string_split(line, ':')[1] AS d_appid, arg_max(string_split(line, ':')[2], seq) AS d_name
+  FROM app_dict_lines WHERE contains(line, ':') GROUP BY 1)
+SELECT line_id,
+       CAST(CASE WHEN regexp_full_match(requestdate, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+                 THEN try_strptime(requestdate, '%Y-%m-%d %H:%M:%S') END AS DATE) AS event_day,
+       sessionid, requestmode, provincename, cityname, appid,
+       CASE WHEN appname IN ('', '{PLACEHOLDER_NAME}') THEN d_name ELSE appname END AS app_name,
+       coalesce(nullif(imei, ''), nullif(mac, ''), nullif(idfa, ''), nullif(openudid, ''), nullif(androidid, '')) AS device_id
+FROM {text_log_sql(["requestdate", "sessionid", "requestmode", "provincename", "cityname", "appid", "appname",
+                    "imei", "mac", "idfa", "openudid", "androidid"], lead="line_id")}
+JOIN first USING (line_id) LEFT JOIN names ON appid = d_appid
+"""

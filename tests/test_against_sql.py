@@ -80,6 +80,7 @@ CASES = {
     "raw_fields": (ingest.raw_fields, ingest.RAW_FIELDS_SQL),
     "accepted_lines": (ingest.accepted_lines, ingest.ACCEPTED_LINES_SQL),
     "typed_log_from_text": (ingest.typed_log_from_text, ingest.TYPED_LOG_FROM_TEXT_SQL),
+    "daily_log_load": (ingest.daily_log_load, ingest.DAILY_LOG_LOAD_SQL),
     "log_to_parquet": (ingest.log_to_parquet, ingest.TYPED_LOG_FROM_TEXT_NO_ID_SQL),
     "geo_count_overwrite": (geo.geo_count_overwrite, geo.GEO_COUNT_SQL),
     "identified_app_events": (media.identified_app_events, media.IDENTIFIED_APP_EVENTS_SQL),
