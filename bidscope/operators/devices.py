@@ -220,10 +220,15 @@ def connected_components(
     )
 
 
+def identity_groups(log: DataFrame) -> DataFrame:
+    """``(node, component)``: each usable id as ``kind:value`` and the smallest id of its group, stored."""
+    edges, nodes = _edges_and_nodes(log)
+    return connected_components(edges, nodes, normalized=True).checkpoint()
+
+
 def device_identity_components(log: DataFrame) -> DataFrame:
     """Each usable device id with its identity group (smallest ``kind:value``) and group size."""
-    edges, nodes = _edges_and_nodes(log)
-    comp = connected_components(edges, nodes, normalized=True).checkpoint()
+    comp = identity_groups(log)
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("component_size")).checkpoint()
     kind = F.substring_index(F.col("node"), ":", 1)
     return comp.join(sizes, "component").select(
@@ -239,8 +244,7 @@ def device_tag_profile_unified(log: DataFrame) -> DataFrame:
 
     Events are counted per id and slot before they meet their groups.
     """
-    edges, nodes = _edges_and_nodes(log)
-    comp = connected_components(edges, nodes, normalized=True).checkpoint()
+    comp = identity_groups(log)
     counts = (
         log.select(F.array_min(identity_nodes()).alias("node"), slot_type_tag().alias("type"), slot_name_tag().alias("name"))
         .where(F.col("node").isNotNull())
@@ -257,8 +261,7 @@ def ad_order_reach_frequency(log: DataFrame) -> DataFrame:
 
     A device is an identity group, so impressions under its several ids add up.
     """
-    edges, nodes = _edges_and_nodes(log)
-    comp = connected_components(edges, nodes, normalized=True).checkpoint()
+    comp = identity_groups(log)
     seen = (
         log.where((F.col("requestmode") == 2) & (F.col("iseffective") == 1) & (F.col("adorderid") != 0))
         .select(F.array_min(identity_nodes()).alias("node"), "adorderid", "sessionid")
@@ -278,8 +281,7 @@ def device_request_peaks(log: DataFrame, seconds: int = 600) -> DataFrame:
     spans are searched within stretches of six times their length, so a very busy
     group is spread over many tasks.  Ties go to the earliest span.
     """
-    edges, nodes = _edges_and_nodes(log)
-    comp = connected_components(edges, nodes, normalized=True).checkpoint()
+    comp = identity_groups(log)
     requests = (
         log.where(F.col("requestmode") == 1)
         .select(F.array_min(identity_nodes()).alias("node"), "sessionid", F.unix_seconds(event_time(F.col("requestdate"))).alias("at"))

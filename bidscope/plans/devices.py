@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bidscope.operators import audience
 from bidscope.operators import devices as ops
 from bidscope.plans.oracle_sql import text_log_sql
 from bidscope.sources.log_text import parse_log_lines
@@ -40,6 +41,11 @@ def device_request_peaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.device_request_peaks(read_log(spark, tables_dir))
 
 
+def similar_apps_by_audience(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each app the ten apps whose audience overlaps most with its own."""
+    return audience.similar_apps(read_log(spark, tables_dir))
+
+
 def ad_order_reach_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Devices per ad order by how many sessions showed them its ad."""
     return ops.ad_order_reach_frequency(read_log(spark, tables_dir))
