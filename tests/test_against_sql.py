@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import pytest
 
-from bidscope.plans import devices, dictionary, funnels, geo, ingest, media, quality
+from bidscope.plans import devices, dictionary, funnels, geo, ingest, media, planning, quality
 from tests.conftest import duck
 from tests.helpers import bag
 
@@ -93,6 +93,7 @@ CASES = {
     "app_name_dict_first": (media.app_name_dict_first, media.APP_NAME_DICT_FIRST_EXPORT_SQL),
     "session_conversion": (funnels.session_conversion, funnels.SESSION_CONVERSION_SQL),
     "bid_pricing_by_slot": (funnels.bid_pricing_by_slot, funnels.BID_PRICING_BY_SLOT_SQL),
+    "winning_price_curves": (planning.winning_price_curves, planning.WINNING_PRICE_CURVES_SQL),
     "app_name_drift": (media.app_name_drift, media.APP_NAME_DRIFT_SQL),
 }
 
