@@ -136,7 +136,7 @@ def approx_devices_by_province(log: DataFrame, rsd: float = 0.01) -> DataFrame:
 # ---------------------------------------------------------------- identity linking
 
 
-def _edges_and_nodes(log: DataFrame) -> tuple[DataFrame, DataFrame]:
+def identity_links(log: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Link the ids of each event as a star from its smallest id; list every id.
 
     The distinct (root, id) pairs are computed and checkpointed once, so the
@@ -222,7 +222,7 @@ def connected_components(
 
 def identity_groups(log: DataFrame) -> DataFrame:
     """``(node, component)``: each usable id as ``kind:value`` and the smallest id of its group, stored."""
-    edges, nodes = _edges_and_nodes(log)
+    edges, nodes = identity_links(log)
     return connected_components(edges, nodes, normalized=True).checkpoint()
 
 

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bidscope.operators import audience
+from bidscope.operators import audience, identity_log
 from bidscope.operators import devices as ops
+from bidscope.operators.daily_log import arrival_dates, arrived_on
 from bidscope.plans.oracle_sql import text_log_sql
+from bidscope.session import fresh_dir
 from bidscope.sources.log_text import parse_log_lines
 from bidscope.sources.tables import read_log, read_log_text
 
@@ -46,6 +48,15 @@ def similar_apps_by_audience(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audience.similar_apps(read_log(spark, tables_dir))
 
 
+def device_identity_daily_update(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Add the raw lines to stored identity groups, one arrival date after another, and report renamed and merged groups."""
+    root = root or fresh_dir(spark, "identity_groups")
+    lines = read_log_text(spark, tables_dir)
+    for day in arrival_dates(lines):
+        identity_log.add_day(spark, root, parse_log_lines(arrived_on(lines, day)), day)
+    return identity_log.renamed_groups(spark, root)
+
+
 def ad_order_reach_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Devices per ad order by how many sessions showed them its ad."""
     return ops.ad_order_reach_frequency(read_log(spark, tables_dir))
