@@ -24,7 +24,6 @@ FEATURES = 1 << 16
 TRAINING_ROWS = 20_000
 SWITCH = 12.0
 OTHER_SCRIPT = 1000.0
-STRETCH, CONTEXT = 1000, 50
 
 # First UTF-8 byte of a letter, from and to, per script or group of scripts.
 SCRIPTS = {
@@ -137,24 +136,14 @@ def best_path(scores: np.ndarray, first: np.ndarray, switch: float = SWITCH) ->
 
 
 def word_languages(words: Words, model: Model, switch: float = SWITCH) -> np.ndarray:
-    """The language of every word.  Long texts are labelled in stretches that overlap by some words of context."""
+    """The language of every word, on the best path through each whole text."""
     if not len(words.starts):
         return np.zeros(0, np.int16)
     features, scripts = _features(words), _scripts(words)
     scores = np.stack([np.add.reduceat(table[features], words.starts) for table in model.scores], axis=1)
     foreign = (scripts[:, None] & ~model.scripts[None, :]) != 0
     scores[foreign & ~foreign.all(axis=1, keepdims=True)] -= OTHER_SCRIPT
-    counts = words.counts()
-    pieces = -(-counts // STRETCH)
-    text = np.repeat(np.arange(len(counts)), pieces)
-    begin = words.first[text] + (np.arange(len(text)) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * STRETCH
-    end = np.minimum(begin + STRETCH, words.first[text + 1])
-    low, high = np.maximum(begin - CONTEXT, words.first[text]), np.minimum(end + CONTEXT, words.first[text + 1])
-    bounds = np.append(0, np.cumsum(high - low))
-    source = np.arange(bounds[-1]) + np.repeat(low - bounds[:-1], high - low)
-    labels = best_path(scores[source], bounds, switch)
-    inner = (source >= np.repeat(begin, high - low)) & (source < np.repeat(end, high - low))
-    return labels[inner]
+    return best_path(scores, words.first, switch)
 
 
 def _predict(batches, model, switch: float) -> Iterator[pa.RecordBatch]:
@@ -184,8 +173,12 @@ def predict(documents: DataFrame, model: Model, switch: float = SWITCH) -> DataF
     """``(doc_id, lang_pred, score, spans)``: each document's main language, its share, and the spans of each language.
 
     Only ``text`` is looked at.  A null text, or one without letters, is ``und``
-    with score 0.  ``spans`` covers all words in order.  The model must know one language at least.
+    with score 0.  ``spans`` covers all words in order.  If the model knows no language, every
+    text is ``und`` and has no spans.
     """
+    if not model.languages:
+        none = F.array().cast("array<struct<lang: string, first_word: long, n_words: long>>")
+        return documents.select("doc_id", F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"), none.alias("spans"))
     shared = documents.sparkSession.sparkContext.broadcast(model)
     letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     return documents.select("doc_id", "text", letters.alias("letters")).mapInArrow(

@@ -5,8 +5,10 @@ from __future__ import annotations
 import itertools
 
 import numpy as np
+import pyarrow as pa
 
 from bidscope.llm import language
+from bidscope.llm.hashing import text_words
 from tests.llm.texts import documents
 
 TEXTS = {
@@ -45,3 +47,21 @@ def test_held_out_accuracy(spark, sf001):
     truth = {r.doc_id: r.lang for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()}
     rows = [r for r in language.document_languages(spark, sf001).collect() if r.held_out and r.lang_pred != "und"]
     assert sum(truth[r.doc_id] == r.lang_pred for r in rows) >= 0.97 * len(rows) > 200
+
+
+def test_long_texts_follow_the_whole_path():
+    """A stretch between two languages goes to the one before it, however long it is."""
+    scores = np.array([[0.0, 0.0]] * 5000)
+    scores[0] = 20, 0
+    scores[1:4999, 1] = 0.002  # in all less than a change of language costs
+    assert set(language.best_path(scores, np.array([0, 5000]), 12.0).tolist()) == {0}
+    words = text_words(pa.array([f"{TEXTS['en']} " * 200 + f"{TEXTS['fr']} " * 200]))
+    known = language.Model(["a", "b"], np.full((2, language.FEATURES + 1), 0.0, np.float32), np.full(2, 0xFFFF, np.uint16))
+    assert set(language.word_languages(words, known).tolist()) == {0}
+
+
+def test_nothing_learned(spark):
+    docs = documents(spark, ["some text", None, ""])
+    for rows in (docs, docs.limit(0)):
+        model = language.train(rows)
+        assert sorted((r.doc_id, r.lang_pred, r.score) for r in language.predict(docs, model).collect()) == [(i, "und", 0.0) for i in range(3)]
