@@ -22,6 +22,7 @@ from bidscope.llm.hashing import slices, text_words, windows
 from bidscope.sources.tables import read_table
 
 BLOCK_BYTES = 32 << 20
+PAIRS = 2_000_000
 FOUND = (
     "doc_id long, item_id long, item_words long, matched_words long, coverage double, "
     "tiles array<struct<doc_word: long, item_word: long, n_words: long>>"
@@ -38,15 +39,21 @@ class Seeds:
         order = np.argsort(hashes, kind="stable")
         self.seed, self.ids, self.sizes = seed, ids, words.counts()
         self.hashes, self.item, self.place = hashes[order], item[order], (at - words.first[item])[order]
+        self.by_item = np.argsort(self.item, kind="stable")
+        self.first = np.searchsorted(self.item[self.by_item], np.arange(len(ids) + 1))
         self.filter = np.zeros(1 << 20, bool)
         self.filter[hashes >> np.uint64(44)] = True
 
-    def hits(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Every pair of an equal run: its index in ``hashes`` and its index in the seeds."""
-        maybe = np.flatnonzero(self.filter[hashes >> np.uint64(44)])
-        low, high = (np.searchsorted(self.hashes, hashes[maybe], side=s) for s in ("left", "right"))
-        n = high - low
-        return np.repeat(maybe, n), np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(low, n)
+    def of(self, item: int) -> tuple[np.ndarray, np.ndarray]:
+        """The hashes of one item's runs, ascending, and their places."""
+        own = self.by_item[self.first[item] : self.first[item + 1]]
+        return self.hashes[own], self.place[own]
+
+
+def spread(low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every number of each range ``low:high``, after the index of its range."""
+    n = high - low
+    return np.repeat(np.arange(len(n)), n), np.arange(n.sum()) + np.repeat(low - np.cumsum(n) + n, n)
 
 
 def tiles(doc: np.ndarray, item: np.ndarray, seed: int) -> list[tuple[int, int, int]]:
@@ -76,25 +83,48 @@ def tiles(doc: np.ndarray, item: np.ndarray, seed: int) -> list[tuple[int, int,
     return found
 
 
+def reachable(row: np.ndarray, hashes: np.ndarray, seeds: Seeds, coverage: float):
+    """``(row, item)`` pairs where the shared runs, even with overlaps, cover enough of the item.
+
+    Each different run of a text counts once, so neither a line that a text repeats nor one that
+    many items share takes much memory.
+    """
+    order = np.lexsort((hashes, row))
+    row, hashes = row[order], hashes[order]
+    once = np.append(True, (np.diff(row) != 0) | (hashes[1:] != hashes[:-1]))[: len(row)]
+    row, hashes = row[once], hashes[once]
+    low, high = (np.searchsorted(seeds.hashes, hashes, side=s) for s in ("left", "right"))
+    # Whole texts at a time, up to about PAIRS shared runs.
+    ends = np.flatnonzero(np.append(np.diff(row) != 0, True)[: len(row)]) + 1
+    part = np.cumsum(high - low)[ends - 1] // PAIRS
+    cuts = ends[np.flatnonzero(np.append(np.diff(part) != 0, True)[: len(part)])]
+    for a, b in zip([0, *cuts.tolist()], cuts.tolist(), strict=False):
+        at, seed = spread(low[a:b], high[a:b])
+        r, item, place = row[a:b][at], seeds.item[seed], seeds.place[seed]
+        order = np.lexsort((place, item, r))
+        r, item, place = r[order], item[order], place[order]
+        starts = np.flatnonzero(np.append(True, (np.diff(r) != 0) | (np.diff(item) != 0))[: len(r)])
+        if not len(starts):
+            continue
+        words = np.minimum(np.diff(place, append=0), seeds.seed)
+        words[np.append(starts[1:], len(r)) - 1] = seeds.seed
+        enough = np.add.reduceat(words, starts) >= coverage * seeds.sizes[item[starts]]
+        yield from zip(r[starts[enough]].tolist(), item[starts[enough]].tolist(), strict=True)
+
+
 def matches(texts: pa.Array, seeds: Seeds, coverage: float):
     """``(row, item, tiles)`` for every text that covers enough of an item."""
     words = text_words(texts, lower=True)
     hashes, at = windows(words, seeds.seed)
-    hit, seed = seeds.hits(hashes)
-    row = np.searchsorted(words.first, at[hit], side="right") - 1
-    item, place = seeds.item[seed], seeds.place[seed]
-    order = np.lexsort((item, row))
-    edges = np.flatnonzero((np.diff(row[order]) != 0) | (np.diff(item[order]) != 0)) + 1
-    for pair in np.split(order, edges) if len(order) else []:
-        r, i = int(row[pair[0]]), int(item[pair[0]])
-        least = coverage * seeds.sizes[i]
-        reached = np.zeros(seeds.sizes[i] + 1, np.int64)
-        np.add.at(reached, place[pair], 1)
-        np.add.at(reached, place[pair] + seeds.seed, -1)
-        if np.count_nonzero(np.cumsum(reached)) < least:
-            continue  # even with overlaps the seeds cover too little
-        found = tiles(at[hit[pair]] - words.first[r], place[pair], seeds.seed)
-        if sum(n for _, _, n in found) >= least:
+    maybe = np.flatnonzero(seeds.filter[hashes >> np.uint64(44)])
+    hashes, at = hashes[maybe], at[maybe]
+    row = np.searchsorted(words.first, at, side="right") - 1
+    for r, i in reachable(row, hashes, seeds, coverage):
+        own = slice(*np.searchsorted(row, [r, r + 1]))
+        known, places = seeds.of(i)
+        hit, seed = spread(*(np.searchsorted(known, hashes[own], side=s) for s in ("left", "right")))
+        found = tiles(at[own][hit] - words.first[r], places[seed], seeds.seed)
+        if sum(n for _, _, n in found) >= coverage * seeds.sizes[i]:
             yield r, i, found
 
 

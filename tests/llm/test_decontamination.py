@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
+
+import pyarrow as pa
 
 from bidscope.llm import decontamination as dc
 from tests.llm.texts import documents, phrase
@@ -58,3 +61,17 @@ def test_benchmark_in_blocks_and_empty_tables(spark, monkeypatch):
     assert dc.contamination(docs, benchmark.limit(0)).collect() == []
     assert dc.without_contamination(docs, benchmark.limit(0)).count() == 13
     assert dc.contamination(docs.limit(0), benchmark).collect() == []
+
+
+def test_common_phrase_takes_little_memory():
+    """Many items share a line that one text repeats: only items with words of their own in the text are looked at."""
+    line, rng = phrase(random.Random(1), 12), random.Random(2)
+    items = [line + phrase(rng, 14, 10**6) for _ in range(2000)]
+    text = " ".join(line * 5000 + items[7])
+    seeds = dc.Seeds(list(range(2000)), [" ".join(i) for i in items], 5)
+    tracemalloc.start()
+    found = [(r, i, sum(t[2] for t in tiles)) for r, i, tiles in dc.matches(pa.array(["other", text]), seeds, 0.5)]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == [(1, 7, 26)]
+    assert peak < 200 << 20
