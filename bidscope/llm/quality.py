@@ -44,7 +44,8 @@ def words_in_repeated_windows(width: int = 3) -> Column:
     """How many words lie in a window of ``width`` words that the text holds more than once.
 
     Each window becomes one number: its hash, with the lowest part replaced by
-    the window's place.  Sorted, equal windows are neighbours.
+    the window's place.  Sorted, equal windows are neighbours.  Others can be neighbours by
+    chance in very long texts, so the words of those found are then compared in the same way.
     """
     def places(w: Column) -> Column:
         n = F.size(w).cast("long")
@@ -57,7 +58,16 @@ def words_in_repeated_windows(width: int = 3) -> Column:
 
         keys = F.transform(F.sequence(F.lit(0), F.size(w) - width), lambda i: let(window(i), lambda h: h - F.pmod(h, n) + i))
         again = let(F.sort_array(keys), lambda k: F.filter(k, lambda x, i: same(x, F.get(k, i + 1)) | ((i > 0) & same(x, F.get(k, i - 1)))))
-        return F.sort_array(F.transform(again, lambda x: F.pmod(x, n)))
+        return F.sort_array(let(F.transform(again, lambda x: F.pmod(x, n).cast("int")), lambda p: equal(w, p)))
+
+    def equal(w: Column, found: Column) -> Column:
+        runs = F.sort_array(F.transform(found, lambda i: F.struct(F.slice(w, i + 1, width).alias("words"), i.alias("place"))))
+
+        def same(a: Column, b: Column) -> Column:
+            return F.coalesce(a["words"] == b["words"], F.lit(False))
+
+        again = let(runs, lambda r: F.filter(r, lambda x, i: same(x, F.get(r, i + 1)) | ((i > 0) & same(x, F.get(r, i - 1)))))
+        return F.transform(again, lambda x: x["place"])
 
     def covered(p: Column) -> Column:
         steps = F.transform(p, lambda x, i: F.least(F.lit(width), F.coalesce(F.get(p, i + 1) - x, F.lit(width))))

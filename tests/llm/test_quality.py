@@ -45,3 +45,9 @@ def test_cheap_and_selective_rules_come_first(spark):
     rules = {"never": quality.words_in_repeated_windows() < 0, "often": F.col("text") == "# "}
     assert quality.by_rejection_per_cost(docs, rules) == ["often", "never"]
     assert quality.acceptable(docs.limit(0)).collect() == []
+
+
+def test_long_text_of_different_words(spark):
+    """Millions of windows, none of them twice."""
+    text = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(3_000_000)), lambda i: F.hex(i)), " ")
+    assert spark.range(1).select(text.alias("text")).select(quality.words_in_repeated_windows()).first()[0] == 0
