@@ -27,7 +27,6 @@ from bidscope.sources.tables import read_table
 
 BUCKET_WINDOWS = 2_000_000
 SLICE_BYTES = 4 << 20
-HASH_BYTES = 7  # the bucket tells windows apart as well
 BUCKET = "bucket long, hashes binary, known binary, owners binary, counts binary, places binary, settled boolean"
 
 
@@ -84,7 +83,7 @@ def _deal(batches, width: int, buckets: int, crowded: np.ndarray):
         keys = np.where(np.isin(keys % np.uint64(buckets), crowded), hashes[sent], keys)
         hashes, known, owners, places = hashes[sent], repeated[sent], owners[sent], places[sent]
         for bucket, i in dealt(keys, buckets):
-            rows.append((bucket, hashes[i].view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES].tobytes(), np.packbits(known[i]).tobytes(), *_places(owners[i], places[i]), False))
+            rows.append((bucket, hashes[i].tobytes(), np.packbits(known[i]).tobytes(), *_places(owners[i], places[i]), False))
         kinds = [pa.int64(), *[pa.binary()] * 5, pa.bool_()]
         yield pa.RecordBatch.from_arrays(
             [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)],
@@ -95,15 +94,12 @@ def _deal(batches, width: int, buckets: int, crowded: np.ndarray):
 def _repeats(table: pa.Table) -> pa.Table:
     """The places in one bucket whose run of words occurs elsewhere too."""
     blocks = table.to_pylist()
-    data = np.frombuffer(b"".join(b["hashes"] for b in blocks), np.uint8).reshape(-1, HASH_BYTES)
-    hashes = np.zeros((len(data), 8), np.uint8)
-    hashes[:, :HASH_BYTES] = data
-    hashes = hashes.view(np.uint64).ravel()
+    hashes = np.frombuffer(b"".join(b["hashes"] for b in blocks), np.uint64)
     order = np.argsort(hashes)
     begins = np.append(True, hashes[order][1:] != hashes[order][:-1])[: len(order)]
     repeated = np.zeros(len(hashes), bool)
     repeated[order] = ~(begins & np.append(begins[1:], True)[: len(order)])
-    known = np.concatenate([np.unpackbits(np.frombuffer(b["known"], np.uint8), count=len(b["hashes"]) // HASH_BYTES) for b in blocks]).astype(bool)
+    known = np.concatenate([np.unpackbits(np.frombuffer(b["known"], np.uint8), count=len(b["hashes"]) // 8) for b in blocks]).astype(bool)
     starts = np.flatnonzero(begins)
     if len(starts):
         told = np.repeat(np.logical_or.reduceat(known[order], starts), np.diff(np.append(starts, len(order))))

@@ -72,7 +72,7 @@ def test_runs_around_a_frequent_phrase_spread_over_the_buckets(spark, monkeypatc
     texts = [" ".join(phrase(rng, 9, 10**6) + common + phrase(rng, 9, 10**6)) for _ in range(500)]
     expected = brute_force(texts + texts[:3], 10)
     monkeypatch.setattr(rp, "BUCKET_WINDOWS", 1000)
-    dealt = rp._dealt_out(_rows(spark, texts), 10).groupBy("bucket").agg(F.sum(F.length("hashes") / rp.HASH_BYTES).alias("n")).collect()
+    dealt = rp._dealt_out(_rows(spark, texts), 10).groupBy("bucket").agg(F.sum(F.length("hashes") / 8).alias("n")).collect()
     assert sum(r.n for r in dealt) == 500 * 11
     assert max(r.n for r in dealt) < 2000
     got = rp.without_repeated_passages(documents(spark, texts + texts[:3]), width=10).collect()
