@@ -5,7 +5,7 @@ word runs of one to three words: a sparse logistic regression over the licence
 families and an ``unknown`` class.  A family counts only above a probability
 that, on labelled paragraphs kept out of training, nearly no unknown one
 reaches.  One of the family's own texts confirms the finding if the paragraph shares
-enough of its wording.
+enough of its wording, and does not name another licence or version.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ ACCEPTED_UNKNOWN = 0.001
 LEAST_SHARED = 0.5
 
 # Words of which every licence notice uses at least one.
-VOCABULARY = r"(?i)licen[cs]|copyright|warrant|permission|redistribut|public domain|all rights reserved"
+VOCABULARY = r"(?i)licen[cs]|copyright|warrant|permission|redistribut|public domain|all rights reserved|gpl|apache|creative commons|\bcc[ -]?(?:by|0)\b|\bmpl\b"
 
 # Short notices of common licence families, as their texts word them.
 NOTICES = {
@@ -66,10 +66,38 @@ PARAGRAPHS = (
     ("bsd", 'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED.'),
     ("cc-by-4.0", "This work is licensed under the Creative Commons Attribution 4.0 International License. To view a copy of this license, visit"),
     ("cc-by-nc-4.0", "This work is licensed under the Creative Commons Attribution-NonCommercial 4.0 International License. To view a copy of this license, visit"),
+    ("gpl-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."),
+    ("gpl-2.0", "This work is licensed under the GNU General Public License, version 2"),
+    ("gpl-2.0", "Released under the GPLv2 license"),
+    ("gpl-3.0", "Released under the GPLv3 license"),
+    ("mpl-1.1", 'The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License"); you may not use this file except in compliance with the License.'),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("isc", 'THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS.'),
+    ("cc-by-sa-4.0", "This work is licensed under the Creative Commons Attribution-ShareAlike 4.0 International License. To view a copy of this license, visit"),
+    ("cc-by-sa-4.0", "Licensed under CC BY-SA 4.0"),
     ("cc0-1.0", "To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights to this software to the public domain worldwide. This software is distributed without any warranty."),
 )
 TEXTS = (*NOTICES.items(), *PARAGRAPHS)
 
+# Names of licences in lower case, and per family how its own name reads and what would make it another one.
+ANY_NAME = r"general public|gpl|apache|mozilla|\bmpl\b|creative commons|\bcc ?(by|0)\b|\bisc li|\bmit li|\bbsd li"
+OWN_NAMES = (
+    ("apache-2.0", "apache", r"\b1\.[01]|general public|mozilla"),
+    ("mit", r"\bmit\b", "general public|apache|mozilla"),
+    ("isc", r"\bisc\b", "general public|apache|mozilla"),
+    ("bsd", r"\bbsd\b", "general public|apache|mozilla"),
+    ("gpl-2.0", "general public|gpl", "lesser|library|lgpl|affero|agpl|version 3|gpl ?v?3"),
+    ("gpl-3.0", "general public|gpl", "lesser|library|lgpl|affero|agpl|version 2|gpl ?v?2"),
+    ("lgpl", "(lesser|library) general public|lgpl", "affero"),
+    ("agpl-3.0", "affero|agpl", "lesser"),
+    ("mpl-1.1", r"mozilla|\bmpl\b", r"\b2\.0"),
+    ("mpl-2.0", r"mozilla|\bmpl\b", r"\b1\.[01]"),
+    ("cc-by-4.0", r"creative commons|\bcc by", r"non ?commercial|share ?alike|no ?deriv|by (nc|sa|nd)|\b[123]\.[05]"),
+    ("cc-by-nc-4.0", "non ?commercial|by nc", r"share ?alike|no ?deriv|nc (sa|nd)|\b[123]\.[05]"),
+    ("cc-by-sa-4.0", "share ?alike|by sa", r"non ?commercial|by nc|\b[123]\.[05]"),
+    ("cc0-1.0", r"\bcc ?0|public domain", r"\bcc by"),
+)
+
 NARROWEST, LONGEST_WRAPPED = 60, 100
 OPENINGS = "^(" + "|".join(sorted({" ".join(n.split()[:2]) for n in NOTICES.values()})) + ") "
 MARKS = r"^[\s*#/;%>-]+|\s+$"  # of comments
@@ -139,11 +167,14 @@ def _classified(paragraphs: DataFrame, steps: PipelineModel, families: list[str]
 def train(labelled: DataFrame, rows: int = TRAINING_ROWS) -> Classifier:
     """Learn from ``(text, family)`` paragraphs, about ``rows`` at most; ``unknown`` marks those of no licence.
 
-    A fifth of them, by hash, is kept out to set the least probability.
+    A fifth of them, by hash, is kept out to set the least probability.  The texts in ``TEXTS`` are always
+    learned, so an empty table gives a classifier too.
     """
     labelled = labelled.where("text is not null and family is not null").select("text", "family")
     share = min(1.0, rows / max(1, labelled.count()))
     chosen = labelled.withColumn("_draw", F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1e6 / share).where("_draw < 1")
+    known = labelled.sparkSession.createDataFrame(TEXTS, "family string, text string")
+    chosen = chosen.unionByName(known.withColumn("_draw", F.lit(0.5)))
     chosen = chosen.withColumn("_runs", word_runs(tokens(F.col("text")))).persist()
     index = StringIndexer(inputCol="family", outputCol="_label", stringOrderType="alphabetAsc").fit(chosen)
     hashing = HashingTF(inputCol="_runs", outputCol="_features", numFeatures=FEATURES, binary=True)
@@ -160,7 +191,7 @@ def licence_notices(documents: DataFrame, classifier: Classifier, notices: dict[
 
     ``line`` is the paragraph's first line, from 0.  ``shared`` is the largest part of one of the
     family's texts whose runs of up to three words the paragraph has; from ``LEAST_SHARED`` on, it
-    confirms the family.  Paragraphs that use licence vocabulary but fit no family have the
+    confirms the family, unless the paragraph names another licence, version or condition.  Paragraphs that use licence vocabulary but fit no family have the
     family ``unknown``.  Null and blank texts have no paragraphs.
     """
     spark = documents.sparkSession
@@ -177,5 +208,10 @@ def licence_notices(documents: DataFrame, classifier: Classifier, notices: dict[
         "doc_id", "line", "text", "_runs", F.when(accepted, F.col("_best.family")).otherwise(UNKNOWN).alias("family"),
         F.when(accepted, F.col("_best.probability")).otherwise(1 - F.col("_best.probability")).alias("probability"))
     shared = F.coalesce(F.array_max(F.transform("_notices", lambda n: F.size(F.array_intersect(n, F.col("_runs"))) / F.size(n))), F.lit(0.0))
-    return found.join(F.broadcast(templates), "family", "left").select(
-        "doc_id", "line", "text", "family", "probability", shared.alias("shared"), (shared >= LEAST_SHARED).alias("confirmed"))
+    names = spark.createDataFrame(OWN_NAMES, "family string, _own string, _other string")
+    plain = F.regexp_replace(F.lower("text"), r"[^\p{L}\p{N}.]+", " ")
+    fits = F.coalesce(~plain.rlike(ANY_NAME) | F.expr("_plain rlike _own and not _plain rlike _other"), F.lit(True))
+    return (
+        found.join(F.broadcast(templates.join(names, "family", "left")), "family", "left").withColumn("_plain", plain)
+        .select("doc_id", "line", "text", "family", "probability", shared.alias("shared"), ((shared >= LEAST_SHARED) & fits).alias("confirmed"))
+    )

@@ -50,3 +50,17 @@ def test_wrapped_paragraphs_of_every_licence(spark):
     assert [(r.doc_id, r.line, r.family, r.confirmed) for r in sorted(rows, key=lambda r: r.doc_id) if r.doc_id < last] == [
         (i, 2, family, True) for i, (family, _) in enumerate(licenses.PARAGRAPHS)]
     assert [r.family for r in sorted(rows, key=lambda r: r.line) if r.doc_id == last] == list(licenses.NOTICES)
+
+
+def test_other_versions_are_not_confirmed_and_short_names_are_found(spark):
+    model = licenses.train(spark.createDataFrame([], "text string, family string"))
+    texts = {
+        "Licensed under the GNU General Public License, version 2": "gpl-2.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License": "cc-by-sa-4.0",
+        "The contents of this file are subject to the Mozilla Public License Version 1.1": "mpl-1.1", "Licensed under CC BY-NC-SA 4.0": None, "Licensed under the Apache License, Version 1.1": None,
+        "This work is licensed under a Creative Commons Attribution 3.0 International License": None, licenses.PARAGRAPHS[-5][1]: "isc",
+        "Released under GPLv3": "gpl-3.0", "Apache 2.0": "apache-2.0", "CC BY-SA 4.0": "cc-by-sa-4.0"}
+    rows = {r.doc_id: r for r in licenses.licence_notices(documents(spark, list(texts)), model).collect()}
+    assert sorted(rows) == list(range(len(texts)))
+    for i, (text, family) in enumerate(texts.items()):
+        assert not rows[i].confirmed or rows[i].family == family, text
+    assert licenses.licence_notices(documents(spark, [None, " "]), model).collect() == []
