@@ -22,10 +22,10 @@ SHORTEST = 16
 CONTEXT_CHARS = 200
 LONG = re.compile(rf"[A-Za-z0-9+/_.@-]{{{SHORTEST},}}")
 DIGIT = re.compile("[0-9]")
-# A name with one of these words gives its value after = : or >; on its own, the word also gives what simply follows it.
-NAMES = "(?:pass(?:word|wd|phrase|code)|pwd|secret|token|credential|key)"
+# A user's name on a command line gives what follows its colon.  A name with one of these words gives its value after = : or >; on its own, the word also gives what simply follows it.
+NAMES = "(?:pass(?:word|wd|phrase|code)|pwd|secret|token|credential|key|auth|bearer)"
 NAMED = re.compile(
-    rf"""(?:{NAMES}[\w.-]{{0,40}}["'`\])]{{0,3}}\s{{0,20}}[:=]{{0,2}}[=:>]|(?<![a-z]){NAMES}s?(?:[_-][\w-]{{0,40}})?["'`]?(?=\s)(?:\s{{1,20}}(?:is|was)(?=[\s:]):?)?)\s{{0,20}}"""
+    rf"""(?:(?<!\S)(?:-u|--user)[\s=]{{1,20}}[\w.@-]{{1,100}}:|{NAMES}[\w.-]{{0,40}}["'`\])]{{0,3}}\s{{0,20}}[:=]{{0,2}}[=:>]|(?<![a-z]){NAMES}s?(?:[_-][\w-]{{0,40}})?["'`]?(?=\s)(?:\s{{1,20}}(?:is|was)(?=[\s:]):?)?)\s{{0,20}}"""
     r"""(?:\\"(?=([^"\\\n]+)\\")|"(?=((?:[^"\\\n]|\\.)+)")|'(?=([^'\n]+)')|`(?=([^`\n]+)`)|["'`]?(?=[^\s"'`]))""",
     re.ASCII | re.IGNORECASE,
 )
@@ -108,23 +108,30 @@ def with_features(found: DataFrame) -> DataFrame:
     })
 
 
-def train(findings: DataFrame, rows: int = TRAINING_ROWS) -> PipelineModel:
-    """Learn from about ``rows`` labelled findings at most: text around and with the string, path, and whether it is a ``secret``."""
+def train(findings: DataFrame, rows: int = TRAINING_ROWS) -> PipelineModel | None:
+    """Learn from about ``rows`` labelled findings at most: text around and with the string, path, and whether it is a ``secret``.
+
+    Without any labelled finding there is no model.
+    """
     share = min(1.0, rows / max(1, findings.count()))
     chosen = findings.where("secret is not null").where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
     forest = RandomForestClassifier(featuresCol="_features", labelCol="_label", numTrees=40, maxDepth=10, featureSubsetStrategy="0.4", seed=1)
     steps = [HashingTF(inputCol="_context", outputCol="_near", numFeatures=CONTEXT_FEATURES, binary=True),
              VectorAssembler(inputCols=[*NUMBERS, "_near"], outputCol="_features"), forest]
-    return Pipeline(stages=steps).fit(with_features(candidates(chosen)).withColumn("_label", F.col("secret").cast("double")))
+    known = with_features(candidates(chosen)).withColumn("_label", F.col("secret").cast("double")).persist()
+    model = None if known.isEmpty() else Pipeline(stages=steps).fit(known)
+    known.unpersist()
+    return model
 
 
-def scan(documents: DataFrame, model: PipelineModel, least: float = 0.5) -> DataFrame:
+def scan(documents: DataFrame, model: PipelineModel | None, least: float = 0.5) -> DataFrame:
     """``(doc_id, word, n_chars, value_sha256, probability, is_secret)``: one row per candidate.
 
     ``documents`` has doc_id, text and path.  Null texts have no candidates; a null
-    path says nothing.
+    path says nothing.  Without a model nothing speaks against a candidate: all are secrets, with probability 1.
     """
     found = candidates(documents.select("doc_id", "text", "path"))
-    return model.transform(with_features(found)).withColumn("probability", vector_to_array("probability")[1]).select(
+    judged = model.transform(with_features(found)).withColumn("probability", vector_to_array("probability")[1]) if model else found.withColumn("probability", F.lit(1.0))
+    return judged.select(
         "doc_id", "word", F.length("value").alias("n_chars"), F.sha2("value", 256).alias("value_sha256"), "probability",
         (F.col("probability") >= least).alias("is_secret"))

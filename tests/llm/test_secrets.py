@@ -47,7 +47,8 @@ def test_named_values_of_any_length(spark):
     named = {
         "password=Tr0ub4dor3x": ["Tr0ub4dor3x"], "the password is hunter2.": ["hunter2"], '{"token":"a,b","user":1}': ["a,b"],
         "secretAccessKey: abcdefghijKLMNOPqrst": ["abcdefghijKLMNOPqrst"], "?token=abc&user=x": ["abc"], "<password>a&b</password>": ["a&b"],
-        "pass = word, monkey business": [], "passphrase = 'correct horse'": ["correct horse"], "password=secret=abc": ["secret=abc", "abc"]}
+        "pass = word, monkey business": [], "passphrase = 'correct horse'": ["correct horse"], "password=secret=abc": ["secret=abc", "abc"],
+        "auth=Tr0ub4dor3x": ["Tr0ub4dor3x"], "curl -u admin:Tr0ub4dor3x host": ["Tr0ub4dor3x"], "Authorization: Bearer abcdefghijklmnopqrstuvwxyz": ["abcdefghijklmnopqrstuvwxyz", "Bearer"]}
     docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(named)], "doc_id long, text string, path string")
     got = [[] for _ in named]
     for r in sorted(secrets.candidates(docs).collect(), key=lambda r: -len(r.value)):
@@ -70,3 +71,10 @@ def test_short_passwords_are_told_from_prose(spark):
     rows = secrets.scan(spark.createDataFrame(asked, schema), model).collect()
     assert {r.doc_id for r in rows} == set(range(100))
     assert sum(r.is_secret == asked[r.doc_id][3] for r in rows) >= 95
+
+
+def test_nothing_learned(spark):
+    schema = "doc_id long, text string, path string, secret boolean"
+    model = secrets.train(spark.createDataFrame([(1, None, None, None), (2, "password=made1up", None, None)], schema))
+    rows = secrets.scan(spark.createDataFrame([(1, "password=made1up", None, None), (2, None, None, None)], schema), model).collect()
+    assert [(r.doc_id, r.probability, r.is_secret) for r in rows] == [(1, 1.0, True)]
