@@ -45,26 +45,26 @@ def words_in_repeated_windows(width: int = 3) -> Column:
 
     Each window becomes one number: its hash, with the lowest part replaced by
     the window's place.  Sorted, equal windows are neighbours.  Others can be neighbours by
-    chance in very long texts, so the words of those found are then compared in the same way.
+    chance in very long texts, so the whole hashes of those found are then compared in the same way.
     """
     def places(w: Column) -> Column:
         n = F.size(w).cast("long")
 
-        def window(i: Column) -> Column:
-            return F.shiftright(F.xxhash64(*(F.get(w, i + k) for k in range(width))), 1)
-
         def same(a: Column, b: Column) -> Column:
             return F.coalesce(a - F.pmod(a, n) == b - F.pmod(b, n), F.lit(False))
 
-        keys = F.transform(F.sequence(F.lit(0), F.size(w) - width), lambda i: let(window(i), lambda h: h - F.pmod(h, n) + i))
+        keys = F.transform(F.sequence(F.lit(0), F.size(w) - width), lambda i: let(F.shiftright(window(w, i), 1), lambda h: h - F.pmod(h, n) + i))
         again = let(F.sort_array(keys), lambda k: F.filter(k, lambda x, i: same(x, F.get(k, i + 1)) | ((i > 0) & same(x, F.get(k, i - 1)))))
         return F.sort_array(let(F.transform(again, lambda x: F.pmod(x, n).cast("int")), lambda p: equal(w, p)))
 
+    def window(w: Column, i: Column) -> Column:
+        return F.xxhash64(*(F.get(w, i + k) for k in range(width)))
+
     def equal(w: Column, found: Column) -> Column:
-        runs = F.sort_array(F.transform(found, lambda i: F.struct(F.slice(w, i + 1, width).alias("words"), i.alias("place"))))
+        runs = F.sort_array(F.transform(found, lambda i: F.struct(window(w, i).alias("hash"), i.alias("place"))))
 
         def same(a: Column, b: Column) -> Column:
-            return F.coalesce(a["words"] == b["words"], F.lit(False))
+            return F.coalesce(a["hash"] == b["hash"], F.lit(False))
 
         again = let(runs, lambda r: F.filter(r, lambda x, i: same(x, F.get(r, i + 1)) | ((i > 0) & same(x, F.get(r, i - 1)))))
         return F.transform(again, lambda x: x["place"])
