@@ -45,6 +45,13 @@ class Page(HTMLParser):
         elif tag in BLOCKS and not self.hidden:
             self.parts.append("\n")
 
+    def parse_html_declaration(self, i: int) -> int:
+        """Skip declarations, also malformed ones, up to their closing mark."""
+        if self.rawdata[i : i + 4] == "<!--":
+            return self.parse_comment(i)
+        end = self.rawdata.find(">", i)
+        return end + 1 if end >= 0 else -1
+
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
         if tag in HIDDEN:
