@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bidscope.operators import audience, identity_log
+from bidscope.operators import attribution, audience, identity_log, rings
 from bidscope.operators import devices as ops
 from bidscope.operators.daily_log import arrival_dates, arrived_on
 from bidscope.plans.oracle_sql import text_log_sql
@@ -43,6 +43,16 @@ def device_request_peaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.device_request_peaks(read_log(spark, tables_dir))
 
 
+def click_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each click with the last impression of the same ad order on the same device in the week before it."""
+    return attribution.click_attribution(read_log(spark, tables_dir))
+
+
+def click_fraud_rings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Devices and apps that click far more among themselves than others do."""
+    return rings.click_rings(read_log(spark, tables_dir))
+
+
 def similar_apps_by_audience(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each app the ten apps whose audience overlaps most with its own."""
     return audience.similar_apps(read_log(spark, tables_dir))
