@@ -32,14 +32,21 @@ from bidscope.sources.tables import read_table
 HEAD = 0.5
 BUCKET_POSTINGS = 1_000_000
 BLOCK_SHINGLES = 2_000_000
+HASHED_BYTES = 1 << 20
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     """Each text's distinct shingles as ascending fingerprints.
 
     A text of fewer words than ``width`` has its whole word sequence as its one
-    shingle; a text without words has none.
+    shingle; a text without words has none.  Texts are hashed a few at a time, which
+    keeps the intermediate arrays small.
     """
+    parts = slices([pa.record_batch({"text": texts})], limit=HASHED_BYTES)
+    return [found for part in parts for found in _shingle_sets(part["text"], width)]
+
+
+def _shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     words = text_words(texts, lower=True)
     values, _ = windows(words, width)
     counts = words.counts()
