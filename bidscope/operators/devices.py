@@ -19,6 +19,7 @@ from bidscope.functions.devices import (
     slot_type_tag,
 )
 from bidscope.functions.parsing import event_day, event_time
+from bidscope.session import stored
 
 
 def device_id_resolve(log: DataFrame, keep: tuple[str, ...] = ("sessionid",)) -> DataFrame:
@@ -204,16 +205,16 @@ def connected_components(
 
     Alternates large-star and small-star rounds (Kiveris et al., 2014) until the
     edges form a forest of stars, each centred on its component's smallest
-    node.  Each round is a few shuffles and is checkpointed to the shared
-    folder, so lineage stays short and a lost executor costs one round.  The
+    node.  Each round is a few shuffles and is stored in the shared folder, so
+    lineage and size estimates stay short and a lost executor costs one round.  The
     smallest neighbours are stored before they are joined back: Spark then splits
     a node with very many edges over several tasks.  Only
     two existence checks per round reach the driver.  Pass ``normalized=True``
     when the edges are already distinct with ``src > dst`` (and stored).
     """
-    current = edges if normalized else _normalized(edges).checkpoint(eager=True)
+    current = edges if normalized else stored(_normalized(edges))
     while not _is_star_forest(current):
-        current = _normalized(_small_star(_large_star(current))).checkpoint(eager=True)
+        current = stored(_normalized(_small_star(_large_star(current))))
     return (
         nodes.join(current, nodes["node"] == current["src"], "left")
         .select("node", F.coalesce(F.col("dst"), F.col("node")).alias("component"))

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 from bidscope.operators import devices
+from bidscope.operators.joins import estimated_bytes
 
 IDS = "imei string, mac string, idfa string, openudid string, androidid string"
 LOG = f"sessionid string, {IDS}, adspacetype int, adspacetypename string"
@@ -112,3 +115,11 @@ def test_identity_components_on_the_odd_tables(spark, odd):
     got = {(r.id_kind, r.id_value): (r.component_id, r.component_size)
            for r in devices.device_identity_components(log).collect()}
     assert got == _brute_force_components(rows)
+
+
+def test_size_estimates_stay_small_over_many_rounds(spark):
+    edges = spark.range(200).select(F.xxhash64("id").alias("src"), F.xxhash64(F.col("id") + 1).alias("dst"))
+    nodes = edges.select(F.col("src").alias("node")).union(edges.select("dst")).distinct()
+    found = devices.connected_components(edges, nodes)
+    assert estimated_bytes(found) < 10**15
+    assert found.select("component").distinct().count() == 1
