@@ -16,6 +16,7 @@ from bidscope.functions.devices import identity_nodes
 from bidscope.operators.devices import identity_groups
 
 SMALL_SET = 32
+BLOCK_APPS = 1000
 
 
 def app_sets(log: DataFrame) -> DataFrame:
@@ -37,7 +38,34 @@ def _ranked(pairs: DataFrame, top: int) -> DataFrame:
     return both.withColumn("overlap", overlap).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
 
 
-def similar_apps(log: DataFrame, top: int = 10, small: int = SMALL_SET) -> DataFrame:
+def pairs_in_blocks(members: DataFrame, block: int = BLOCK_APPS) -> DataFrame:
+    """``(appid, other, devices)``: the pairs of apps in each set whose sizes allow an overlap as good as ``least`` of either.
+
+    ``members`` has set, devices, appid, size and least, and is stored.  A set's apps are cut into blocks by
+    size.  Two blocks meet under a key of their own, so a set of very many apps is spread over many tasks.
+    """
+    by_size = Window.partitionBy("set").orderBy("size", "appid")
+    members = members.withColumn("block", F.floor((F.row_number().over(by_size) - 1) / block)).checkpoint()
+    blocks = members.groupBy("set", "block").agg(F.min("size").alias("low"), F.max("size").alias("high"), F.min("least").alias("least")).checkpoint()
+    larger = blocks.select("set", F.col("block").alias("other_block"), "low", F.col("least").alias("other_least"))
+    meeting = (
+        blocks.drop("low").join(larger, "set")
+        .where((F.col("block") <= F.col("other_block")) & (F.col("high") / F.col("low") >= F.least("least", "other_least")))
+        .select("set", "block", "other_block")
+        .checkpoint()
+    )
+    one = members.join(meeting, ["set", "block"])
+    two = members.select(
+        "set", F.col("block").alias("other_block"), F.col("appid").alias("other"), F.col("size").alias("other_size"), F.col("least").alias("other_least")
+    ).join(meeting, ["set", "other_block"])
+    possible = F.least("size", "other_size") / F.greatest("size", "other_size") >= F.least("least", "other_least")
+    once = (F.col("block") < F.col("other_block")) | (F.col("appid") < F.col("other"))
+    return one.join(two, ["set", "block", "other_block"]).where(once & possible).select(
+        F.least("appid", "other").alias("appid"), F.greatest("appid", "other").alias("other"), "devices"
+    )
+
+
+def similar_apps(log: DataFrame, top: int = 10, small: int = SMALL_SET, block: int = BLOCK_APPS) -> DataFrame:
     """For each app the ``top`` other apps whose audience overlaps most with its own.
 
     An audience is the set of identity groups with an event for the app.  ``overlap`` is the number of
@@ -63,11 +91,9 @@ def similar_apps(log: DataFrame, top: int = 10, small: int = SMALL_SET) -> DataF
         .select("set", "devices", "appid", "size", F.coalesce("least", F.lit(0.0)).alias("least"))
         .checkpoint()
     )
-    partner = bounded.select(F.col("set").alias("in_set"), F.col("appid").alias("other"), F.col("size").alias("other_size"), F.col("least").alias("other_least"))
-    possible = F.least("size", "other_size") / F.greatest("size", "other_size") >= F.least("least", "other_least")
-    many = bounded.join(partner, (F.col("set") == F.col("in_set")) & (F.col("appid") < F.col("other")) & possible)
+    many = pairs_in_blocks(bounded, block).groupBy("appid", "other").agg(F.sum("devices").alias("shared"))
     shared = (
-        few.unionByName(many.groupBy("appid", "other").agg(F.sum("devices").alias("shared")))
+        few.unionByName(many)
         .groupBy("appid", "other").agg(F.sum("shared").alias("shared"))
     )
     return _ranked(shared.join(sizes, "appid").join(other_sizes, "other"), top).select(

@@ -40,3 +40,16 @@ def test_against_all_pairs(spark, small, top):
 def test_given_log(spark, data_root, folder):
     log = read_log(spark, f"{data_root}/{folder}")
     assert sorted(tuple(r) for r in audience.similar_apps(log).collect()) == expected(log, 10)
+
+
+def test_a_large_set_is_compared_in_blocks(spark):
+    rows = [(1, 2, f"A{i:02d}", 1 + i % 7, 0.0) for i in range(40)] + [(2, 1, "A00", 1, 0.5), (2, 1, "A01", 2, 0.5), (2, 1, "A02", 3, 0.5)]
+    members = spark.createDataFrame(rows, "set long, devices long, appid string, size long, least double")
+    found = sorted(tuple(r) for r in audience.pairs_in_blocks(members, 3).collect())
+    every = [(f"A{i:02d}", f"A{j:02d}", 2) for i in range(40) for j in range(i + 1, 40)]
+    assert found == sorted([*every, ("A00", "A01", 1), ("A01", "A02", 1)])
+
+
+def test_blocks_do_not_change_the_result(spark, sf0001):
+    log = read_log(spark, sf0001)
+    assert sorted(tuple(r) for r in audience.similar_apps(log, 10, 2, 4).collect()) == expected(log, 10)
