@@ -1,14 +1,16 @@
 """Ad sessions followed on the log stream: was the ad won, shown and clicked within two hours of its opening?
 
 Lines need an arrival time.  A session opens with its first line and takes the
-lines of the next two hours.  A later line opens it anew.  State is one small row
-per open session.  It is dropped when the session is reported, which happens
-once, as soon as any line arrives more than two hours after the opening.
+lines of the next two hours.  A later line opens it anew.  State holds only the open
+sessions, a few numbers each.  A session is dropped from it when it is reported, which
+happens once, as soon as any line arrives more than two hours after the opening.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +24,10 @@ OPEN_SECONDS = 2 * 3600
 # Spark drops rows that are not newer than the watermark; this much room keeps files with equal arrival times.
 ROOM_SECONDS = 1
 OUTCOMES = ["won", "shown", "clicked"]
-STATE = "opened long, won boolean, shown boolean, clicked boolean"
+OPENINGS = "sessionid string, opened long, won boolean, shown boolean, clicked boolean"
+STATE = "sessionid array<string>, opened array<long>, won array<boolean>, shown array<boolean>, clicked array<boolean>"
+# Sessions are followed by the bucket, as a call per session costs far more than its lines.  A checkpoint relies on the number.
+BUCKETS = 1024
 
 
 def arrival_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -45,21 +50,24 @@ def follow(arrivals: list[tuple], state: tuple | None, open_for: int) -> tuple[l
 
 
 def _update(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    current = tuple(state.get) if state.exists else None
-    if state.hasTimedOut:
-        over, current = [current], None
-    else:
+    sessions = {session: tuple(opening) for session, *opening in zip(*state.get, strict=True)} if state.exists else {}
+    over = []
+    if not state.hasTimedOut:
         arrivals = set()
         for chunk in chunks:
-            arrivals.update(chunk[["at", *OUTCOMES]].drop_duplicates().itertuples(index=False, name=None))
-        over, current = follow([(int(at), *map(bool, flags)) for at, *flags in arrivals], current, OPEN_SECONDS * 1_000_000)
-    if current:
-        state.update(current)
-        due = current[0] // 1000 + (OPEN_SECONDS - ROOM_SECONDS) * 1000
-        state.setTimeoutTimestamp(max(due, state.getCurrentWatermarkMs() + 1))
+            arrivals.update(chunk[["sessionid", "at", *OUTCOMES]].itertuples(index=False, name=None))
+        for session, rows in groupby(sorted(arrivals), itemgetter(0)):
+            done, sessions[session] = follow([(at, *flags) for _, at, *flags in rows], sessions.get(session), OPEN_SECONDS * 1_000_000)
+            over += [(session, *opening) for opening in done]
+    watermark = state.getCurrentWatermarkMs()
+    due = {session: opening[0] // 1000 + (OPEN_SECONDS - ROOM_SECONDS) * 1000 for session, opening in sessions.items()}
+    over += [(session, *sessions.pop(session)) for session, at in due.items() if at < watermark]
+    if sessions:
+        state.update(tuple(map(list, zip(*((session, *opening) for session, opening in sessions.items()), strict=True))))
+        state.setTimeoutTimestamp(max(min(due[session] for session in sessions), watermark + 1))
     else:
         state.remove()
-    yield pd.DataFrame([(key[0], *row) for row in over], columns=["sessionid", "opened", *OUTCOMES])
+    yield pd.DataFrame(over, columns=["sessionid", "opened", *OUTCOMES])
 
 
 def session_outcomes(lines: DataFrame) -> DataFrame:
@@ -68,10 +76,10 @@ def session_outcomes(lines: DataFrame) -> DataFrame:
     events = (
         parse_log_lines(lines, keep=("arrived_at",))
         .where("sessionid != ''")
-        .select("sessionid", "arrived_at", F.unix_micros("arrived_at").alias("at"), won_predicate().alias("won"), shown.alias("shown"), clicked.alias("clicked"))
+        .select(F.pmod(F.xxhash64("sessionid"), F.lit(BUCKETS)).alias("bucket"), "sessionid", "arrived_at", F.unix_micros("arrived_at").alias("at"), won_predicate().alias("won"), shown.alias("shown"), clicked.alias("clicked"))
         .withWatermark("arrived_at", f"{ROOM_SECONDS} seconds")
     )
-    over = events.groupBy("sessionid").applyInPandasWithState(
-        _update, f"sessionid string, {STATE}", STATE, "append", GroupStateTimeout.EventTimeTimeout
+    over = events.groupBy("bucket").applyInPandasWithState(
+        _update, OPENINGS, STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
     return over.select("sessionid", F.timestamp_micros("opened").alias("opened_at"), *OUTCOMES)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import UTC, datetime, timedelta
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from bidscope.schema import LOG_COLUMNS
@@ -66,3 +67,27 @@ def test_given_lines(spark, sf0001, scratch):
         over, state = sessions.follow(arrivals, None, two_hours)
         expected += [(session, *o) for o in [*over, *([state] if state[0] + two_hours < last else [])] if session]
     assert sorted(tuple(r) for r in got.select("sessionid", F.unix_micros("opened_at"), *sessions.OUTCOMES).collect()) == sorted(expected)
+
+
+class Held:
+    """State of one bucket, kept in plain Python."""
+
+    exists, hasTimedOut, get, due = False, False, None, None
+
+    def getCurrentWatermarkMs(self):
+        return 0
+
+    def update(self, value):
+        self.exists, self.get = True, value
+
+    def setTimeoutTimestamp(self, due):
+        self.due = due
+
+
+def test_one_call_follows_all_sessions_of_a_bucket():
+    hour, state = 3_600_000_000, Held()
+    lines = pd.DataFrame([("b", 4 * hour, False, True, False), ("a", hour, True, False, False), ("b", hour, False, False, False)], columns=["sessionid", "at", *sessions.OUTCOMES])
+    (over,) = sessions._update((0,), iter([lines]), state)
+    assert over.values.tolist() == [["b", hour, False, False, False]]
+    assert state.get == (["a", "b"], [hour, 4 * hour], [True, False], [False, True], [False, False])
+    assert state.due == 3 * 3_600_000 - 1000
