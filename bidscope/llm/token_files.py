@@ -12,9 +12,10 @@ whole corpus.
 from __future__ import annotations
 
 import os
-import re
 import uuid
 from functools import lru_cache, partial
+from itertools import pairwise
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -33,21 +34,25 @@ END = 2
 CACHED_WORDS = 500_000
 PART_BYTES = 32 << 20
 PARTS = "part long, name string, n_documents long, n_tokens long, width long"
-PUNCTUATED = re.compile(r"([^\W\d_]+)([.,]+)")
+WORD_END = "</w>"
+LINE_WORDS = 200
 
 
 class WordTokenizer:
     """Token ids of whole texts, from a tokenizer that never joins characters across white space.
 
     Each different word is encoded once and remembered, up to ``CACHED_WORDS``
-    of them.  A closing full stop or comma is a piece of its own after letters.
+    of them.  Closing punctuation is a piece of its own after letters.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        vocabulary = self.tokenizer.get_vocab()
         self.wide = self.tokenizer.get_vocab_size() > 1 << 16
+        self.closing = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.closing[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
         self.known: dict[str, bytes] = {}
 
     def _learn(self, pieces: set[str]) -> None:
@@ -55,20 +60,47 @@ class WordTokenizer:
         if len(self.known) + len(new) > CACHED_WORDS:
             self.known.clear()
             new = list(pieces)
-        for at in range(0, len(new), 50_000):
-            part = new[at : at + 50_000]
+        rest = [p for p in new if not p.isalpha()]
+        letters = [p for p in new if p.isalpha()]
+        for at in range(0, len(letters), 20_000):
+            rest += self._learn_joined(letters[at : at + 20_000])
+        for at in range(0, len(rest), 50_000):
+            part = rest[at : at + 50_000]
             found = self.tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
-            ids, word = np.array(found.ids, np.uint32), np.array(found.word_ids, np.int64)
-            cuts = np.searchsorted(word, np.arange(len(part) + 1)).tolist()
-            self.known.update(zip(part, (ids[a:b].tobytes() for a, b in zip(cuts, cuts[1:])), strict=True))
+            word = np.array(found.word_ids, np.int64)
+            self._remember(part, np.array(found.ids, np.uint32), np.searchsorted(word, np.arange(len(part) + 1)))
+
+    def _learn_joined(self, words: list[str]) -> list[str]:
+        """Encode words of letters as lines of text, which is much faster, and cut them at the tokens that close a word.
+
+        Every word has at least one such token.  If a line has more of them than words, some
+        word is not in one piece: the words of such lines are returned and not remembered.
+        """
+        parts = [words[at : at + LINE_WORDS] for at in range(0, len(words), LINE_WORDS)]
+        lines = self.tokenizer.encode_batch_fast([" ".join(part) for part in parts], add_special_tokens=False)
+        left = []
+        for part, line in zip(parts, lines, strict=True):
+            ids = np.array(line.ids, np.uint32)
+            ends = np.flatnonzero(self.closing[ids]) + 1
+            if len(ends) == len(part):
+                self._remember(part, ids, np.append(0, ends))
+            else:
+                left += part
+        return left
+
+    def _remember(self, pieces: list[str], ids: np.ndarray, cuts: np.ndarray) -> None:
+        data = ids.tobytes()
+        self.known.update(zip(pieces, (data[a:b] for a, b in pairwise((cuts * 4).tolist())), strict=True))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All token ids of the texts, and how many each text has; a null text has none."""
         split = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
         coded = split.flatten().dictionary_encode()
-        pairs = [m.groups() if (m := PUNCTUATED.fullmatch(w)) else (w, "") for w in coded.dictionary.to_pylist()]
-        self._learn({piece for pair in pairs for piece in pair if piece})
-        ids = [self.known[a] + self.known[b] if b else self.known.get(a, b"") for a, b in pairs]
+        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        stems = [s if (s := w.rstrip(punctuation)).isalpha() else w for w in words]
+        tails = [w[len(s) :] for w, s in zip(words, stems, strict=True)]
+        self._learn({*stems, *tails} - {""})
+        ids = [self.known[s] + self.known[t] if t else self.known.get(s, b"") for s, t in zip(stems, tails, strict=True)]
         sizes = np.array([len(i) // 4 for i in ids], np.int64)
         flat = np.frombuffer(b"".join(ids), np.uint32)
         word = coded.indices.to_numpy()
@@ -85,7 +117,8 @@ class WordTokenizer:
 
 @lru_cache(maxsize=2)
 def _tokenizer(path: str) -> WordTokenizer:
-    """One tokenizer for all tasks of a Python worker."""
+    """One tokenizer for all tasks of a Python worker.  It starts no threads: tasks keep all cores busy."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return WordTokenizer(path)
 
 

@@ -62,6 +62,35 @@ def test_few_known_words(monkeypatch):
         assert counts.tolist() == [len(t) - 1 for t in expected(texts)]
 
 
+def test_words_of_letters_are_encoded_as_running_text():
+    import pyarrow as pa
+
+    class Watched:
+        """The tokenizer, with a note of the words it is given one by one."""
+
+        def __init__(self, tokenizer):
+            self.tokenizer, self.single = tokenizer, []
+
+        def encode(self, words, **options):
+            self.single += words
+            return self.tokenizer.encode(words, **options)
+
+        def __getattr__(self, name):
+            return getattr(self.tokenizer, name)
+
+    coder = tf.WordTokenizer(tf.default_tokenizer())
+    coder.tokenizer = Watched(coder.tokenizer)
+    rng = random.Random(2)
+    # Made-up words; the dotted capital I becomes two characters, of which one is no letter.
+    words = sorted({"".join(rng.choices("abcdeéñßσ한", k=rng.randrange(1, 12))) for _ in range(3000)})
+    texts = [" ".join(words) + "!?", "ends*** with' marks_ a1. İx", "word<|endoftext|>."]
+    ids, counts = coder.encode(pa.array(texts))
+    assert ids.tolist() == [i for t in expected(texts) for i in t[:-1]]
+    assert counts.tolist() == [len(t) - 1 for t in expected(texts)]
+    assert {"a1.", "İx", "!?"} <= set(coder.tokenizer.single)
+    assert len(coder.tokenizer.single) < tf.LINE_WORDS + 20
+
+
 @pytest.mark.parametrize("width", [2, 4])
 def test_part_reads_plain_numbers(scratch, width):
     for suffix, kind, values in (("bin", f"<u{width}", [7, 8, 9]), ("idx", "<u8", [0, 1, 3]), ("doc", "<i8", [4, 5])):
