@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from bidscope.llm.hashing import dealt, mixed, slices, text_words, windows
 from bidscope.llm.signature_tree import link
 from bidscope.operators.devices import connected_components
-from bidscope.operators.joins import dimension_join
+from bidscope.operators.joins import selective_join
 from bidscope.sources.tables import read_table
 
 HEAD = 0.5
@@ -168,7 +168,7 @@ def _candidates(documents: DataFrame, sets: DataFrame, width: int, similarity: f
 def _candidate_groups(documents: DataFrame, chosen: DataFrame, width: int, similarity: float) -> DataFrame:
     """``(set_id, group)`` for all sets that meet another one on one of their rarest shingles."""
     shingles = (
-        dimension_join(documents, chosen.select("doc_id"), "doc_id", "inner")
+        selective_join(documents, chosen.select("doc_id"), "doc_id", "inner")
         .mapInArrow(partial(_all_shingles, width=width), "set_id long, shingles array<long>")
         .select("set_id", F.explode("shingles").alias("shingle"))
     )
@@ -213,7 +213,7 @@ def _linked(documents: DataFrame, tasks: DataFrame, width: int, similarity: floa
     total = tasks.agg(F.sum("n_shingles")).first()[0] or 0
     parts = math.ceil(4 * total / BLOCK_SHINGLES) + 7  # so many that full blocks seldom share one
     return (
-        dimension_join(documents, tasks.select("doc_id", "set_id", "task", "label"), "doc_id", "inner")
+        selective_join(documents, tasks.select("doc_id", "set_id", "task", "label"), "doc_id", "inner")
         .mapInArrow(partial(_with_shingles, width=width), "set_id long, task long, label long, shingles binary")
         .groupBy(F.pmod(F.xxhash64("task"), F.lit(parts)))
         .applyInArrow(lambda table: _links(table, similarity), "src long, dst long")
@@ -300,7 +300,7 @@ def one_per_group(documents: DataFrame, similarity: float = 0.75, width: int = 5
     """
     found = near_duplicates(documents, similarity, width)
     gone = found.where("component_id != doc_id").select("doc_id").distinct().checkpoint()
-    return dimension_join(documents, gone, "doc_id", "left_anti")
+    return selective_join(documents, gone, "doc_id", "left_anti")
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

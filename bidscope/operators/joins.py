@@ -23,6 +23,10 @@ from pyspark.sql import types as T
 # Broadcast bounds; dictionary-sized tables stay far below both.
 MAX_BROADCAST_ROWS = 2_000_000
 MAX_BROADCAST_BYTES = 256 * 1024 * 1024
+# A broadcast of a row passes through the driver, where it takes some 250 bytes for a moment.
+MAX_SELECTION_ROWS = 250_000
+FILTER_BITS = 1 << 26
+BITMAP_BITS = 1 << 15
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -59,3 +63,32 @@ def dimension_join(
     """Join a fact table to a dimension, broadcasting the dimension only within the bounds."""
     small = sized_for_broadcast(dim, max_rows)
     return fact.join(dim.checkpoint() if small is dim else small, on, how)
+
+
+def selective_join(fact: DataFrame, dim: DataFrame, on: str, how: str = "inner", max_rows: int = MAX_SELECTION_ROWS) -> DataFrame:
+    """Join wide rows to a table of numbers that selects (``inner``) or removes (``left_anti``) a part of them.
+
+    Only a small ``dim`` is broadcast.  Of a larger one, whatever its size, a bitmap of the hashed
+    keys is, which never exceeds 8 MB.  Rows outside the bitmap match nothing, so
+    only the others are shuffled to meet ``dim`` itself.
+    """
+    small = sized_for_broadcast(dim, max_rows)
+    if small is not dim:
+        return fact.join(small, on, how)
+    dim = dim.checkpoint()
+    place = F.pmod(F.xxhash64(on), F.lit(FILTER_BITS))
+    bitmaps = (
+        dim.select(place.alias("place"))
+        .groupBy(F.expr(f"place div {BITMAP_BITS}").alias("_bitmap"))
+        .agg(F.bitmap_construct_agg(F.col("place") % BITMAP_BITS).alias("_bits"))
+        .checkpoint()
+    )
+    byte = f"conv(hex(substring(_bits, cast(_place % {BITMAP_BITS} div 8 as int) + 1, 1)), 16, 10)"
+    hit = F.expr(f"coalesce(getbit(cast({byte} as int), cast(_place % 8 as int)) = 1, false)")
+    marked = (
+        fact.withColumn("_place", place)
+        .withColumn("_bitmap", F.expr(f"_place div {BITMAP_BITS}"))
+        .join(F.broadcast(bitmaps), "_bitmap", "left")
+    )
+    found = marked.where(hit).select(*fact.columns).join(dim, on, how)
+    return found if how == "inner" else found.unionByName(marked.where(~hit).select(*fact.columns))
