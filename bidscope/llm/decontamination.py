@@ -23,6 +23,7 @@ from bidscope.sources.tables import read_table
 
 BLOCK_BYTES = 32 << 20
 PAIRS = 2_000_000
+SLICE_BYTES = 1 << 20
 FOUND = (
     "doc_id long, item_id long, item_words long, matched_words long, coverage double, "
     "tiles array<struct<doc_word: long, item_word: long, n_words: long>>"
@@ -139,7 +140,7 @@ def _blocks(benchmark: DataFrame, seed: int) -> list:
 
 
 def _report(batches, block, coverage: float):
-    for batch in slices(batches):
+    for batch in slices(batches, limit=SLICE_BYTES):
         seeds, ids = block.value, batch["doc_id"]
         found = [
             {"doc_id": ids[r].as_py(), "item_id": seeds.ids[i], "item_words": int(seeds.sizes[i]),
@@ -172,7 +173,7 @@ def contamination(documents: DataFrame, benchmark: DataFrame, coverage: float =
 
 
 def _clean(batches, block, coverage: float):
-    for batch in slices(batches):
+    for batch in slices(batches, limit=SLICE_BYTES):
         keep = np.ones(len(batch), bool)
         keep[[r for r, _, _ in matches(batch["text"], block.value, coverage)]] = False
         yield batch.filter(pa.array(keep))

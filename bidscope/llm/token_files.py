@@ -14,7 +14,6 @@ from __future__ import annotations
 import os
 import uuid
 from functools import lru_cache, partial
-from itertools import pairwise
 from string import punctuation
 
 import numpy as np
@@ -36,13 +35,16 @@ PART_BYTES = 32 << 20
 PARTS = "part long, name string, n_documents long, n_tokens long, width long"
 WORD_END = "</w>"
 LINE_WORDS = 200
+LEARNED_WORDS = 20_000
+ENCODED_BYTES = 2 << 20
 
 
 class WordTokenizer:
     """Token ids of whole texts, from a tokenizer that never joins characters across white space.
 
     Each different word is encoded once and remembered, up to ``CACHED_WORDS``
-    of them.  Closing punctuation is a piece of its own after letters.
+    of them.  Closing punctuation is a piece of its own after letters.  What is remembered
+    lies in a few flat arrays, which take a fraction of the memory of a dict of strings.
     """
 
     def __init__(self, path: str):
@@ -53,68 +55,83 @@ class WordTokenizer:
         self.wide = self.tokenizer.get_vocab_size() > 1 << 16
         self.closing = np.zeros(max(vocabulary.values()) + 1, bool)
         self.closing[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
-        self.known: dict[str, bytes] = {}
+        self.forget()
 
-    def _learn(self, pieces: set[str]) -> None:
-        new = [p for p in pieces if p not in self.known]
+    def forget(self) -> None:
+        """Start over with the empty piece, which has no ids."""
+        self.known = pa.array([""])
+        self.ids, self.bounds = np.zeros(0, np.uint32), np.zeros(2, np.int64)
+
+    def _learn(self, pieces: pa.Array) -> None:
+        new = pieces.filter(pc.is_null(pc.index_in(pieces, value_set=self.known)))
         if len(self.known) + len(new) > CACHED_WORDS:
-            self.known.clear()
-            new = list(pieces)
-        rest = [p for p in new if not p.isalpha()]
-        letters = [p for p in new if p.isalpha()]
-        for at in range(0, len(letters), 20_000):
-            rest += self._learn_joined(letters[at : at + 20_000])
-        for at in range(0, len(rest), 50_000):
-            part = rest[at : at + 50_000]
-            found = self.tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
-            word = np.array(found.word_ids, np.int64)
-            self._remember(part, np.array(found.ids, np.uint32), np.searchsorted(word, np.arange(len(part) + 1)))
-
-    def _learn_joined(self, words: list[str]) -> list[str]:
+            self.forget()
+            new = pieces.filter(pc.not_equal(pieces, ""))
+        found = []
+        for at in range(0, len(new), LEARNED_WORDS):
+            part = new[at : at + LEARNED_WORDS].to_pylist()
+            joined, rest = self._joined([p for p in part if p.isalpha()])
+            found += joined
+            rest += [p for p in part if not p.isalpha()]
+            if rest:
+                alone = self.tokenizer.encode(rest, is_pretokenized=True, add_special_tokens=False)
+                word = np.array(alone.word_ids, np.int64)
+                found.append((rest, np.array(alone.ids, np.uint32), np.searchsorted(word, np.arange(1, len(rest) + 1))))
+        if found:
+            self._remember(found)
+
+    def _joined(self, words: list[str]) -> tuple[list, list[str]]:
         """Encode words of letters as lines of text, which is much faster, and cut them at the tokens that close a word.
 
         Every word has at least one such token.  If a line has more of them than words, some
-        word is not in one piece: the words of such lines are returned and not remembered.
+        word is not in one piece: the words of such lines are returned apart.
         """
         parts = [words[at : at + LINE_WORDS] for at in range(0, len(words), LINE_WORDS)]
         lines = self.tokenizer.encode_batch_fast([" ".join(part) for part in parts], add_special_tokens=False)
-        left = []
+        found, left = [], []
         for part, line in zip(parts, lines, strict=True):
             ids = np.array(line.ids, np.uint32)
             ends = np.flatnonzero(self.closing[ids]) + 1
             if len(ends) == len(part):
-                self._remember(part, ids, np.append(0, ends))
+                found.append((part, ids, ends))
             else:
                 left += part
-        return left
+        return found, left
 
-    def _remember(self, pieces: list[str], ids: np.ndarray, cuts: np.ndarray) -> None:
-        data = ids.tobytes()
-        self.known.update(zip(pieces, (data[a:b] for a, b in pairwise((cuts * 4).tolist())), strict=True))
+    def _remember(self, found: list) -> None:
+        """Add ``(pieces, ids, ends)``, where ``ends`` has the end of each piece's ids."""
+        starts = len(self.ids) + np.cumsum([0, *(len(ids) for _, ids, _ in found)])
+        self.known = pa.concat_arrays([self.known, *(pa.array(pieces, pa.string()) for pieces, _, _ in found)])
+        self.bounds = np.concatenate([self.bounds, *(start + ends for start, (_, _, ends) in zip(starts, found, strict=False))])
+        self.ids = np.concatenate([self.ids, *(ids for _, ids, _ in found)])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All token ids of the texts, and how many each text has; a null text has none."""
         split = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
         coded = split.flatten().dictionary_encode()
-        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        words = coded.dictionary.to_pylist()
         stems = [s if (s := w.rstrip(punctuation)).isalpha() else w for w in words]
         tails = [w[len(s) :] for w, s in zip(words, stems, strict=True)]
-        self._learn({*stems, *tails} - {""})
-        ids = [self.known[s] + self.known[t] if t else self.known.get(s, b"") for s, t in zip(stems, tails, strict=True)]
-        sizes = np.array([len(i) // 4 for i in ids], np.int64)
-        flat = np.frombuffer(b"".join(ids), np.uint32)
+        pieces = pa.array([p for pair in zip(stems, tails, strict=True) for p in pair], pa.string()).dictionary_encode()
+        self._learn(pieces.dictionary)
+        piece = pc.index_in(pieces.dictionary, value_set=self.known).to_numpy()[pieces.indices.to_numpy()]
+        flat, sizes = _runs(self.ids, self.bounds[piece], self.bounds[piece + 1])
+        ends = np.append(0, np.cumsum(sizes)[1::2])
         word = coded.indices.to_numpy()
-        lengths = sizes[word]
-        ends = np.cumsum(lengths)
-        first = (np.cumsum(sizes) - sizes)[word]
-        places = np.repeat((first - (ends - lengths)).astype(np.int32), lengths)
-        places += np.arange(len(places), dtype=np.int32)
-        tokens = flat[places]
-        before = np.append(0, ends)
+        tokens, lengths = _runs(flat, ends[word], ends[word + 1])
+        before = np.append(0, np.cumsum(lengths))
         bounds = np.append(0, np.cumsum(pc.list_value_length(split).to_numpy(zero_copy_only=False)))
         return tokens, np.diff(before[bounds])
 
 
+def _runs(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``values[start:end]`` of every pair of bounds, one after the other, and the length of each."""
+    lengths = ends - starts
+    places = np.repeat((ends - np.cumsum(lengths)).astype(np.int32), lengths)
+    places += np.arange(len(places), dtype=np.int32)
+    return values[places], lengths
+
+
 @lru_cache(maxsize=2)
 def _tokenizer(path: str) -> WordTokenizer:
     """One tokenizer for all tasks of a Python worker.  It starts no threads: tasks keep all cores busy."""
@@ -134,7 +151,7 @@ def _write(batches, folder: str, tokenizer: str, end: int):
     with (store.open_output_stream(f"{base}/{name}.bin") as ids, store.open_output_stream(f"{base}/{name}.idx") as offsets,
           store.open_output_stream(f"{base}/{name}.doc") as documents):
         offsets.write(np.zeros(1, "<u8").tobytes())
-        for batch in slices(batches):
+        for batch in slices(batches, limit=ENCODED_BYTES):
             tokens, counts = coder.encode(batch["text"])
             ends = np.cumsum(counts)
             ids.write(np.insert(tokens, ends, end).astype(kind).tobytes())
@@ -142,7 +159,8 @@ def _write(batches, folder: str, tokenizer: str, end: int):
             documents.write(batch["doc_id"].to_numpy().astype("<i8").tobytes())
             n_tokens += len(tokens) + len(ends)
             n_documents += len(ends)
-    coder.known.clear()  # the worker lives on, and other stages need its memory
+    coder.forget()  # the worker lives on, and other stages need its memory
+    pa.default_memory_pool().release_unused()
     yield pa.RecordBatch.from_pydict(
         {"part": [part], "name": [name], "n_documents": [n_documents], "n_tokens": [n_tokens], "width": [kind.itemsize]}
     )

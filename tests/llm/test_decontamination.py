@@ -75,3 +75,20 @@ def test_common_phrase_takes_little_memory():
     tracemalloc.stop()
     assert found == [(1, 7, 26)]
     assert peak < 200 << 20
+
+
+def test_many_texts_take_little_memory():
+    """A task looks at about 1 MB of texts at a time, however many a batch holds."""
+
+    class Block:
+        value = dc.Seeds([1], ["one two three four five six seven"], 5)
+
+    text = " ".join(phrase(random.Random(3), 300))
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(5000), "text": [text] * 4999 + ["one two three four five six seven"]})
+    list(dc._clean([batch.slice(4990)], Block, 0.5))
+    tracemalloc.start()
+    kept = sum(len(b) for b in dc._clean([batch], Block, 0.5))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert kept == 4999
+    assert peak < 60 << 20

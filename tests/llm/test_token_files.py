@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -62,6 +63,22 @@ def test_few_known_words(monkeypatch):
         assert counts.tolist() == [len(t) - 1 for t in expected(texts)]
 
 
+def test_remembered_words_take_little_memory():
+    import pyarrow as pa
+
+    coder = tf.WordTokenizer(tf.default_tokenizer())
+    rng = random.Random(4)
+    words = sorted({"".join(rng.choices("abcdeghiklmnorstu", k=7)) for _ in range(60_000)})  # made up for the test
+    texts = pa.array([" ".join(words)])
+    arrow = pa.total_allocated_bytes()
+    tracemalloc.start()
+    _, counts = coder.encode(texts)
+    used = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - arrow
+    tracemalloc.stop()
+    assert counts[0] >= len(words)
+    assert used < 80 * len(words)
+
+
 def test_words_of_letters_are_encoded_as_running_text():
     import pyarrow as pa
 
